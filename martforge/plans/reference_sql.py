@@ -1,0 +1,233 @@
+"""Plain-SQL statements of what the core queries return.
+
+Written for DuckDB over the raw feed tables registered as views under their
+own names (``raw_customers`` ...).  They restate each query's rules in set
+form, independently of the Spark plans, and the test-suite compares the two
+on the same tables.  Each constant is named for the table it computes.
+"""
+
+_WS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+
+def _t(c: str) -> str:
+    return f"trim({c}, {_WS})"
+
+
+def _int(c: str) -> str:
+    t = _t(c)
+    return (f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') THEN "
+            f"CASE WHEN regexp_extract({t}, '^[+-]?([0-9]*)', 1) = '' THEN 0 ELSE "
+            f"TRY_CAST(regexp_extract({t}, '^([+-]?)', 1) || regexp_extract({t}, '^[+-]?([0-9]*)', 1)"
+            f" AS INTEGER) END END)")
+
+
+def _num(c: str) -> str:
+    t = _t(c)
+    return (f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$') "
+            f"THEN TRY_CAST({t} AS DOUBLE) "
+            f"WHEN regexp_matches(lower({t}), '^[+-]?nan$') THEN 'NaN'::DOUBLE "
+            f"WHEN regexp_matches(lower({t}), '^[+]?infinity$') THEN 'Infinity'::DOUBLE "
+            f"WHEN lower({t}) = '-infinity' THEN '-Infinity'::DOUBLE END)")
+
+
+def _date(c: str) -> str:
+    t = _t(c)
+    return (f"(CASE WHEN regexp_matches({t}, '(?s)^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([T ].*)?$') "
+            f"THEN TRY_CAST(substr({t}, 1, 10) AS DATE) END)")
+
+
+def _exact(c: str) -> str:
+    return f"(CASE WHEN isfinite({c}) THEN CAST({c} AS DECIMAL(38,12)) END)"
+
+
+def _rev(c: str) -> str:
+    return f"CAST(ROUND(SUM({_exact(c)}), 2) AS DOUBLE)"
+
+
+def _newest(table: str, key: str, others: list[str]) -> str:
+    tb = ", ".join(f"{o} ASC NULLS LAST" for o in others)
+    return (f"(SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} "
+            f"ORDER BY file_time DESC, source_file DESC, {tb}) AS _rn FROM {table}) WHERE _rn = 1)")
+
+
+def _utc_date(c: str) -> str:
+    return f"CAST(timezone('UTC', {c}) AS DATE)"
+
+
+def _clock(*tables: str) -> str:
+    parts = " UNION ALL ".join(f"SELECT max(file_time) AS t FROM {t}" for t in tables)
+    return f"(SELECT max(t) FROM ({parts}))"
+
+
+CLEAN_CUSTOMERS_SQL = f"""
+SELECT customer_id, customer_name, email, city, state, gender, source_file, file_time
+FROM {_newest('raw_customers', 'customer_id', ['customer_name', 'email', 'city', 'state', 'gender'])}
+WHERE customer_id IS NOT NULL AND customer_name IS NOT NULL AND email IS NOT NULL
+"""
+
+CLEAN_PRODUCTS_SQL = f"""
+SELECT product_id, product_name, category, brand, price, source_file, file_time FROM (
+  SELECT product_id, product_name, category, brand, {_num('price')} AS price, source_file, file_time
+  FROM {_newest('raw_products', 'product_id', ['product_name', 'category', 'brand', 'price'])})
+WHERE product_id IS NOT NULL AND product_name IS NOT NULL AND category IS NOT NULL
+  AND price IS NOT NULL AND (isnan(price) OR price > 0)
+"""
+
+CLEAN_ORDERS_SQL = f"""
+SELECT order_id, customer_id, product_id, quantity, order_date, source_file, file_time FROM (
+  SELECT order_id, customer_id, product_id, {_int('quantity')} AS quantity,
+         {_date('order_date')} AS order_date, source_file, file_time
+  FROM {_newest('raw_orders', 'order_id', ['customer_id', 'product_id', 'quantity', 'order_date'])})
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL
+  AND quantity > 0
+"""
+
+CLEAN_PAYMENTS_SQL = f"""
+SELECT payment_id, order_id, payment_status, payment_mode, source_file, file_time
+FROM {_newest('raw_payments', 'payment_id', ['order_id', 'payment_status', 'payment_mode'])}
+WHERE payment_id IS NOT NULL AND order_id IS NOT NULL AND payment_status IS NOT NULL
+  AND payment_mode IS NOT NULL
+"""
+
+CLEAN_INVENTORY_SQL = f"""
+SELECT inventory_id, product_id, warehouse_id, stock_quantity, reorder_level, last_updated,
+       source_file, file_time FROM (
+  SELECT inventory_id, product_id, warehouse_id, {_int('stock_quantity')} AS stock_quantity,
+         {_int('reorder_level')} AS reorder_level, {_date('last_updated')} AS last_updated,
+         source_file, file_time
+  FROM {_newest('raw_inventory', 'inventory_id',
+                ['product_id', 'warehouse_id', 'stock_quantity', 'reorder_level', 'last_updated'])})
+WHERE inventory_id IS NOT NULL AND product_id IS NOT NULL AND warehouse_id IS NOT NULL
+  AND stock_quantity >= 0 AND reorder_level >= 0
+"""
+
+
+def _reject(table: str, cols: list[str], noun: str) -> str:
+    cond = " OR ".join(f"{c} IS NULL" for c in cols)
+    return (f"SELECT *, 'Missing required {noun} fields' AS reject_reason, "
+            f"CAST({_clock(table)} AS TIMESTAMPTZ) AS rejected_timestamp FROM {table} WHERE {cond}")
+
+
+REJECT_CUSTOMERS_SQL = _reject("raw_customers", ["customer_id", "customer_name", "email"], "customer")
+REJECT_PRODUCTS_SQL = _reject("raw_products", ["product_id", "product_name", "category", "price"],
+                              "product")
+REJECT_ORDERS_SQL = _reject("raw_orders", ["order_id", "customer_id", "product_id", "quantity",
+                                           "order_date"], "order")
+REJECT_PAYMENTS_SQL = _reject("raw_payments", ["payment_id", "order_id", "payment_status",
+                                               "payment_mode"], "payment")
+REJECT_INVENTORY_SQL = _reject("raw_inventory", ["inventory_id", "product_id", "warehouse_id",
+                                                 "stock_quantity", "reorder_level",
+                                                 "last_updated"], "inventory")
+
+# Customer dimension: per (key, file) winning row; versions open where the
+# hash differs from the key's previous complete event.
+CUSTOMER_DIMENSION_LOAD_SQL = f"""
+WITH ev AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id, file_time, source_file
+              ORDER BY customer_name ASC NULLS LAST, email ASC NULLS LAST, city ASC NULLS LAST,
+                       state ASC NULLS LAST, gender ASC NULLS LAST) AS rn
+    FROM raw_customers WHERE customer_id IS NOT NULL) WHERE rn = 1
+    AND customer_name IS NOT NULL AND email IS NOT NULL),
+h AS (
+  SELECT *, sha256(concat_ws('||', customer_name, email, city, state)) AS record_hash,
+         {_utc_date('file_time')} AS run_date FROM ev),
+o AS (
+  SELECT *, lag(record_hash) OVER (PARTITION BY customer_id ORDER BY file_time, source_file) AS prev
+  FROM h),
+v AS (SELECT * FROM o WHERE prev IS NULL OR prev <> record_hash)
+SELECT customer_id, customer_name, email, city, state, gender, record_hash,
+       run_date AS effective_start_date,
+       lead(run_date) OVER (PARTITION BY customer_id ORDER BY file_time, source_file)
+         AS effective_end_date,
+       CASE WHEN lead(run_date) OVER (PARTITION BY customer_id ORDER BY file_time, source_file)
+            IS NULL THEN 'Y' ELSE 'N' END AS current_flag,
+       file_time AS processed_timestamp
+FROM v
+"""
+
+CURRENT_CUSTOMERS_SQL = f"SELECT * FROM ({CUSTOMER_DIMENSION_LOAD_SQL}) WHERE current_flag = 'Y'"
+
+PRODUCT_DIMENSION_LOAD_SQL = f"""
+SELECT product_id, product_name, category, brand, price,
+       CAST({_clock('raw_products')} AS TIMESTAMPTZ) AS processed_timestamp
+FROM ({CLEAN_PRODUCTS_SQL})
+"""
+
+FACT_ORDERS_BUILD_SQL = f"""
+SELECT o.order_id, o.customer_id, c.customer_name, c.email, c.city, c.state,
+       o.product_id, p.product_name, p.category, p.price, o.quantity,
+       CAST(o.quantity AS DOUBLE) * p.price AS total_amount,
+       y.payment_id, y.payment_status, y.payment_mode, o.order_date,
+       CAST(year(o.order_date) AS INTEGER) AS year, CAST(month(o.order_date) AS INTEGER) AS month,
+       CAST({_clock('raw_customers', 'raw_products', 'raw_orders', 'raw_payments')} AS TIMESTAMPTZ)
+         AS processed_timestamp
+FROM ({CLEAN_ORDERS_SQL}) o
+LEFT JOIN ({CLEAN_PAYMENTS_SQL}) y ON y.order_id = o.order_id
+LEFT JOIN ({CLEAN_PRODUCTS_SQL}) p ON p.product_id = o.product_id
+LEFT JOIN ({CURRENT_CUSTOMERS_SQL}) c ON c.customer_id = o.customer_id
+"""
+
+FACT_INVENTORY_BUILD_SQL = f"""
+SELECT i.inventory_id, i.product_id, p.product_name, p.category, p.price, i.warehouse_id,
+       i.stock_quantity, i.reorder_level, i.last_updated,
+       CAST({_clock('raw_products', 'raw_inventory')} AS TIMESTAMPTZ) AS processed_timestamp
+FROM ({CLEAN_INVENTORY_SQL}) i LEFT JOIN ({CLEAN_PRODUCTS_SQL}) p ON p.product_id = i.product_id
+"""
+
+_F = f"({FACT_ORDERS_BUILD_SQL})"
+_P = f"({CLEAN_PRODUCTS_SQL})"
+_C = f"({CURRENT_CUSTOMERS_SQL})"
+
+TOTAL_REVENUE_SQL = f"SELECT {_rev('total_amount')} AS total_revenue FROM {_F}"
+TOTAL_ORDERS_SQL = f"SELECT COUNT(order_id) AS total_orders FROM {_F}"
+TOP_CUSTOMERS_SQL = (f"SELECT customer_id, {_rev('total_amount')} AS customer_spend FROM {_F} "
+                     f"GROUP BY customer_id ORDER BY customer_spend DESC NULLS LAST, "
+                     f"customer_id ASC NULLS LAST LIMIT 10")
+REVENUE_BY_CITY_SQL = (f"SELECT city, {_rev('total_amount')} AS revenue FROM {_F} GROUP BY city "
+                       f"ORDER BY revenue DESC NULLS LAST, city ASC NULLS LAST")
+MONTHLY_REVENUE_SQL = (f"SELECT year, month, {_rev('total_amount')} AS revenue FROM {_F} "
+                       f"GROUP BY year, month ORDER BY year ASC NULLS LAST, month ASC NULLS LAST")
+REVENUE_BY_PAYMENT_METHOD_SQL = (
+    f"SELECT payment_mode AS payment_method, COUNT(*) AS total_orders, "
+    f"{_rev('total_amount')} AS revenue FROM {_F} GROUP BY payment_mode "
+    f"ORDER BY revenue DESC NULLS LAST, payment_method ASC NULLS LAST")
+REVENUE_BY_CATEGORY_SQL = (
+    f"SELECT p.category, {_rev('f.total_amount')} AS revenue, COUNT(f.order_id) AS total_orders "
+    f"FROM {_F} f JOIN {_P} p ON f.product_id = p.product_id GROUP BY p.category "
+    f"ORDER BY revenue DESC NULLS LAST, category ASC NULLS LAST")
+REVENUE_BY_BRAND_SQL = (
+    f"SELECT p.brand, {_rev('f.total_amount')} AS revenue, COUNT(f.order_id) AS total_orders "
+    f"FROM {_F} f JOIN {_P} p ON f.product_id = p.product_id GROUP BY p.brand "
+    f"ORDER BY revenue DESC NULLS LAST, brand ASC NULLS LAST")
+REVENUE_BY_GENDER_SQL = (
+    f"SELECT c.gender, COUNT(DISTINCT f.customer_id) AS total_customers, "
+    f"{_rev('f.total_amount')} AS revenue FROM {_F} f JOIN {_C} c ON f.customer_id = c.customer_id "
+    f"GROUP BY c.gender ORDER BY revenue DESC NULLS LAST, gender ASC NULLS LAST")
+AVERAGE_ORDER_VALUE_SQL = (f"SELECT CAST(ROUND(AVG({_exact('total_amount')}), 2) AS DOUBLE) "
+                           f"AS average_order_value FROM {_F}")
+BEST_MONTH_SQL = (f"SELECT * FROM ({MONTHLY_REVENUE_SQL}) ORDER BY revenue DESC NULLS LAST, "
+                  f"year ASC NULLS LAST, month ASC NULLS LAST LIMIT 1")
+ORDERS_BY_YEAR_SQL = (f"SELECT year, COUNT(order_id) AS total_orders FROM {_F} GROUP BY year "
+                      f"ORDER BY year ASC NULLS LAST")
+TOP_PRODUCTS_SQL = (
+    f"SELECT p.product_name, COUNT(f.order_id) AS total_orders, {_rev('f.total_amount')} AS revenue "
+    f"FROM {_F} f JOIN {_P} p ON f.product_id = p.product_id GROUP BY p.product_name "
+    f"ORDER BY revenue DESC NULLS LAST, product_name ASC NULLS LAST LIMIT 10")
+REVENUE_BY_STATE_SQL = (
+    f"SELECT c.state, {_rev('f.total_amount')} AS revenue FROM {_F} f JOIN {_C} c "
+    f"ON f.customer_id = c.customer_id GROUP BY c.state "
+    f"ORDER BY revenue DESC NULLS LAST, state ASC NULLS LAST")
+CITY_REVENUE_SHARE_SQL = f"""
+WITH s AS (SELECT city, SUM({_exact('total_amount')}) AS s FROM {_F} GROUP BY city),
+t AS (SELECT SUM(s) AS t FROM s)
+SELECT city, CAST(CASE WHEN t <> 0 THEN ROUND(s * 100 / t, 2) END AS DOUBLE) AS revenue_percentage
+FROM s, t ORDER BY revenue_percentage DESC NULLS LAST, city ASC NULLS LAST
+"""
+REVENUE_BY_PRODUCT_SQL = (f"SELECT product_name, SUM(total_amount) AS revenue FROM {_F} "
+                          f"GROUP BY product_name ORDER BY revenue DESC NULLS LAST, "
+                          f"product_name ASC NULLS LAST")
+LOW_STOCK_SQL = (f"SELECT product_name, warehouse_id, stock_quantity FROM ({FACT_INVENTORY_BUILD_SQL}) "
+                 f"WHERE stock_quantity < reorder_level")
+ORDERS_BY_PAYMENT_STATUS_SQL = (f"SELECT payment_status, COUNT(*) AS total_orders FROM {_F} "
+                                f"GROUP BY payment_status ORDER BY payment_status ASC NULLS LAST")
