@@ -13,8 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators import scd
-from martforge.plans import reports
+from martforge.operators import quality, scd
+from martforge.plans import analytics, reports
+from martforge.plans import operations as ops
+from martforge.sources.feeds import FEEDS
 from martforge.plans.warehouse import Warehouse
 
 
@@ -186,3 +188,166 @@ def low_stock(spark, source_dir) -> DataFrame:
 
 def orders_by_payment_status(spark, source_dir) -> DataFrame:
     return reports.orders_by_payment_status(_wh(spark, source_dir).fact_orders())
+
+
+# -- analytics ----------------------------------------------------------------------
+
+def daily_revenue(spark, source_dir) -> DataFrame:
+    return analytics.daily_revenue(_wh(spark, source_dir).fact_orders())
+
+
+def category_month_revenue(spark, source_dir) -> DataFrame:
+    return analytics.category_month_revenue(_wh(spark, source_dir).fact_orders())
+
+
+def revenue_rollup_state_city(spark, source_dir) -> DataFrame:
+    return analytics.revenue_rollup_state_city(_wh(spark, source_dir).fact_orders())
+
+
+def customer_rfm(spark, source_dir, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.customer_rfm(w.clean("orders"), w.product_dimension(), as_of)
+
+
+def cohort_retention(spark, source_dir) -> DataFrame:
+    return analytics.cohort_retention(_wh(spark, source_dir).clean("orders"))
+
+
+def new_vs_returning_by_month(spark, source_dir) -> DataFrame:
+    return analytics.new_vs_returning_by_month(_wh(spark, source_dir).clean("orders"))
+
+
+def top_products_per_category(spark, source_dir, n: int = 3) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.top_products_per_category(w.fact_orders(), w.product_dimension(), n)
+
+
+def top_customers_per_state(spark, source_dir, n: int = 5) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.top_customers_per_state(w.fact_orders(), w.current_customers(), n)
+
+
+def running_monthly_revenue(spark, source_dir) -> DataFrame:
+    return analytics.running_monthly_revenue(_wh(spark, source_dir).fact_orders())
+
+
+def month_over_month_growth(spark, source_dir) -> DataFrame:
+    return analytics.month_over_month_growth(_wh(spark, source_dir).fact_orders())
+
+
+def order_value_percentiles(spark, source_dir) -> DataFrame:
+    return analytics.order_value_percentiles(_wh(spark, source_dir).fact_orders())
+
+
+def approx_distinct_customers_by_month(spark, source_dir) -> DataFrame:
+    return analytics.approx_distinct_customers_by_month(_wh(spark, source_dir).clean("orders"))
+
+
+def approx_order_value_quantiles(spark, source_dir) -> DataFrame:
+    return analytics.approx_order_value_quantiles(_wh(spark, source_dir).fact_orders())
+
+
+def approx_top_products(spark, source_dir, k: int = 20) -> DataFrame:
+    return analytics.top_ordered_products(_wh(spark, source_dir).clean("orders"), k)
+
+
+def stratified_order_sample(spark, source_dir, fraction: float = 0.01,
+                            seed: int = 42) -> DataFrame:
+    return analytics.stratified_sample(_wh(spark, source_dir).clean("orders"), fraction, seed)
+
+
+def co_purchased_products(spark, source_dir, n: int = 100) -> DataFrame:
+    return analytics.co_purchased_products(_wh(spark, source_dir).clean("orders"), n)
+
+
+def revenue_by_state_at_order_time(spark, source_dir) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return analytics.revenue_by_state_at_order_time(w.fact_orders(), w.customer_dimension())
+
+
+# -- operations -----------------------------------------------------------------------
+
+def payment_success_rate_by_mode(spark, source_dir) -> DataFrame:
+    return ops.payment_success_rate_by_mode(_wh(spark, source_dir).clean("payments"))
+
+
+def unpaid_orders(spark, source_dir) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return ops.unpaid_orders(w.clean("orders"), w.clean("payments"))
+
+
+def orphan_payments(spark, source_dir) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return ops.orphan_payments(w.clean("payments"), w.clean("orders"))
+
+
+def multi_payment_orders(spark, source_dir) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return ops.multi_payment_orders(w.clean("orders"), w.clean("payments"))
+
+
+def referential_integrity_report(spark, source_dir) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return ops.referential_integrity(w.clean("orders"), w.clean("payments"),
+                                     w.clean("inventory"), w.current_customers(),
+                                     w.product_dimension())
+
+
+def stock_by_warehouse(spark, source_dir) -> DataFrame:
+    return ops.stock_by_warehouse(_wh(spark, source_dir).fact_inventory())
+
+
+def stock_value_by_category(spark, source_dir) -> DataFrame:
+    return ops.stock_value_by_category(_wh(spark, source_dir).fact_inventory())
+
+
+def days_of_cover(spark, source_dir, as_of: dt.date = dt.date(2026, 6, 30),
+                  window: int = 28) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return ops.days_of_cover(w.clean("inventory"), w.clean("orders"), as_of, window)
+
+
+def low_stock_by_product(spark, source_dir) -> DataFrame:
+    return ops.low_stock_by_product(_wh(spark, source_dir).fact_inventory())
+
+
+def stock_movements(spark, source_dir) -> DataFrame:
+    return ops.stock_movements(quality.clean_inventory_per_file(
+        _wh(spark, source_dir).raw("inventory")))
+
+
+def product_price_history(spark, source_dir) -> DataFrame:
+    return ops.product_price_history(quality.clean_products_per_file(
+        _wh(spark, source_dir).raw("products")))
+
+
+def _each_feed(w: Warehouse, build) -> DataFrame:
+    out = None
+    for feed in FEEDS:
+        part = build(w.raw(feed), feed)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def feed_quality_profile(spark, source_dir) -> DataFrame:
+    return _each_feed(_wh(spark, source_dir), ops.feed_profile)
+
+
+def reject_counts_by_file(spark, source_dir) -> DataFrame:
+    return _each_feed(_wh(spark, source_dir), ops.reject_counts_by_file)
+
+
+def feed_freshness(spark, source_dir) -> DataFrame:
+    return _each_feed(_wh(spark, source_dir), ops.feed_freshness)
+
+
+def late_arriving_orders(spark, source_dir) -> DataFrame:
+    return ops.late_arriving_orders(_wh(spark, source_dir).raw("orders"))
+
+
+def duplicate_customer_emails(spark, source_dir) -> DataFrame:
+    return ops.duplicate_customer_emails(_wh(spark, source_dir).clean("customers"))
+
+
+def customer_identity_clusters(spark, source_dir) -> DataFrame:
+    return ops.identity_clusters(_wh(spark, source_dir).raw("customers"))
