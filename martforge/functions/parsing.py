@@ -38,11 +38,12 @@ def int_text(c) -> Column:
     Anything else ('x', '1e2', '1,000') or a value beyond 32 bits is null.
     """
     t = stripped(c)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?(\d*)", 1)
-    value = (F.when(digits == "", F.lit(0))
-             .otherwise(F.concat(sign, digits).try_cast("int")))
-    return F.when(t.rlike(INT_TEXT), value).cast("int")
+    # Sign and whole digits; a trailing '0' makes '', '+' and '-' read as 0
+    # and is divided away again.  Beyond 18 digits the long cast gives null.
+    padded = F.concat(F.regexp_extract(t, r"^[+-]?\d*", 0), F.lit("0")).try_cast("bigint")
+    value = (padded / 10).cast("bigint")
+    in_range = value.between(-(2 ** 31), 2 ** 31 - 1)
+    return F.when(t.rlike(INT_TEXT) & in_range, value.cast("int")).cast("int")
 
 
 def number_text(c) -> Column:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import facts, quality, scd
@@ -34,7 +34,7 @@ class Warehouse:
         self._raw = dict(raw or {})
         self._run_ts = run_ts
         self._cache: dict[str, DataFrame] = {}
-        self._clocks: dict[tuple[str, ...], dt.datetime] = {}
+        self._clocks: dict[tuple[str, ...], Column] = {}
         self._columns: dict[str, set[str]] = {}
 
     # -- inputs -----------------------------------------------------------
@@ -53,8 +53,13 @@ class Warehouse:
         df = self.raw(feed)
         return column in self._columns.get(feed, set(df.columns))
 
-    def clock(self, feeds: Iterable[str] = tuple(fd.FEEDS)) -> dt.datetime:
-        """The run stamp: explicit, or the newest file_time of ``feeds``."""
+    def clock(self, feeds: Iterable[str] = tuple(fd.FEEDS)) -> dt.datetime | Column:
+        """The run stamp: explicit, or the newest file_time of ``feeds``.
+
+        The default is a scalar subquery, evaluated once per plan and only
+        when a stamp column is actually read; reports that never touch the
+        stamp prune it away with the rest of the unused columns.
+        """
         if self._run_ts is not None:
             return self._run_ts
         key = tuple(sorted(feeds))
@@ -63,9 +68,16 @@ class Warehouse:
             for f in key:
                 s = self.raw(f).select(F.max("file_time").alias("t"))
                 stamps = s if stamps is None else stamps.unionByName(s)
-            self._clocks[key] = stamps.agg(F.max("t")).first()[0]
+            self._clocks[key] = stamps.agg(F.max("t")).scalar()
         return self._clocks[key]
 
+    def resolved_clock(self, feeds: Iterable[str] = tuple(fd.FEEDS)) -> dt.datetime:
+        """The run stamp as a value (runs the scalar subquery if needed)."""
+        c = self.clock(feeds)
+        if isinstance(c, Column):
+            return self.spark.range(1).select(c.alias("t")).first()[0]
+        return c
+
     def _memo(self, name, build):
         if name not in self._cache:
             self._cache[name] = build()
