@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import quality, scd
-from martforge.plans import analytics, reports
+from martforge.plans import analytics, pipeline, reports
 from martforge.plans import operations as ops
+from martforge.session import scratch_path
 from martforge.sources.feeds import FEEDS
 from martforge.plans.warehouse import Warehouse
 
@@ -351,3 +352,30 @@ def duplicate_customer_emails(spark, source_dir) -> DataFrame:
 
 def customer_identity_clusters(spark, source_dir) -> DataFrame:
     return ops.identity_clusters(_wh(spark, source_dir).raw("customers"))
+
+
+# -- loads and controls -----------------------------------------------------------------
+
+def warehouse_load(spark, source_dir, curated_root: str | None = None, run_ts=None,
+                   job_name: str = pipeline.DEFAULT_JOB_NAME) -> DataFrame:
+    """Run the whole batch load into ``curated_root`` (default: a fresh
+    folder under the shared checkpoint folder) and return its
+    reconciliation rows."""
+    root = curated_root or scratch_path(spark, "curated")
+    return pipeline.run_warehouse(spark, _wh(spark, source_dir, run_ts), root, job_name)
+
+
+def reconcile_counts(spark, source_dir, run_ts=None) -> DataFrame:
+    return pipeline.reconcile_counts(_wh(spark, source_dir, run_ts))
+
+
+def audit_log(spark, source_dir, run_ts=None, curated_root: str = "curated",
+              job_name: str = pipeline.DEFAULT_JOB_NAME) -> DataFrame:
+    return pipeline.audit_records(_wh(spark, source_dir, run_ts), curated_root, job_name)
+
+
+def incremental_fact_orders(spark, source_dir, cut: dt.datetime = dt.datetime(2026, 4, 1),
+                            run_ts=None, fact_path: str | None = None) -> DataFrame:
+    """Order fact built up to ``cut`` and then upserted with the later files."""
+    path = fact_path or scratch_path(spark, "fact_orders")
+    return pipeline.incremental_fact_orders(_wh(spark, source_dir, run_ts), path, cut, run_ts)
