@@ -1,0 +1,57 @@
+"""Spark queries against their plain-SQL statements run in DuckDB."""
+
+import math
+import os
+
+import duckdb
+import pytest
+
+from martforge.plans import queries as q
+from martforge.plans import reference_sql as sql
+
+RAW = ["raw_customers", "raw_products", "raw_orders", "raw_payments", "raw_inventory"]
+
+CHECKED = [
+    "reject_customers", "reject_products", "reject_orders", "reject_payments",
+    "reject_inventory", "clean_customers", "clean_products", "clean_orders", "clean_payments",
+    "clean_inventory", "customer_dimension_load", "current_customers", "product_dimension_load",
+    "fact_orders_build", "fact_inventory_build", "total_revenue", "total_orders",
+    "top_customers", "revenue_by_city", "monthly_revenue", "revenue_by_payment_method",
+    "revenue_by_category", "revenue_by_brand", "revenue_by_gender", "average_order_value",
+    "best_month", "orders_by_year", "top_products", "revenue_by_state", "city_revenue_share",
+    "revenue_by_product", "low_stock", "orders_by_payment_status",
+]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return "nan" if math.isnan(v) else round(v, 6)
+    if hasattr(v, "tzinfo") and v.tzinfo is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _duck(folder):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in RAW:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{os.path.join(folder, t)}.parquet'")
+    return con
+
+
+@pytest.fixture(scope="module", params=["sf0.001", "odd"])
+def folder(request):
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+@pytest.mark.parametrize("name", CHECKED)
+def test_query_matches_sql(spark, folder, name):
+    con = _duck(folder)
+    want = con.execute(getattr(sql, name.upper() + "_SQL")).fetchall()
+    df = getattr(q, name)(spark, folder)
+    got = df.collect()
+    assert len(df.columns) == len(con.execute(
+        getattr(sql, name.upper() + "_SQL")).description)
+    a = sorted((tuple(_norm(x) for x in r) for r in got), key=repr)
+    b = sorted((tuple(_norm(x) for x in r) for r in want), key=repr)
+    assert a == b
