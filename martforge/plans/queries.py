@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import quality, scd
-from martforge.plans import analytics, pipeline, reports
+from martforge.plans import analytics, learning, pipeline, reports
 from martforge.plans import operations as ops
 from martforge.session import scratch_path
 from martforge.sources.feeds import FEEDS
@@ -379,3 +379,21 @@ def incremental_fact_orders(spark, source_dir, cut: dt.datetime = dt.datetime(20
     """Order fact built up to ``cut`` and then upserted with the later files."""
     path = fact_path or scratch_path(spark, "fact_orders")
     return pipeline.incremental_fact_orders(_wh(spark, source_dir, run_ts), path, cut, run_ts)
+
+
+# -- learned jobs ----------------------------------------------------------------------
+
+def payment_failure_risk(spark, source_dir, split: dt.date = dt.date(2026, 5, 1)) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return learning.payment_failure_risk(w.clean("orders"), w.clean("payments"),
+                                         w.product_dimension(), w.current_customers(), split)
+
+
+def customer_segments(spark, source_dir, k: int = 4) -> DataFrame:
+    w = _wh(spark, source_dir)
+    return learning.customer_segments(
+        analytics.customer_rfm(w.clean("orders"), w.product_dimension()), k)
+
+
+def demand_forecast(spark, source_dir, horizon: int = 4) -> DataFrame:
+    return learning.demand_forecast(_wh(spark, source_dir).clean("orders"), horizon)
