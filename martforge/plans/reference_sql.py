@@ -231,3 +231,284 @@ LOW_STOCK_SQL = (f"SELECT product_name, warehouse_id, stock_quantity FROM ({FACT
                  f"WHERE stock_quantity < reorder_level")
 ORDERS_BY_PAYMENT_STATUS_SQL = (f"SELECT payment_status, COUNT(*) AS total_orders FROM {_F} "
                                 f"GROUP BY payment_status ORDER BY payment_status ASC NULLS LAST")
+
+_O = f"({CLEAN_ORDERS_SQL})"
+_Y = f"({CLEAN_PAYMENTS_SQL})"
+_I = f"({CLEAN_INVENTORY_SQL})"
+_FI = f"({FACT_INVENTORY_BUILD_SQL})"
+_D = f"({CUSTOMER_DIMENSION_LOAD_SQL})"
+
+
+def _norm(c: str) -> str:
+    return f"upper({_t(c)})"
+
+
+DAILY_REVENUE_SQL = (f"SELECT order_date, COUNT(*) AS total_orders, CAST(SUM(quantity) AS BIGINT) "
+                     f"AS units, {_rev('total_amount')} AS revenue FROM {_F} GROUP BY order_date")
+
+CATEGORY_MONTH_REVENUE_SQL = (f"SELECT year, month, category, COUNT(*) AS total_orders, "
+                              f"{_rev('total_amount')} AS revenue FROM {_F} "
+                              f"GROUP BY year, month, category")
+
+REVENUE_ROLLUP_STATE_CITY_SQL = f"""
+SELECT CASE GROUPING(state, city) WHEN 0 THEN 'city' WHEN 1 THEN 'state' ELSE 'total' END
+         AS level, state, city, {_rev('total_amount')} AS revenue
+FROM {_F} GROUP BY ROLLUP (state, city)
+"""
+
+CUSTOMER_RFM_SQL = f"""
+SELECT o.customer_id, CAST(DATE '2026-06-30' - max(o.order_date) AS INTEGER) AS recency_days,
+       COUNT(DISTINCT o.order_id) AS frequency,
+       {_rev('CAST(o.quantity AS DOUBLE) * p.price')} AS monetary
+FROM {_O} o LEFT JOIN {_P} p ON o.product_id = p.product_id
+WHERE o.order_date IS NOT NULL AND o.order_date <= DATE '2026-06-30'
+GROUP BY o.customer_id
+"""
+
+_CM = f"""(SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS m
+FROM {_O} WHERE order_date IS NOT NULL)"""
+_FIRST = f"(SELECT customer_id, min(m) AS fm FROM {_CM} GROUP BY customer_id)"
+
+COHORT_RETENTION_SQL = f"""
+WITH a AS (
+  SELECT f.fm AS cohort_month,
+         CAST((year(c.m) - year(f.fm)) * 12 + month(c.m) - month(f.fm) AS INTEGER) AS month_offset,
+         COUNT(*) AS active_customers
+  FROM {_CM} c JOIN {_FIRST} f ON c.customer_id = f.customer_id GROUP BY 1, 2)
+SELECT cohort_month, month_offset,
+       CAST(max(CASE WHEN month_offset = 0 THEN active_customers END)
+            OVER (PARTITION BY cohort_month) AS BIGINT) AS cohort_size,
+       active_customers FROM a
+"""
+
+NEW_VS_RETURNING_BY_MONTH_SQL = f"""
+SELECT CAST(year(c.m) AS INTEGER) AS year, CAST(month(c.m) AS INTEGER) AS month,
+       COUNT(*) FILTER (WHERE c.m = f.fm) AS new_customers,
+       COUNT(*) FILTER (WHERE c.m <> f.fm) AS returning_customers
+FROM {_CM} c JOIN {_FIRST} f ON c.customer_id = f.customer_id GROUP BY 1, 2
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = f"""
+SELECT category, rank, product_id, product_name, revenue FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY category ORDER BY revenue DESC NULLS LAST,
+         product_id) AS INTEGER) AS rank
+  FROM (SELECT p.category, f.product_id, p.product_name, {_rev('f.total_amount')} AS revenue
+        FROM {_F} f JOIN {_P} p ON f.product_id = p.product_id
+        GROUP BY p.category, f.product_id, p.product_name))
+WHERE rank <= 3
+"""
+
+TOP_CUSTOMERS_PER_STATE_SQL = f"""
+SELECT state, rank, customer_id, revenue FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY state ORDER BY revenue DESC NULLS LAST,
+         customer_id) AS INTEGER) AS rank
+  FROM (SELECT c.state, f.customer_id, {_rev('f.total_amount')} AS revenue
+        FROM {_F} f JOIN {_C} c ON f.customer_id = c.customer_id GROUP BY c.state, f.customer_id))
+WHERE rank <= 5
+"""
+
+_MONTHS = (f"(SELECT year, month, SUM({_exact('total_amount')}) AS s FROM {_F} "
+           f"WHERE year IS NOT NULL AND month IS NOT NULL GROUP BY year, month)")
+
+RUNNING_MONTHLY_REVENUE_SQL = f"""
+SELECT year, month, CAST(ROUND(s, 2) AS DOUBLE) AS revenue,
+       CAST(ROUND(SUM(s) OVER (ORDER BY year, month ROWS UNBOUNDED PRECEDING), 2) AS DOUBLE)
+         AS cumulative_revenue
+FROM {_MONTHS}
+"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = f"""
+WITH m AS (SELECT *, year * 12 + month - 1 AS k FROM {_MONTHS})
+SELECT a.year, a.month, CAST(ROUND(a.s, 2) AS DOUBLE) AS revenue,
+       CAST(ROUND(b.s, 2) AS DOUBLE) AS previous_revenue,
+       CAST(CASE WHEN b.s <> 0 THEN ROUND((a.s - b.s) * 100 / b.s, 2) END AS DOUBLE) AS growth_pct
+FROM m a LEFT JOIN m b ON b.k = a.k - 1
+"""
+
+ORDER_VALUE_PERCENTILES_SQL = f"""
+WITH v AS (SELECT category, total_amount AS a FROM {_F} WHERE isfinite(total_amount)),
+r AS (SELECT category, a, row_number() OVER (PARTITION BY category ORDER BY a) AS i,
+             COUNT(*) OVER (PARTITION BY category) AS n FROM v)
+SELECT category, max(n) AS orders,
+       min(a) FILTER (WHERE i * 100 >= n * 50) AS p50,
+       min(a) FILTER (WHERE i * 100 >= n * 90) AS p90,
+       min(a) FILTER (WHERE i * 100 >= n * 99) AS p99
+FROM r GROUP BY category
+"""
+
+APPROX_TOP_PRODUCTS_SQL = (f"SELECT product_id, COUNT(*) AS order_count FROM {_O} "
+                           f"GROUP BY product_id ORDER BY order_count DESC, product_id LIMIT 20")
+
+PAYMENT_SUCCESS_RATE_BY_MODE_SQL = f"""
+SELECT {_norm('payment_mode')} AS payment_mode, COUNT(*) AS attempts,
+       COUNT(*) FILTER (WHERE {_norm('payment_status')} = 'PAID') AS paid,
+       COUNT(*) FILTER (WHERE {_norm('payment_status')} = 'FAILED') AS failed,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE {_norm('payment_status')} = 'PAID')
+            AS DECIMAL(20, 0)) / COUNT(*), 4) AS DOUBLE) AS success_rate
+FROM {_Y} GROUP BY 1
+"""
+
+_PER_ORDER = f"""(SELECT order_id, COUNT(*) AS payment_count,
+  COUNT(*) FILTER (WHERE {_norm('payment_status')} = 'PAID') AS paid_count,
+  COUNT(*) FILTER (WHERE {_norm('payment_status')} = 'FAILED') AS failed_count,
+  arg_max({_norm('payment_status')}, (file_time, payment_id)) AS last_status
+  FROM {_Y} GROUP BY order_id)"""
+
+UNPAID_ORDERS_SQL = f"""
+SELECT o.order_id, o.customer_id, o.order_date, COALESCE(y.payment_count, 0) AS payment_count,
+       y.last_status
+FROM {_O} o LEFT JOIN {_PER_ORDER} y ON o.order_id = y.order_id
+WHERE COALESCE(y.paid_count, 0) = 0
+"""
+
+ORPHAN_PAYMENTS_SQL = (f"SELECT payment_id, order_id, payment_status, payment_mode FROM {_Y} y "
+                       f"WHERE NOT EXISTS (SELECT 1 FROM {_O} o WHERE o.order_id = y.order_id)")
+
+MULTI_PAYMENT_ORDERS_SQL = (f"SELECT y.order_id, y.payment_count, y.paid_count, y.failed_count "
+                            f"FROM {_PER_ORDER} y WHERE y.payment_count >= 2 AND EXISTS "
+                            f"(SELECT 1 FROM {_O} o WHERE o.order_id = y.order_id)")
+
+
+def _orphans(rel: str, child: str, ref: str, parent: str, key: str) -> str:
+    return (f"SELECT '{rel}' AS relation, COUNT(*) AS child_rows, "
+            f"COUNT(*) FILTER (WHERE p.k IS NULL) AS orphan_rows, "
+            f"COUNT(DISTINCT CASE WHEN p.k IS NULL THEN c.{ref} END) AS orphan_keys "
+            f"FROM {child} c LEFT JOIN (SELECT DISTINCT {key} AS k FROM {parent}) p "
+            f"ON c.{ref} = p.k")
+
+
+REFERENTIAL_INTEGRITY_REPORT_SQL = " UNION ALL ".join([
+    _orphans("orders.customer_id", _O, "customer_id", _C, "customer_id"),
+    _orphans("orders.product_id", _O, "product_id", _P, "product_id"),
+    _orphans("payments.order_id", _Y, "order_id", _O, "order_id"),
+    _orphans("inventory.product_id", _I, "product_id", _P, "product_id"),
+])
+
+STOCK_BY_WAREHOUSE_SQL = f"""
+SELECT warehouse_id, COUNT(*) AS items, CAST(SUM(stock_quantity) AS BIGINT) AS total_stock,
+       COUNT(*) FILTER (WHERE stock_quantity < reorder_level) AS low_items,
+       COUNT(*) FILTER (WHERE stock_quantity = reorder_level) AS at_level_items
+FROM {_FI} GROUP BY warehouse_id
+"""
+
+STOCK_VALUE_BY_CATEGORY_SQL = (f"SELECT category, CAST(SUM(stock_quantity) AS BIGINT) AS units, "
+                               f"{_rev('CAST(stock_quantity AS DOUBLE) * price')} AS stock_value "
+                               f"FROM {_FI} GROUP BY category")
+
+DAYS_OF_COVER_SQL = f"""
+WITH h AS (SELECT product_id, CAST(SUM(stock_quantity) AS BIGINT) AS on_hand FROM {_I}
+           GROUP BY product_id),
+s AS (SELECT product_id, CAST(SUM(quantity) AS BIGINT) AS u FROM {_O}
+      WHERE order_date BETWEEN DATE '2026-06-30' - INTERVAL 27 DAY AND DATE '2026-06-30'
+      GROUP BY product_id)
+SELECT h.product_id, h.on_hand, COALESCE(s.u, 0) AS units_sold,
+       CAST(CASE WHEN COALESCE(s.u, 0) <> 0 THEN
+            ROUND(CAST(h.on_hand * 28 AS DECIMAL(30, 0)) / CAST(s.u AS DECIMAL(30, 0)), 1)
+            END AS DOUBLE) AS days_of_cover
+FROM h LEFT JOIN s ON h.product_id = s.product_id
+"""
+
+LOW_STOCK_BY_PRODUCT_SQL = f"""
+SELECT product_id, max(product_name) AS product_name, COUNT(DISTINCT warehouse_id) AS warehouses,
+       COUNT(DISTINCT CASE WHEN stock_quantity < reorder_level THEN warehouse_id END)
+         AS low_warehouses,
+       CAST(SUM(stock_quantity) AS BIGINT) AS total_stock,
+       CAST(SUM(reorder_level) AS BIGINT) AS total_reorder_level
+FROM {_FI} GROUP BY product_id HAVING COUNT(*) FILTER (WHERE stock_quantity < reorder_level) > 0
+"""
+
+_INV_PER_FILE = _newest("raw_inventory", "inventory_id, source_file",
+                        ["product_id", "warehouse_id", "stock_quantity", "reorder_level",
+                         "last_updated"])
+
+STOCK_MOVEMENTS_SQL = f"""
+WITH c AS (SELECT inventory_id, source_file, file_time, {_int('stock_quantity')} AS s,
+                  {_int('reorder_level')} AS r, product_id, warehouse_id FROM {_INV_PER_FILE}),
+k AS (SELECT * FROM c WHERE inventory_id IS NOT NULL AND product_id IS NOT NULL
+      AND warehouse_id IS NOT NULL AND s >= 0 AND r >= 0)
+SELECT inventory_id, {_utc_date('file_time')} AS snapshot_date, s AS stock_quantity,
+       lag(s) OVER (PARTITION BY inventory_id ORDER BY file_time, source_file) AS previous_stock,
+       s - lag(s) OVER (PARTITION BY inventory_id ORDER BY file_time, source_file) AS stock_change
+FROM k
+"""
+
+_PROD_PER_FILE = _newest("raw_products", "product_id, source_file",
+                         ["product_name", "category", "brand", "price"])
+
+PRODUCT_PRICE_HISTORY_SQL = f"""
+WITH c AS (SELECT product_id, product_name, category, source_file, file_time,
+                  {_num('price')} AS price FROM {_PROD_PER_FILE}),
+k AS (SELECT * FROM c WHERE product_id IS NOT NULL AND product_name IS NOT NULL
+      AND category IS NOT NULL AND price IS NOT NULL AND (isnan(price) OR price > 0))
+SELECT product_id, {_utc_date('file_time')} AS export_date, price,
+       lag(price) OVER (PARTITION BY product_id ORDER BY file_time, source_file) AS previous_price,
+       price - lag(price) OVER (PARTITION BY product_id ORDER BY file_time, source_file)
+         AS price_change
+FROM k
+"""
+
+
+def _per_file(feed: str, cols: list[str]) -> str:
+    bad = " OR ".join(f"{c} IS NULL" for c in cols)
+    return (f"SELECT '{feed}' AS feed, source_file, max(file_time) AS file_time, "
+            f"COUNT(*) AS total_rows, COUNT(*) FILTER (WHERE {bad}) AS rejected_rows "
+            f"FROM raw_{feed} GROUP BY source_file")
+
+
+REJECT_COUNTS_BY_FILE_SQL = " UNION ALL ".join([
+    _per_file("customers", ["customer_id", "customer_name", "email"]),
+    _per_file("products", ["product_id", "product_name", "category", "price"]),
+    _per_file("orders", ["order_id", "customer_id", "product_id", "quantity", "order_date"]),
+    _per_file("payments", ["payment_id", "order_id", "payment_status", "payment_mode"]),
+    _per_file("inventory", ["inventory_id", "product_id", "warehouse_id", "stock_quantity",
+                            "reorder_level", "last_updated"]),
+])
+
+
+def _fresh(feed: str, date_col: str | None) -> str:
+    latest = f"max({_date(date_col)})" if date_col else "CAST(NULL AS DATE)"
+    return (f"SELECT '{feed}' AS feed, COUNT(DISTINCT source_file) AS files, COUNT(*) AS total_rows, "
+            f"min(file_time) AS first_file_time, max(file_time) AS last_file_time, "
+            f"{latest} AS latest_business_date FROM raw_{feed}")
+
+
+FEED_FRESHNESS_SQL = " UNION ALL ".join([
+    _fresh("customers", None), _fresh("products", None), _fresh("orders", "order_date"),
+    _fresh("payments", None), _fresh("inventory", "last_updated")])
+
+LATE_ARRIVING_ORDERS_SQL = f"""
+SELECT source_file, max({_utc_date('file_time')}) AS file_date, COUNT(*) AS total_rows,
+       COUNT(*) FILTER (WHERE {_utc_date('file_time')} - {_date('order_date')} > 7) AS late_rows,
+       CAST(max({_utc_date('file_time')} - {_date('order_date')}) AS INTEGER) AS max_delay_days
+FROM raw_orders GROUP BY source_file
+"""
+
+CUSTOMERS_AS_OF_SQL = f"""
+SELECT customer_id, customer_name, email, city, state, gender, effective_start_date FROM {_D}
+WHERE effective_start_date <= DATE '2026-03-31'
+  AND (effective_end_date IS NULL OR DATE '2026-03-31' < effective_end_date)
+"""
+
+CUSTOMER_CITY_MOVES_SQL = f"""
+SELECT customer_id, from_city, from_state, city AS to_city, state AS to_state,
+       effective_start_date AS move_date FROM (
+  SELECT *, lag(city) OVER w AS from_city, lag(state) OVER w AS from_state,
+         lag(effective_start_date) OVER w AS prev_start FROM {_D}
+  WINDOW w AS (PARTITION BY customer_id ORDER BY effective_start_date, processed_timestamp))
+WHERE prev_start IS NOT NULL
+  AND (from_city IS DISTINCT FROM city OR from_state IS DISTINCT FROM state)
+"""
+
+REVENUE_BY_STATE_AT_ORDER_TIME_SQL = f"""
+SELECT d.state, {_rev('f.total_amount')} AS revenue
+FROM {_F} f JOIN {_D} d ON f.customer_id = d.customer_id
+  AND d.effective_start_date <= f.order_date
+  AND (d.effective_end_date IS NULL OR f.order_date < d.effective_end_date)
+WHERE f.order_date IS NOT NULL GROUP BY d.state
+"""
+
+DUPLICATE_CUSTOMER_EMAILS_SQL = f"""
+SELECT lower({_t('email')}) AS email_key, COUNT(DISTINCT customer_id) AS customer_count,
+       list_sort(list(DISTINCT customer_id)) AS customer_ids
+FROM ({CLEAN_CUSTOMERS_SQL}) GROUP BY 1 HAVING COUNT(DISTINCT customer_id) >= 2
+"""

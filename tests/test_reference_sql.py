@@ -20,6 +20,36 @@ CHECKED = [
     "revenue_by_category", "revenue_by_brand", "revenue_by_gender", "average_order_value",
     "best_month", "orders_by_year", "top_products", "revenue_by_state", "city_revenue_share",
     "revenue_by_product", "low_stock", "orders_by_payment_status",
+    "daily_revenue",
+    "category_month_revenue",
+    "revenue_rollup_state_city",
+    "customer_rfm",
+    "cohort_retention",
+    "new_vs_returning_by_month",
+    "top_products_per_category",
+    "top_customers_per_state",
+    "running_monthly_revenue",
+    "month_over_month_growth",
+    "order_value_percentiles",
+    "approx_top_products",
+    "payment_success_rate_by_mode",
+    "unpaid_orders",
+    "orphan_payments",
+    "multi_payment_orders",
+    "referential_integrity_report",
+    "stock_by_warehouse",
+    "stock_value_by_category",
+    "days_of_cover",
+    "low_stock_by_product",
+    "stock_movements",
+    "product_price_history",
+    "reject_counts_by_file",
+    "feed_freshness",
+    "late_arriving_orders",
+    "customers_as_of",
+    "customer_city_moves",
+    "revenue_by_state_at_order_time",
+    "duplicate_customer_emails",
 ]
 
 
@@ -52,6 +82,7 @@ def test_query_matches_sql(spark, folder, name):
     got = df.collect()
     assert len(df.columns) == len(con.execute(
         getattr(sql, name.upper() + "_SQL")).description)
-    a = sorted((tuple(_norm(x) for x in r) for r in got), key=repr)
+    a = sorted((tuple(_norm(list(x)) if isinstance(x, list) else _norm(x) for x in r)
+                for r in got), key=repr)
     b = sorted((tuple(_norm(x) for x in r) for r in want), key=repr)
     assert a == b
