@@ -512,3 +512,64 @@ SELECT lower({_t('email')}) AS email_key, COUNT(DISTINCT customer_id) AS custome
        list_sort(list(DISTINCT customer_id)) AS customer_ids
 FROM ({CLEAN_CUSTOMERS_SQL}) GROUP BY 1 HAVING COUNT(DISTINCT customer_id) >= 2
 """
+
+
+def _recon_row(entity: str, raw: str, clean: str, reject: str, target: str) -> str:
+    src = f"(SELECT COUNT(*) FROM {raw})"
+    valid = f"(SELECT COUNT(*) FROM ({clean}))"
+    rej = f"(SELECT COUNT(*) FROM ({reject}))"
+    tgt = f"(SELECT COUNT(*) FROM ({target}))"
+    status = {"customers": "'PASS'", "payments": "'REFERENCE_ONLY'"}.get(
+        entity, f"CASE WHEN {valid} = {tgt} THEN 'PASS' ELSE 'FAIL' END")
+    return (f"SELECT '{entity}' AS entity_name, {src} AS source_count, {valid} AS valid_count, "
+            f"{rej} AS reject_count, {tgt} AS target_count, {status} AS reconciliation_status, "
+            f"CAST({_clock('raw_customers', 'raw_products', 'raw_orders', 'raw_payments', 'raw_inventory')}"
+            f" AS TIMESTAMPTZ) AS reconciliation_timestamp")
+
+
+RECONCILE_COUNTS_SQL = " UNION ALL ".join([
+    _recon_row("customers", "raw_customers", CLEAN_CUSTOMERS_SQL, REJECT_CUSTOMERS_SQL,
+               CUSTOMER_DIMENSION_LOAD_SQL),
+    _recon_row("products", "raw_products", CLEAN_PRODUCTS_SQL, REJECT_PRODUCTS_SQL,
+               PRODUCT_DIMENSION_LOAD_SQL),
+    _recon_row("orders", "raw_orders", CLEAN_ORDERS_SQL, REJECT_ORDERS_SQL, FACT_ORDERS_BUILD_SQL),
+    _recon_row("payments", "raw_payments", CLEAN_PAYMENTS_SQL, REJECT_PAYMENTS_SQL,
+               FACT_ORDERS_BUILD_SQL),
+    _recon_row("inventory", "raw_inventory", CLEAN_INVENTORY_SQL, REJECT_INVENTORY_SQL,
+               FACT_INVENTORY_BUILD_SQL),
+])
+
+_RULES = {("products", "price"): _num, ("orders", "quantity"): _int,
+          ("orders", "order_date"): _date, ("inventory", "stock_quantity"): _int,
+          ("inventory", "reorder_level"): _int, ("inventory", "last_updated"): _date}
+
+_FEED_COLUMNS = {
+    "customers": ["customer_id", "customer_name", "email", "city", "state", "gender"],
+    "products": ["product_id", "product_name", "category", "brand", "price"],
+    "orders": ["order_id", "customer_id", "product_id", "quantity", "order_date"],
+    "payments": ["payment_id", "order_id", "payment_status", "payment_mode"],
+    "inventory": ["inventory_id", "product_id", "warehouse_id", "stock_quantity",
+                  "reorder_level", "last_updated"],
+}
+
+
+def _profile(feed: str, col: str) -> str:
+    rule = _RULES.get((feed, col))
+    invalid = (f"COUNT(*) FILTER (WHERE {col} IS NOT NULL AND {rule(col)} IS NULL)" if rule
+               else "CAST(NULL AS BIGINT)")
+    return (f"SELECT '{feed}' AS feed, '{col}' AS column_name, COUNT(*) AS total_rows, "
+            f"COUNT(*) FILTER (WHERE {col} IS NULL) AS null_count, "
+            f"COUNT(DISTINCT {col}) AS distinct_count, {invalid} AS invalid_count FROM raw_{feed}")
+
+
+FEED_QUALITY_PROFILE_SQL = " UNION ALL ".join(
+    _profile(f, c) for f, cols in _FEED_COLUMNS.items() for c in cols)
+
+CO_PURCHASED_PRODUCTS_SQL = f"""
+WITH b AS (SELECT DISTINCT customer_id, order_date, product_id FROM {_O}
+           WHERE order_date IS NOT NULL)
+SELECT x.product_id AS product_a, y.product_id AS product_b, COUNT(*) AS baskets
+FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.order_date = y.order_date
+  AND x.product_id < y.product_id
+GROUP BY 1, 2 ORDER BY baskets DESC, product_a, product_b LIMIT 100
+"""

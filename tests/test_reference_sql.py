@@ -50,6 +50,9 @@ CHECKED = [
     "customer_city_moves",
     "revenue_by_state_at_order_time",
     "duplicate_customer_emails",
+    "reconcile_counts",
+    "feed_quality_profile",
+    "co_purchased_products",
 ]
 
 
