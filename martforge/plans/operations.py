@@ -284,3 +284,64 @@ def identity_clusters(raw_customers: DataFrame, checkpoint: bool = True,
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+
+
+# -- recovery, turnover, repeat purchase --------------------------------------------
+
+def payment_recovery_rate(payments: DataFrame) -> DataFrame:
+    """Of the orders whose first payment attempt failed, the share later paid,
+    per mode of that first attempt.  Payments are pre-aggregated per order."""
+    st = _norm("payment_status")
+    per = (payments.groupBy("order_id")
+           .agg(F.min_by(F.struct(st.alias("status"), _norm("payment_mode").alias("mode")),
+                         F.struct("file_time", "payment_id")).alias("_first"),
+                F.count(F.when(st == "PAID", 1)).alias("_paid")))
+    failed_first = per.where(F.col("_first.status") == "FAILED")
+    g = (failed_first.groupBy(F.col("_first.mode").alias("first_payment_mode"))
+         .agg(F.count(F.lit(1)).alias("failed_first_orders"),
+              F.count(F.when(F.col("_paid") > 0, 1)).alias("recovered_orders")))
+    rate = F.round(F.col("recovered_orders").cast(DecimalType(20, 0))
+                   / F.col("failed_first_orders"), 4).cast("double")
+    return (g.withColumn("recovery_rate", rate)
+            .orderBy(F.asc_nulls_last("first_payment_mode")))
+
+
+def inventory_turnover(orders: DataFrame, per_file_inventory: DataFrame) -> DataFrame:
+    """Units sold per product and month over the average units on hand in that
+    month's stock snapshots (all warehouses summed per snapshot)."""
+    sold = (orders.where(F.col("order_date").isNotNull())
+            .groupBy("product_id", F.trunc("order_date", "month").alias("month"))
+            .agg(F.sum("quantity").cast("bigint").alias("units_sold")))
+    snaps = (per_file_inventory
+             .groupBy("product_id", "source_file", "file_time")
+             .agg(F.sum("stock_quantity").alias("_on_hand"))
+             .groupBy("product_id", F.trunc(utc_date("file_time"), "month").alias("month"))
+             .agg(F.avg("_on_hand").alias("average_on_hand")))
+    j = snaps.join(sold, ["product_id", "month"], "left").withColumn(
+        "units_sold", F.coalesce("units_sold", F.lit(0)).cast("bigint"))
+    turnover = F.when(F.col("average_on_hand") > 0,
+                      F.round(F.col("units_sold") / F.col("average_on_hand"), 4))
+    return (j.select("product_id", "month", "units_sold",
+                     F.round("average_on_hand", 2).alias("average_on_hand"),
+                     turnover.alias("turnover"))
+            .orderBy("product_id", "month"))
+
+
+def repeat_purchase_interval(orders: DataFrame) -> DataFrame:
+    """Median and mean days between a customer's consecutive order days, per
+    first-order month.  Orders are first reduced to distinct (customer, day),
+    so even the largest account contributes at most one row per day."""
+    days = (orders.where(F.col("order_date").isNotNull())
+            .select("customer_id", "order_date").distinct())
+    w = Window.partitionBy("customer_id").orderBy("order_date")
+    gaps = days.select(
+        "customer_id",
+        F.min("order_date").over(Window.partitionBy("customer_id")).alias("_first"),
+        F.datediff("order_date", F.lag("order_date").over(w)).alias("gap"))
+    g = (gaps.where(F.col("gap").isNotNull())
+         .groupBy(F.trunc("_first", "month").alias("cohort_month"))
+         .agg(F.count_distinct("customer_id").alias("repeat_customers"),
+              F.count(F.lit(1)).alias("intervals"),
+              F.percentile("gap", 0.5).alias("median_days"),
+              F.round(F.avg("gap"), 2).alias("mean_days")))
+    return g.orderBy("cohort_month")

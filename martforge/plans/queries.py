@@ -397,3 +397,22 @@ def customer_segments(spark, source_dir, k: int = 4) -> DataFrame:
 
 def demand_forecast(spark, source_dir, horizon: int = 4) -> DataFrame:
     return learning.demand_forecast(_wh(spark, source_dir).clean("orders"), horizon)
+
+
+# -- further operational reports ------------------------------------------------------
+
+def payment_recovery_rate(spark, source_dir) -> DataFrame:
+    """Share of orders with a failed first payment that were paid later."""
+    return ops.payment_recovery_rate(_wh(spark, source_dir).clean("payments"))
+
+
+def inventory_turnover(spark, source_dir) -> DataFrame:
+    """Monthly units sold over average units on hand, per product."""
+    w = _wh(spark, source_dir)
+    return ops.inventory_turnover(w.clean("orders"),
+                                  quality.clean_inventory_per_file(w.raw("inventory")))
+
+
+def repeat_purchase_interval(spark, source_dir) -> DataFrame:
+    """Days between a customer's consecutive order days, per first-order month."""
+    return ops.repeat_purchase_interval(_wh(spark, source_dir).clean("orders"))

@@ -573,3 +573,28 @@ FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.order_date = y.order_da
   AND x.product_id < y.product_id
 GROUP BY 1, 2 ORDER BY baskets DESC, product_a, product_b LIMIT 100
 """
+
+PAYMENT_RECOVERY_RATE_SQL = f"""
+WITH p AS (
+  SELECT order_id,
+         arg_min({_norm('payment_status')}, (file_time, payment_id)) AS first_status,
+         arg_min({_norm('payment_mode')}, (file_time, payment_id)) AS first_mode,
+         COUNT(*) FILTER (WHERE {_norm('payment_status')} = 'PAID') AS paid
+  FROM {_Y} GROUP BY order_id)
+SELECT first_mode AS first_payment_mode, COUNT(*) AS failed_first_orders,
+       COUNT(*) FILTER (WHERE paid > 0) AS recovered_orders,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE paid > 0) AS DECIMAL(20, 0)) / COUNT(*), 4)
+            AS DOUBLE) AS recovery_rate
+FROM p WHERE first_status = 'FAILED' GROUP BY first_mode
+"""
+
+REPEAT_PURCHASE_INTERVAL_SQL = f"""
+WITH d AS (SELECT DISTINCT customer_id, order_date FROM {_O} WHERE order_date IS NOT NULL),
+g AS (SELECT customer_id, min(order_date) OVER (PARTITION BY customer_id) AS f,
+             order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date)
+               AS gap FROM d)
+SELECT CAST(date_trunc('month', f) AS DATE) AS cohort_month,
+       COUNT(DISTINCT customer_id) AS repeat_customers, COUNT(*) AS intervals,
+       quantile_cont(gap, 0.5) AS median_days, ROUND(AVG(gap), 2) AS mean_days
+FROM g WHERE gap IS NOT NULL GROUP BY 1
+"""

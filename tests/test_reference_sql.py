@@ -53,6 +53,8 @@ CHECKED = [
     "reconcile_counts",
     "feed_quality_profile",
     "co_purchased_products",
+    "payment_recovery_rate",
+    "repeat_purchase_interval",
 ]
 
 
