@@ -49,18 +49,22 @@ def run_events(raw_customers: DataFrame, after: dt.datetime | None = None) -> Da
     raw = raw_customers.where(F.col("customer_id").isNotNull())
     if after is not None:
         raw = raw.where(F.col("file_time") >= F.lit(after).cast("timestamp"))
-    by_file = Window.partitionBy("customer_id", "file_time", "source_file").orderBy(
-        *[F.col(c).asc_nulls_last() for c in CUSTOMERS.tiebreak])
+    # One row per (key, file): the smallest values, nulls last.  A combinable
+    # aggregate, so even a key repeated throughout a file collapses map-side.
+    others = CUSTOMERS.tiebreak
+    order = F.struct(*[x for i, c in enumerate(others)
+                       for x in (F.col(c).isNull().alias(f"n{i}"), F.col(c).alias(f"v{i}"))])
+    winners = (raw.groupBy("customer_id", "file_time", "source_file")
+               .agg(F.min_by(F.struct(*[F.col(c) for c in others]), order).alias("_w"))
+               .select("customer_id", *[F.col("_w")[c].alias(c) for c in others],
+                       "source_file", "file_time"))
     complete = F.lit(True)
     for c in REQUIRED:
         complete = complete & F.col(c).isNotNull()
-    return (raw.repartition("customer_id")
-            .withColumn("_rn", F.row_number().over(by_file))
-            .where(F.col("_rn") == 1)
-            .select(*CUSTOMER_COLUMNS, "source_file", "file_time",
-                    complete.alias("complete"),
-                    record_hash().alias("record_hash"),
-                    utc_date("file_time").alias("run_date")))
+    return winners.select(*CUSTOMER_COLUMNS, "source_file", "file_time",
+                          complete.alias("complete"),
+                          record_hash().alias("record_hash"),
+                          utc_date("file_time").alias("run_date"))
 
 
 def merge_runs(dim: DataFrame | None, events: DataFrame) -> DataFrame:
