@@ -262,7 +262,10 @@ def co_purchased_products(orders: DataFrame, n: int = 100, probe: int = 64,
     products give a lower bound for that count, so products below it are
     pruned before the full pair count, which keeps the exact answer.
     """
-    items = _basket_items(orders)
+    # The bound and the final count are two jobs over the same basket items:
+    # write them once to the checkpoint folder instead of deduplicating the
+    # orders twice.
+    items = _basket_items(orders).checkpoint(eager=True)
     support = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("_s"))
     common = support.orderBy(F.desc("_s"), F.asc("product_id")).limit(probe)
     probe_pairs = _pair_counts(items.join(F.broadcast(common.select("product_id")),
