@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from martforge.functions.money import cents, exact, money_sum, rev
+from martforge.functions.money import cents, money_sum, rev
 
 
 def _ratio_pct(num: Column, den: Column, places: int = 2) -> Column:

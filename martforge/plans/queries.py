@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from martforge.operators import quality, scd
 from martforge.plans import analytics, learning, pipeline, reports
