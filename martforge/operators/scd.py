@@ -202,3 +202,90 @@ def change_classes(raw_customers: DataFrame) -> DataFrame:
     return (state.join(runs, "run_idx")
             .select(F.col("source_file").alias("snapshot_file"), "run_date",
                     "customer_id", cls.alias("change_class")))
+
+
+# -- one snapshot at a time ---------------------------------------------------------------
+#
+# The functions below merge a single clean snapshot into a stored dimension,
+# generic over the key and the tracked columns.  ``classify_snapshot`` is
+# the one join; the observable parts of a merge are filters over it.
+
+def snapshot_events(snapshot: DataFrame, run_date: dt.date, run_ts: dt.datetime,
+                    tracked=("customer_name", "email", "city", "state"),
+                    source: str = "snapshot") -> DataFrame:
+    """A clean snapshot as the events of one run dated ``run_date``."""
+    return snapshot.select(
+        "*", F.lit(True).alias("complete"), record_hash(tracked).alias("record_hash"),
+        F.lit(run_date).cast("date").alias("run_date"),
+        F.lit(run_ts).cast("timestamp").alias("file_time"),
+        F.lit(source).alias("source_file"))
+
+
+def classify_snapshot(dim: DataFrame, snapshot: DataFrame, key: str = "customer_id",
+                      tracked=("customer_name", "email", "city", "state")) -> DataFrame:
+    """Every key of the snapshot or the current versions with its class:
+    NEW, CHANGED, UNCHANGED or ABSENT (one full outer join)."""
+    cur = current_versions(dim).select(key, F.col("record_hash").alias("_old"))
+    new = snapshot.select(key, record_hash(tracked).alias("_new"))
+    j = cur.join(new, key, "full_outer")
+    cls = (F.when(F.col("_old").isNull(), F.lit("NEW"))
+           .when(F.col("_new").isNull(), F.lit("ABSENT"))
+           .when(F.col("_old") != F.col("_new"), F.lit("CHANGED"))
+           .otherwise(F.lit("UNCHANGED")))
+    return j.select(key, cls.alias("change_class"))
+
+
+def changed_keys(dim: DataFrame, snapshot: DataFrame, key: str = "customer_id",
+                 tracked=("customer_name", "email", "city", "state")) -> DataFrame:
+    """Keys whose snapshot hash differs from the current version's."""
+    return classify_snapshot(dim, snapshot, key, tracked).where(
+        F.col("change_class") == "CHANGED").select(key)
+
+
+def carry_forward(dim: DataFrame, keys: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Every version of every key that is not changing, missing keys included."""
+    return dim.join(keys, key, "left_anti")
+
+
+def expire(dim: DataFrame, keys: DataFrame, run_date: dt.date,
+           key: str = "customer_id") -> DataFrame:
+    """All versions of the changing keys, their current one closed on the run date."""
+    d = F.lit(run_date).cast("date")
+    rows = dim.join(keys, key, "left_semi")
+    is_cur = F.col("current_flag") == "Y"
+    return rows.withColumns({
+        "effective_end_date": F.when(is_cur, d).otherwise(F.col("effective_end_date")),
+        "current_flag": F.when(is_cur, F.lit("N")).otherwise(F.col("current_flag"))})
+
+
+def _opened(rows: DataFrame, run_date: dt.date, run_ts: dt.datetime,
+            tracked, columns) -> DataFrame:
+    return rows.select(*columns, record_hash(tracked).alias("record_hash"),
+                       F.lit(run_date).cast("date").alias("effective_start_date"),
+                       F.lit(None).cast("date").alias("effective_end_date"),
+                       F.lit("Y").alias("current_flag"),
+                       F.lit(run_ts).cast("timestamp").alias("processed_timestamp"))
+
+
+def new_versions(snapshot: DataFrame, keys: DataFrame, run_date: dt.date,
+                 run_ts: dt.datetime, key: str = "customer_id",
+                 tracked=("customer_name", "email", "city", "state"),
+                 columns=tuple(CUSTOMER_COLUMNS)) -> DataFrame:
+    """The incoming row of each changing key, opened as a version."""
+    return _opened(snapshot.join(keys, key, "left_semi"), run_date, run_ts, tracked, columns)
+
+
+def new_keys(dim: DataFrame, snapshot: DataFrame, run_date: dt.date, run_ts: dt.datetime,
+             key: str = "customer_id", tracked=("customer_name", "email", "city", "state"),
+             columns=tuple(CUSTOMER_COLUMNS)) -> DataFrame:
+    """Incoming rows with no current version, opened as versions."""
+    rows = snapshot.join(current_versions(dim).select(key), key, "left_anti")
+    return _opened(rows, run_date, run_ts, tracked, columns)
+
+
+def merge_snapshot(dim: DataFrame | None, snapshot: DataFrame, run_date: dt.date,
+                   run_ts: dt.datetime) -> DataFrame:
+    """The next dimension after one clean snapshot (no joins: one shuffle by
+    key and ordered windows).  Equals carry_forward + expire + new_versions
+    + new_keys, and merging the same snapshot again changes nothing."""
+    return merge_runs(dim, snapshot_events(snapshot, run_date, run_ts))

@@ -109,3 +109,26 @@ def test_incremental_merge_equals_full_replay(spark, odd_dir):
     full = scd.build_dimension(raw)
     assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
     first.unpersist()
+
+
+def test_snapshot_merge_equals_its_parts(spark, odd_dir):
+    from martforge.operators import quality
+    w = Warehouse(spark, odd_dir)
+    raw = w.raw("customers")
+    files = sorted(r[0] for r in raw.select("file_time").distinct().collect())
+    dim = scd.build_dimension(raw.where(raw.file_time <= files[2])).cache()
+    snap = quality.clean_customers(raw).drop("source_file", "file_time").cache()
+    run_date, run_ts = dt.date(2026, 7, 1), dt.datetime(2026, 7, 1, 3, 0)
+    merged = scd.merge_snapshot(dim, snap, run_date, run_ts)
+    keys = scd.changed_keys(dim, snap)
+    parts = (scd.carry_forward(dim, keys)
+             .unionByName(scd.expire(dim, keys, run_date))
+             .unionByName(scd.new_versions(snap, keys, run_date, run_ts))
+             .unionByName(scd.new_keys(dim, snap, run_date, run_ts)))
+    assert merged.exceptAll(parts).count() == 0 and parts.exceptAll(merged).count() == 0
+    again = scd.merge_snapshot(merged.cache(), snap, run_date, run_ts)
+    assert again.exceptAll(merged).count() == 0 and merged.exceptAll(again).count() == 0
+    classes = {r.change_class for r in scd.classify_snapshot(dim, snap).collect()}
+    assert classes <= {"NEW", "CHANGED", "UNCHANGED", "ABSENT"}
+    dim.unpersist()
+    snap.unpersist()
