@@ -1,0 +1,67 @@
+"""Keyed stream state: the newest raw row per key, kept in Spark's state
+store, emitted as signed deltas.
+
+For every key seen in a micro-batch the current newest row (kept from
+earlier batches) competes with the batch's rows under the warehouse rule:
+latest ``file_time``, then greatest ``source_file``, then the smallest
+other values with nulls last.  When the winner changes, the old winner is
+retracted (sign -1) and the new one added (sign +1), so downstream
+aggregates update by addition only.  Only key selection runs in Python;
+reading and pricing the rows stay in Spark expressions downstream.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+
+def _missing(v) -> bool:
+    return v is None or (isinstance(v, float) and math.isnan(v)) or v is pd.NaT
+
+
+def _winner(rows: list[dict], others: Sequence[str]) -> dict:
+    rows = sorted(rows, key=lambda r: tuple((r[c] is None, r[c] or "") for c in others))
+    rows.sort(key=lambda r: r["source_file"] or "", reverse=True)
+    rows.sort(key=lambda r: r["_t"], reverse=True)
+    return rows[0]
+
+
+def newest_row_deltas(stream: DataFrame, key: str, others: Sequence[str]) -> DataFrame:
+    """Signed changes of the newest row per ``key`` (non-null keys only)."""
+    value_cols = list(others) + ["source_file", "file_time"]
+    fields = {f.name: f for f in stream.schema.fields}
+    state_schema = StructType([fields[c] for c in value_cols])
+    out_schema = StructType([StructField("sign", IntegerType(), False), fields[key]]
+                            + [fields[c] for c in value_cols])
+
+    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = []
+        for pdf in batches:
+            for r in pdf[value_cols].to_dict("records"):
+                rows.append({c: (None if _missing(v) else v) for c, v in r.items()})
+        old = None
+        if state.exists:
+            old = dict(zip(value_cols, state.get))
+            rows.append(old)
+        for r in rows:
+            r["_t"] = pd.Timestamp(r["file_time"]).value
+        new = _winner(rows, others)
+        if old is not None and new is old:
+            return
+        out = []
+        if old is not None:
+            out.append({"sign": -1, key: k[0], **{c: old[c] for c in value_cols}})
+        out.append({"sign": 1, key: k[0], **{c: new[c] for c in value_cols}})
+        state.update(tuple(new[c] for c in value_cols))
+        yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+
+    return (stream.where(stream[key].isNotNull())
+            .groupBy(key)
+            .applyInPandasWithState(step, out_schema, state_schema, "append",
+                                    GroupStateTimeout.NoTimeout))
