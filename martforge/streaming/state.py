@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 
 def _missing(v) -> bool:
@@ -65,3 +65,48 @@ def newest_row_deltas(stream: DataFrame, key: str, others: Sequence[str]) -> Dat
             .groupBy(key)
             .applyInPandasWithState(step, out_schema, state_schema, "append",
                                     GroupStateTimeout.NoTimeout))
+
+
+def below_level_alerts(stream: DataFrame, key: str, others: Sequence[str]) -> DataFrame:
+    """Alerts for ids that fall below their level in a snapshot file.
+
+    ``stream`` carries, per raw row, the text columns plus ``_valid`` (the
+    row survives cleaning) and ``_low`` (typed stock below typed level),
+    both computed in Spark.  Per id and file the winning row is chosen by
+    the tie-break rule; a surviving winner that is low raises an alert when
+    the id's previous surviving snapshot was not low (or there was none).
+    State per id: whether its last surviving snapshot was low.
+    """
+    value_cols = list(others) + ["source_file", "file_time", "_valid", "_low"]
+    fields = {f.name: f for f in stream.schema.fields}
+    out_schema = StructType([fields[key]] + [fields[c] for c in list(others)
+                                             + ["source_file", "file_time"]])
+    state_schema = StructType([StructField("low", BooleanType(), False)])
+
+    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = []
+        for pdf in batches:
+            for r in pdf[value_cols].to_dict("records"):
+                rows.append({c: (None if _missing(v) else v) for c, v in r.items()})
+        by_file: dict[tuple, list] = {}
+        for r in rows:
+            r["_t"] = pd.Timestamp(r["file_time"]).value
+            by_file.setdefault((r["_t"], r["source_file"]), []).append(r)
+        was_low = state.get[0] if state.exists else False
+        out = []
+        for f in sorted(by_file):
+            w = _winner(by_file[f], others)
+            if not w["_valid"]:
+                continue
+            if w["_low"] and not was_low:
+                out.append({key: k[0], **{c: w[c] for c in list(others)
+                                          + ["source_file", "file_time"]}})
+            was_low = bool(w["_low"])
+        state.update((was_low,))
+        if out:
+            yield pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+
+    return (stream.where(stream[key].isNotNull())
+            .groupBy(key)
+            .applyInPandasWithState(step, out_schema, state_schema, "append",
+                                    GroupStateTimeout.NoTimeout))
