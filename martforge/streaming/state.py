@@ -12,13 +12,15 @@ reading and pricing the rows stay in Spark expressions downstream.
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
+from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
+                               StructType)
 
 
 def _missing(v) -> bool:
@@ -110,3 +112,59 @@ def below_level_alerts(stream: DataFrame, key: str, others: Sequence[str]) -> Da
             .groupBy(key)
             .applyInPandasWithState(step, out_schema, state_schema, "append",
                                     GroupStateTimeout.NoTimeout))
+
+
+def order_payment_status(deltas: DataFrame) -> DataFrame:
+    """Per order, the latest clean payment and the number of clean payments,
+    re-emitted with a rising ``version`` whenever they change.
+
+    ``deltas`` are signed newest-row changes of payments (see
+    :func:`newest_row_deltas`) with a ``_valid`` flag computed in Spark.  The
+    state of an order is the set of its current clean payments, so a
+    payment that moves to another order or turns incomplete is taken out.
+    An order left with none is emitted with ``payments_seen`` 0.
+    """
+    cols = ["sign", "payment_id", "payment_status", "payment_mode", "source_file",
+            "file_time", "_valid"]
+    out_schema = StructType([StructField("order_id", StringType(), True),
+                             StructField("payment_id", StringType(), True),
+                             StructField("payment_status", StringType(), True),
+                             StructField("payment_mode", StringType(), True),
+                             StructField("payments_seen", LongType(), False),
+                             StructField("version", LongType(), False)])
+    state_schema = StructType([StructField("payments", StringType(), False),
+                               StructField("version", LongType(), False)])
+
+    def step(k, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        current, version = ({}, 0)
+        if state.exists:
+            current, version = json.loads(state.get[0]), state.get[1]
+        rows = []
+        for pdf in batches:
+            for r in pdf[cols].to_dict("records"):
+                rows.append({c: (None if _missing(v) else v) for c, v in r.items()})
+        for r in rows:
+            r["_t"] = pd.Timestamp(r["file_time"]).value
+        # A row is added before it is retracted, and later rows come later.
+        rows.sort(key=lambda r: (r["_t"], r["source_file"] or "", -r["sign"]))
+        for r in rows:
+            ident = [r["_t"], r["source_file"], r["payment_status"], r["payment_mode"]]
+            pid = r["payment_id"]
+            if r["sign"] < 0:
+                if current.get(pid) == ident:
+                    del current[pid]
+            elif r["_valid"]:
+                current[pid] = ident
+        version += 1
+        state.update((json.dumps(current), version))
+        if current:
+            pid, (t, f, status, mode) = max(current.items(), key=lambda kv: (kv[1][0], kv[0]))
+            row = [k[0], pid, status, mode, len(current), version]
+        else:
+            row = [k[0], None, None, None, 0, version]
+        yield pd.DataFrame([row], columns=[f.name for f in out_schema.fields])
+
+    return (deltas.where(deltas["order_id"].isNotNull())
+            .groupBy("order_id")
+            .applyInPandasWithState(step, out_schema, state_schema, "append",
+                                    GroupStateTimeout.NoTimeout))
