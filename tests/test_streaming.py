@@ -90,3 +90,55 @@ def test_quarantine_stream_names_feed_and_file(spark, tmp_root):
     assert by_feed["payments"].source_file == "payments/payments_1.csv"
     again = streams.reject_quarantine_stream(spark, raw, os.path.join(tmp_root, "q"))
     assert again.count() == rejects.count()
+
+
+ORDERS_2 = """order_id,customer_id,product_id,quantity,order_date
+O1,C1,P1,5,2026-05-03
+O2,C2,P2,x,2026-06-10
+O9,C1,P2,1,2026-06-20
+"""
+
+PAYMENTS_2 = """payment_id,order_id,payment_status,payment_mode
+Y1,O2,PAID,CARD
+Y3,O2,,CARD
+"""
+
+INVENTORY_2 = """inventory_id,product_id,warehouse_id,stock_quantity,reorder_level,last_updated
+I1,P1,W1,4,10,2026-05-20
+I2,P1,W1,9,10,2026-05-20
+I5,P2,W2,2,3,2026-05-20
+"""
+
+
+def _same(a, b):
+    return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stateful_streams_follow_corrections(spark, tmp_root):
+    from martforge.operators import quality
+    raw, root = os.path.join(tmp_root, "raw"), os.path.join(tmp_root, "s")
+    _first_wave(raw)
+    products = quality.clean_products(landing.read_feed_files(spark, raw, "products"))
+
+    def run():
+        return (streams.daily_revenue_stream(spark, raw, products, root),
+                streams.payment_status_stream(spark, raw, root),
+                streams.low_stock_alert_stream(spark, raw, root))
+
+    run()
+    _put(raw, "orders/orders_2.csv", ORDERS_2, T2)
+    _put(raw, "payments/payments_2.csv", PAYMENTS_2, T2)
+    _put(raw, "inventory/inventory_2.csv", INVENTORY_2, T2)
+    daily, status, alerts = run()
+    orders = landing.read_feed_files(spark, raw, "orders")
+    payments = landing.read_feed_files(spark, raw, "payments")
+    inventory = landing.read_feed_files(spark, raw, "inventory")
+    assert _same(daily, streams.daily_totals(quality.clean_orders(orders), products))
+    assert _same(status, streams.payment_status(quality.clean_payments(payments)))
+    assert _same(alerts, streams.low_stock_alerts(inventory))
+    # Y1 moved from O1 to O2; Y3's newest row is incomplete, so O2 keeps Y1 only.
+    by_order = {r.order_id: r for r in status.collect()}
+    assert by_order["O1"].payment_id == "Y2" and by_order["O1"].payments_seen == 1
+    assert by_order["O2"].payment_id == "Y1" and by_order["O2"].payments_seen == 1
+    # I2 falls below its level in the second snapshot: one alert, raised once.
+    assert alerts.where("inventory_id = 'I2'").count() == 1
