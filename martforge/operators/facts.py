@@ -47,14 +47,22 @@ def product_dimension(clean_products: DataFrame, run_ts: dt.datetime | Column) -
 
 
 def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
-                payments: DataFrame, run_ts: dt.datetime | Column) -> DataFrame:
+                payments: DataFrame, run_ts: dt.datetime | Column,
+                one_payment_per_order: bool = False) -> DataFrame:
     """One row per (order, payment of that order); unpaid orders keep one row
     with null payment columns, and unmatched customers or products give nulls.
 
+    ``one_payment_per_order`` keeps only each order's newest payment, so a
+    retried payment no longer doubles the order's amount.
+
     Payments join first: the deduplicated orders are already hash-partitioned
     by order_id, so that join shuffles only the payments.
     """
     o = orders.select("order_id", "customer_id", "product_id", "quantity", "order_date")
+    if one_payment_per_order:
+        from martforge.operators.quality import dedupe_newest
+        payments = dedupe_newest(payments, "order_id",
+                                 ["payment_id", "payment_status", "payment_mode"])
     y = payments.select("order_id", "payment_id", "payment_status", "payment_mode")
     c = customers.select("customer_id", "customer_name", "email", "city", "state")
     p = products.select("product_id", "product_name", "category", "price")

@@ -40,11 +40,14 @@ def dimension_schema() -> str:
             "effective_end_date date, current_flag string, processed_timestamp timestamp")
 
 
-def run_events(raw_customers: DataFrame, after: dt.datetime | None = None) -> DataFrame:
+def run_events(raw_customers: DataFrame, after: dt.datetime | None = None,
+               null_safe: bool = False) -> DataFrame:
     """Per (customer_id, file) winning row, with its run date, stamp and hash.
 
     ``after``: only files landed at or after this stamp (an incremental merge).
-    Rows with a null customer_id can never be loaded and are skipped early.
+    ``null_safe``: hash tracked columns position by position (see
+    :func:`record_hash`).  Rows with a null customer_id can never be loaded
+    and are skipped early.
     """
     raw = raw_customers.where(F.col("customer_id").isNotNull())
     if after is not None:
@@ -63,7 +66,7 @@ def run_events(raw_customers: DataFrame, after: dt.datetime | None = None) -> Da
         complete = complete & F.col(c).isNotNull()
     return winners.select(*CUSTOMER_COLUMNS, "source_file", "file_time",
                           complete.alias("complete"),
-                          record_hash().alias("record_hash"),
+                          record_hash(null_safe=null_safe).alias("record_hash"),
                           utc_date("file_time").alias("run_date"))
 
 
@@ -114,9 +117,9 @@ def high_water_mark(dim: DataFrame) -> dt.datetime | None:
     return dim.agg(F.max("processed_timestamp")).first()[0]
 
 
-def build_dimension(raw_customers: DataFrame) -> DataFrame:
+def build_dimension(raw_customers: DataFrame, null_safe: bool = False) -> DataFrame:
     """Full history from all customer files (a first load replays every run)."""
-    return merge_runs(None, run_events(raw_customers))
+    return merge_runs(None, run_events(raw_customers, null_safe=null_safe))
 
 
 def current_versions(dim: DataFrame) -> DataFrame:

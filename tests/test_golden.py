@@ -79,3 +79,17 @@ def test_as_of_and_moves(spark):
         w.fact_orders(), w.customer_dimension()).collect()}
     # O1 (May) is Austin/TX at order time; O2 (June) Boston; O8 Miami.
     assert by_state == {"TX": 80.0, "MA": 50.0, "FL": 25.0}
+
+
+def test_options_off_by_default(spark):
+    from martforge.operators import facts, scd
+    w = _wh(spark)
+    raw = raw_feeds(spark)["customers"]
+    strict = scd.build_dimension(raw, null_safe=True)
+    # C4 moved NY from state to city: a change only when nulls keep their place.
+    assert strict.where("customer_id = 'C4'").count() == 2
+    assert w.customer_dimension().where("customer_id = 'C4'").count() == 1
+    one = facts.fact_orders(w.clean("orders"), w.current_customers(), w.product_dimension(),
+                            w.clean("payments"), dt.datetime(2026, 6, 1), one_payment_per_order=True)
+    assert one.where("order_id = 'O1'").count() == 1
+    assert w.fact_orders().where("order_id = 'O1'").count() == 2

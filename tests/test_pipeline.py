@@ -80,3 +80,13 @@ def test_report_plans_stay_in_the_jvm(spark, sf001):
                  "customer_dimension_load", "order_value_percentiles"]:
         plan = getattr(q, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_registered_tables_answer_sql(spark, tmp_root):
+    from martforge.sources import sinks
+    w = Warehouse(spark, raw=raw_feeds(spark), run_ts=RUN_TS)
+    pipeline.run_warehouse(spark, w, tmp_root)
+    names = sinks.register_tables(spark, tmp_root)
+    assert names == ["dim_customer_scd2", "dim_product_scd1", "fact_orders", "fact_inventory"]
+    total = spark.sql("SELECT ROUND(SUM(total_amount), 2) FROM fact_orders").first()[0]
+    assert total == 187.5
