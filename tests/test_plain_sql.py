@@ -7,7 +7,7 @@ import duckdb
 import pytest
 
 from martforge.plans import queries as q
-from martforge.plans import reference_sql as sql
+from martforge.plans import plain_sql as sql
 
 RAW = ["raw_customers", "raw_products", "raw_orders", "raw_payments", "raw_inventory"]
 
