@@ -90,3 +90,10 @@ def test_registered_tables_answer_sql(spark, tmp_root):
     assert names == ["dim_customer_scd2", "dim_product_scd1", "fact_orders", "fact_inventory"]
     total = spark.sql("SELECT ROUND(SUM(total_amount), 2) FROM fact_orders").first()[0]
     assert total == 187.5
+
+
+def test_dimension_merge_plans_no_join(spark, sf001):
+    plan = q.customer_dimension_load(spark, sf001)._jdf.queryExecution().executedPlan() \
+        .toString()
+    assert "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") <= 2
