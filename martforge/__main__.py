@@ -16,7 +16,7 @@ import argparse
 import inspect
 
 from martforge.plans import queries
-from martforge.session import build_session
+from martforge.session import build_session, cluster_settings
 
 
 def _query_names() -> list[str]:
@@ -26,6 +26,8 @@ def _query_names() -> list[str]:
 
 def main(argv=None) -> None:
     ap = argparse.ArgumentParser(prog="martforge")
+    ap.add_argument("--cluster", action="store_true",
+                    help="apply the settings for very large loads (session.cluster_settings)")
     sub = ap.add_subparsers(dest="cmd", required=True)
     ld = sub.add_parser("load")
     ld.add_argument("source_dir")
@@ -46,7 +48,7 @@ def main(argv=None) -> None:
     if args.cmd == "list":
         print("\n".join(_query_names()))
         return
-    spark = build_session()
+    spark = build_session(extra=cluster_settings() if args.cluster else None)
     if args.cmd == "load":
         queries.warehouse_load(spark, args.source_dir, args.curated_root,
                                job_name=args.job_name).show(truncate=False)

@@ -39,6 +39,28 @@ def build_session(master: str | None = None, app_name: str = "martforge",
     return builder.getOrCreate()
 
 
+def cluster_settings(shuffle_partitions: int = 20000) -> dict[str, str]:
+    """Settings for loads over tens of terabytes.
+
+    Shuffles start wide and AQE coalesces them to ~256 MB partitions, so
+    neither the largest nor the smallest stage is mis-sized; a partition
+    five times the median and above 1 GB counts as skewed and is split in
+    joins; the product dimension is broadcast only while it stays under
+    256 MB at run time, and sort-merge joined beyond that.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+        "spark.sql.files.maxPartitionBytes": "256m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "256m",
+        "spark.sql.autoBroadcastJoinThreshold": "64m",
+        "spark.sql.adaptive.rebalancePartitionsSmallPartitionFactor": "0.2",
+    }
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
