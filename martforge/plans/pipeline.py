@@ -259,4 +259,11 @@ def incremental_fact_orders(warehouse: Warehouse, fact_path: str, cut: dt.dateti
     upsert_fact_orders(spark, warehouse, fact_path, orders_raw, payments_raw,
                        orders_raw.where(F.col("file_time") > c),
                        payments_raw.where(F.col("file_time") > c), stamp)
-    return spark.read.schema(facts.fact_orders_schema()).parquet(fact_path)
+    return read_fact_orders(spark, fact_path)
+
+
+def read_fact_orders(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The stored order fact in its column order (partition columns are
+    otherwise read last)."""
+    return (spark.read.schema(facts.fact_orders_schema()).parquet(fact_path)
+            .select(*facts.FACT_ORDER_COLUMNS))
