@@ -29,6 +29,7 @@ PRODUCT_DIMENSION_COLUMNS = ["product_id", "product_name", "category", "brand",
 
 
 def fact_orders_schema() -> str:
+    """DDL schema of the order fact, for reading it back."""
     return ("order_id string, customer_id string, customer_name string, email string, "
             "city string, state string, product_id string, product_name string, "
             "category string, price double, quantity int, total_amount double, "

@@ -35,6 +35,7 @@ REQUIRED = ("customer_id", "customer_name", "email")
 
 
 def dimension_schema() -> str:
+    """DDL schema of the Type 2 customer dimension, for reading it back."""
     return ("customer_id string, customer_name string, email string, city string, "
             "state string, gender string, record_hash string, effective_start_date date, "
             "effective_end_date date, current_flag string, processed_timestamp timestamp")

@@ -34,6 +34,7 @@ def daily_revenue(f: DataFrame) -> DataFrame:
 
 
 def category_month_revenue(f: DataFrame) -> DataFrame:
+    """Order rows and revenue per month and product category."""
     return (f.groupBy("year", "month", "category")
             .agg(F.count(F.lit(1)).alias("total_orders"), rev("total_amount").alias("revenue"))
             .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month"),
@@ -88,6 +89,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 
 
 def new_vs_returning_by_month(orders: DataFrame) -> DataFrame:
+    """First-time and returning ordering customers per month."""
     cm = _customer_months(orders)
     is_new = F.col("month") == F.col("first_month")
     return (cm.groupBy(F.year("month").alias("year"), F.month("month").alias("month"))
@@ -102,6 +104,7 @@ def _top_per_group(g: DataFrame, group: str, item: str, n: int) -> DataFrame:
 
 
 def top_products_per_category(f: DataFrame, p: DataFrame, n: int = 3) -> DataFrame:
+    """The n highest-revenue products of each category."""
     matched = f.select("product_id", "total_amount").join(
         p.select("product_id", "category", "product_name"), "product_id")
     g = (matched.groupBy("category", "product_id", "product_name")
@@ -112,6 +115,7 @@ def top_products_per_category(f: DataFrame, p: DataFrame, n: int = 3) -> DataFra
 
 
 def top_customers_per_state(f: DataFrame, c: DataFrame, n: int = 5) -> DataFrame:
+    """The n highest-revenue customers of each current state."""
     matched = f.select("customer_id", "total_amount").join(
         c.select("customer_id", "state"), "customer_id")
     g = matched.groupBy("state", "customer_id").agg(rev("total_amount").alias("revenue"))

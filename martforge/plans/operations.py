@@ -23,6 +23,7 @@ def _norm(c: str) -> Column:
 # -- payments -------------------------------------------------------------------
 
 def payment_success_rate_by_mode(payments: DataFrame) -> DataFrame:
+    """Attempts, paid and failed payments and success rate per normalised mode."""
     y = payments.select(_norm("payment_mode").alias("payment_mode"),
                         _norm("payment_status").alias("_st"))
     g = (y.groupBy("payment_mode")
@@ -46,6 +47,7 @@ def _payments_per_order(payments: DataFrame) -> DataFrame:
 
 
 def unpaid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Clean orders without a PAID payment, with payment count and latest status."""
     per = _payments_per_order(payments)
     j = orders.select("order_id", "customer_id", "order_date").join(per, "order_id", "left")
     return (j.where(F.coalesce(F.col("paid_count"), F.lit(0)) == 0)
@@ -55,11 +57,13 @@ def unpaid_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def orphan_payments(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Clean payments whose order id matches no clean order."""
     return (payments.join(orders.select("order_id"), "order_id", "left_anti")
             .select("payment_id", "order_id", "payment_status", "payment_mode"))
 
 
 def multi_payment_orders(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Clean orders with two or more clean payments."""
     per = _payments_per_order(payments).where(F.col("payment_count") >= 2)
     return (per.join(orders.select("order_id"), "order_id", "left_semi")
             .select("order_id", "payment_count", "paid_count", "failed_count"))
@@ -78,6 +82,7 @@ def _orphans(relation: str, child: DataFrame, ref: str, parent: DataFrame,
 
 def referential_integrity(orders: DataFrame, payments: DataFrame, inventory: DataFrame,
                           customers: DataFrame, products: DataFrame) -> DataFrame:
+    """Child rows, orphan rows and orphan keys for each reference between feeds."""
     parts = [
         _orphans("orders.customer_id", orders, "customer_id", customers, "customer_id"),
         _orphans("orders.product_id", orders, "product_id", products, "product_id"),
@@ -93,6 +98,7 @@ def referential_integrity(orders: DataFrame, payments: DataFrame, inventory: Dat
 # -- stock ----------------------------------------------------------------------
 
 def stock_by_warehouse(fi: DataFrame) -> DataFrame:
+    """Items, units, low and at-level items per warehouse."""
     return (fi.groupBy("warehouse_id")
             .agg(F.count(F.lit(1)).alias("items"),
                  F.sum("stock_quantity").cast("bigint").alias("total_stock"),
@@ -104,6 +110,7 @@ def stock_by_warehouse(fi: DataFrame) -> DataFrame:
 
 
 def stock_value_by_category(fi: DataFrame) -> DataFrame:
+    """Units on hand and their value at current price per category."""
     value = F.col("stock_quantity").cast("double") * F.col("price")
     return (fi.groupBy("category")
             .agg(F.sum("stock_quantity").cast("bigint").alias("units"),
@@ -132,6 +139,7 @@ def days_of_cover(inventory: DataFrame, orders: DataFrame,
 
 
 def low_stock_by_product(fi: DataFrame) -> DataFrame:
+    """Products below their level in a warehouse, with totals across warehouses."""
     low = F.col("stock_quantity") < F.col("reorder_level")
     return (fi.groupBy("product_id")
             .agg(F.max("product_name").alias("product_name"),
@@ -161,6 +169,7 @@ def stock_movements(per_file_inventory: DataFrame) -> DataFrame:
 
 
 def product_price_history(per_file_products: DataFrame) -> DataFrame:
+    """Price per product per export with the change since its previous export."""
     w = _file_order("product_id")
     return (per_file_products
             .select("product_id", utc_date("file_time").alias("export_date"), "price",
@@ -205,6 +214,7 @@ def feed_profile(raw: DataFrame, feed: str) -> DataFrame:
 
 
 def reject_counts_by_file(raw: DataFrame, feed: str) -> DataFrame:
+    """Rows and quarantined rows per feed file."""
     spec = FEEDS[feed]
     bad = F.lit(False)
     for c in spec.reject_columns:
@@ -221,6 +231,7 @@ BUSINESS_DATES = {"orders": "order_date", "inventory": "last_updated"}
 
 
 def feed_freshness(raw: DataFrame, feed: str) -> DataFrame:
+    """Files, rows, landing times and newest business date per feed."""
     bd = BUSINESS_DATES.get(feed)
     latest = F.max(date_text(bd)) if bd else F.lit(None).cast("date")
     return raw.agg(F.lit(feed).alias("feed"),
@@ -232,6 +243,7 @@ def feed_freshness(raw: DataFrame, feed: str) -> DataFrame:
 
 
 def late_arriving_orders(raw_orders: DataFrame, late_days: int = 7) -> DataFrame:
+    """Per order file, rows landing more than a week late and the worst delay."""
     delay = F.datediff(utc_date("file_time"), date_text("order_date"))
     return (raw_orders.groupBy("source_file")
             .agg(utc_date(F.max("file_time")).alias("file_date"),
@@ -244,10 +256,12 @@ def late_arriving_orders(raw_orders: DataFrame, late_days: int = 7) -> DataFrame
 # -- customer identity ------------------------------------------------------------
 
 def email_key(c: str = "email") -> Column:
+    """Email compared without surrounding white space or case."""
     return F.lower(stripped(c))
 
 
 def duplicate_customer_emails(customers: DataFrame) -> DataFrame:
+    """Normalised emails shared by two or more clean customer ids."""
     g = (customers.select(email_key().alias("email_key"), "customer_id")
          .groupBy("email_key").agg(F.array_sort(F.collect_set("customer_id")).alias("ids")))
     return (g.select("email_key", F.size("ids").cast("bigint").alias("customer_count"),

@@ -52,22 +52,28 @@ def reject_inventory(spark, source_dir, run_ts=None) -> DataFrame:
 
 
 def clean_customers(spark, source_dir) -> DataFrame:
+    """Newest row per customer_id, kept only with id, name and email present."""
     return _wh(spark, source_dir).clean("customers")
 
 
 def clean_products(spark, source_dir) -> DataFrame:
+    """Newest row per product_id with a readable price above 0 and id, name, category present."""
     return _wh(spark, source_dir).clean("products")
 
 
 def clean_orders(spark, source_dir) -> DataFrame:
+    """Newest row per order_id with typed quantity (above 0) and order date
+    (null when unreadable)."""
     return _wh(spark, source_dir).clean("orders")
 
 
 def clean_payments(spark, source_dir) -> DataFrame:
+    """Newest row per payment_id with all four fields present; values are not normalised."""
     return _wh(spark, source_dir).clean("payments")
 
 
 def clean_inventory(spark, source_dir) -> DataFrame:
+    """Newest row per inventory_id, typed, with ids present and stock and level not negative."""
     return _wh(spark, source_dir).clean("inventory")
 
 
@@ -79,18 +85,22 @@ def customer_dimension_load(spark, source_dir) -> DataFrame:
 
 
 def current_customers(spark, source_dir) -> DataFrame:
+    """The current version of every customer ever loaded into the Type 2 dimension."""
     return _wh(spark, source_dir).current_customers()
 
 
 def product_dimension_load(spark, source_dir, run_ts=None) -> DataFrame:
+    """The Type 1 product dimension: every clean product, stamped; no history."""
     return _wh(spark, source_dir, run_ts).product_dimension()
 
 
 def fact_orders_build(spark, source_dir, run_ts=None) -> DataFrame:
+    """The order fact: clean orders left-joined to current customers, products and payments."""
     return _wh(spark, source_dir, run_ts).fact_orders()
 
 
 def fact_inventory_build(spark, source_dir, run_ts=None) -> DataFrame:
+    """The inventory fact: clean stock rows with product name, category and price."""
     return _wh(spark, source_dir, run_ts).fact_inventory()
 
 
@@ -100,45 +110,55 @@ def customers_as_of(spark, source_dir, as_of: dt.date = dt.date(2026, 3, 31)) ->
 
 
 def customer_city_moves(spark, source_dir) -> DataFrame:
+    """Every change of city or state between consecutive versions of a customer."""
     return scd.city_moves(_wh(spark, source_dir).customer_dimension())
 
 
 def customer_change_classes(spark, source_dir) -> DataFrame:
+    """Per customer file, each key classified NEW, CHANGED, UNCHANGED or ABSENT."""
     return scd.change_classes(_wh(spark, source_dir).raw("customers"))
 
 
 # -- KPI reports --------------------------------------------------------------------
 
 def total_revenue(spark, source_dir) -> DataFrame:
+    """Exact revenue over the order fact, rounded to cents."""
     return reports.total_revenue(_wh(spark, source_dir).fact_orders())
 
 
 def total_orders(spark, source_dir) -> DataFrame:
+    """Number of order rows in the order fact (an order with two payments counts twice)."""
     return reports.total_orders(_wh(spark, source_dir).fact_orders())
 
 
 def top_customers(spark, source_dir, n: int = 10) -> DataFrame:
+    """The n customers with the highest revenue."""
     return reports.top_customers(_wh(spark, source_dir).fact_orders(), n)
 
 
 def revenue_by_city(spark, source_dir) -> DataFrame:
+    """Revenue per customer city, highest first."""
     return reports.revenue_by_city(_wh(spark, source_dir).fact_orders())
 
 
 def monthly_revenue(spark, source_dir) -> DataFrame:
+    """Revenue per calendar month of the order date, in calendar order."""
     return reports.monthly_revenue(_wh(spark, source_dir).fact_orders())
 
 
 def revenue_by_payment_method(spark, source_dir) -> DataFrame:
+    """Order rows and revenue per payment mode, highest revenue first."""
     return reports.revenue_by_payment_method(_wh(spark, source_dir).fact_orders())
 
 
 def revenue_by_category(spark, source_dir) -> DataFrame:
+    """Revenue and order rows per product category, for orders of known products."""
     w = _wh(spark, source_dir)
     return reports.revenue_by_category(w.fact_orders(), w.product_dimension())
 
 
 def revenue_by_brand(spark, source_dir) -> DataFrame:
+    """Revenue and order rows per product brand, for orders of known products."""
     w = _wh(spark, source_dir)
     if not w.has_column("products", "brand"):
         raise ValueError("revenue_by_brand needs a 'brand' column in the product feed")
@@ -146,6 +166,7 @@ def revenue_by_brand(spark, source_dir) -> DataFrame:
 
 
 def revenue_by_gender(spark, source_dir) -> DataFrame:
+    """Distinct customers and revenue per customer gender, for known customers."""
     w = _wh(spark, source_dir)
     if not w.has_column("customers", "gender"):
         raise ValueError("revenue_by_gender needs a 'gender' column in the customer feed")
@@ -153,114 +174,140 @@ def revenue_by_gender(spark, source_dir) -> DataFrame:
 
 
 def average_order_value(spark, source_dir) -> DataFrame:
+    """Mean amount per order row over finite amounts, rounded to cents."""
     return reports.average_order_value(_wh(spark, source_dir).fact_orders())
 
 
 def best_month(spark, source_dir) -> DataFrame:
+    """The calendar month with the highest revenue."""
     return reports.best_month(_wh(spark, source_dir).fact_orders())
 
 
 def orders_by_year(spark, source_dir) -> DataFrame:
+    """Order rows per order year, in year order."""
     return reports.orders_by_year(_wh(spark, source_dir).fact_orders())
 
 
 def top_products(spark, source_dir, n: int = 10) -> DataFrame:
+    """The n product names with the highest revenue (products sharing a name merge)."""
     w = _wh(spark, source_dir)
     return reports.top_products(w.fact_orders(), w.product_dimension(), n)
 
 
 def revenue_by_state(spark, source_dir) -> DataFrame:
+    """Revenue per current customer state, for known customers."""
     w = _wh(spark, source_dir)
     return reports.revenue_by_state(w.fact_orders(), w.current_customers())
 
 
 def city_revenue_share(spark, source_dir) -> DataFrame:
+    """Each city's share of total revenue in percent."""
     return reports.city_revenue_share(_wh(spark, source_dir).fact_orders())
 
 
 def revenue_by_product(spark, source_dir) -> DataFrame:
+    """Unrounded double revenue per product name carried in the fact."""
     return reports.revenue_by_product(_wh(spark, source_dir).fact_orders())
 
 
 def low_stock(spark, source_dir) -> DataFrame:
+    """Inventory rows strictly below their reorder level."""
     return reports.low_stock(_wh(spark, source_dir).fact_inventory())
 
 
 def orders_by_payment_status(spark, source_dir) -> DataFrame:
+    """Order rows per payment status text; unpaid orders form the null group."""
     return reports.orders_by_payment_status(_wh(spark, source_dir).fact_orders())
 
 
 # -- analytics ----------------------------------------------------------------------
 
 def daily_revenue(spark, source_dir) -> DataFrame:
+    """Order rows, units and revenue per order date."""
     return analytics.daily_revenue(_wh(spark, source_dir).fact_orders())
 
 
 def category_month_revenue(spark, source_dir) -> DataFrame:
+    """Order rows and revenue per month and product category."""
     return analytics.category_month_revenue(_wh(spark, source_dir).fact_orders())
 
 
 def revenue_rollup_state_city(spark, source_dir) -> DataFrame:
+    """Revenue per (state, city), per state and in total, in one rollup."""
     return analytics.revenue_rollup_state_city(_wh(spark, source_dir).fact_orders())
 
 
 def customer_rfm(spark, source_dir, as_of: dt.date = dt.date(2026, 6, 30)) -> DataFrame:
+    """Recency, frequency and monetary value per ordering customer up to ``as_of``."""
     w = _wh(spark, source_dir)
     return analytics.customer_rfm(w.clean("orders"), w.product_dimension(), as_of)
 
 
 def cohort_retention(spark, source_dir) -> DataFrame:
+    """Active customers per first-order month and months since it."""
     return analytics.cohort_retention(_wh(spark, source_dir).clean("orders"))
 
 
 def new_vs_returning_by_month(spark, source_dir) -> DataFrame:
+    """First-time and returning ordering customers per month."""
     return analytics.new_vs_returning_by_month(_wh(spark, source_dir).clean("orders"))
 
 
 def top_products_per_category(spark, source_dir, n: int = 3) -> DataFrame:
+    """The n highest-revenue products of each category."""
     w = _wh(spark, source_dir)
     return analytics.top_products_per_category(w.fact_orders(), w.product_dimension(), n)
 
 
 def top_customers_per_state(spark, source_dir, n: int = 5) -> DataFrame:
+    """The n highest-revenue customers of each current state."""
     w = _wh(spark, source_dir)
     return analytics.top_customers_per_state(w.fact_orders(), w.current_customers(), n)
 
 
 def running_monthly_revenue(spark, source_dir) -> DataFrame:
+    """Monthly revenue with its running total."""
     return analytics.running_monthly_revenue(_wh(spark, source_dir).fact_orders())
 
 
 def month_over_month_growth(spark, source_dir) -> DataFrame:
+    """Monthly revenue against the calendar month before, with growth in percent."""
     return analytics.month_over_month_growth(_wh(spark, source_dir).fact_orders())
 
 
 def order_value_percentiles(spark, source_dir) -> DataFrame:
+    """Exact nearest-rank median, 90th and 99th percentile of amounts per category."""
     return analytics.order_value_percentiles(_wh(spark, source_dir).fact_orders())
 
 
 def approx_distinct_customers_by_month(spark, source_dir) -> DataFrame:
+    """HyperLogLog estimate of distinct ordering customers per month."""
     return analytics.approx_distinct_customers_by_month(_wh(spark, source_dir).clean("orders"))
 
 
 def approx_order_value_quantiles(spark, source_dir) -> DataFrame:
+    """Sketched median, 90th and 99th percentile of amounts per month."""
     return analytics.approx_order_value_quantiles(_wh(spark, source_dir).fact_orders())
 
 
 def approx_top_products(spark, source_dir, k: int = 20) -> DataFrame:
+    """The k most ordered products with their order counts."""
     return analytics.top_ordered_products(_wh(spark, source_dir).clean("orders"), k)
 
 
 def stratified_order_sample(spark, source_dir, fraction: float = 0.01,
                             seed: int = 42) -> DataFrame:
+    """A seeded Bernoulli sample of clean orders, independent per order."""
     return analytics.stratified_sample(_wh(spark, source_dir).clean("orders"), fraction, seed)
 
 
 def co_purchased_products(spark, source_dir, n: int = 100) -> DataFrame:
+    """The n product pairs found together in the most customer-day baskets."""
     return analytics.co_purchased_products(_wh(spark, source_dir).clean("orders"), n)
 
 
 def revenue_by_state_at_order_time(spark, source_dir) -> DataFrame:
+    """Revenue per state of the customer version valid on the order date."""
     w = _wh(spark, source_dir)
     return analytics.revenue_by_state_at_order_time(w.fact_orders(), w.customer_dimension())
 
@@ -268,25 +315,30 @@ def revenue_by_state_at_order_time(spark, source_dir) -> DataFrame:
 # -- operations -----------------------------------------------------------------------
 
 def payment_success_rate_by_mode(spark, source_dir) -> DataFrame:
+    """Attempts, paid and failed payments and success rate per normalised mode."""
     return ops.payment_success_rate_by_mode(_wh(spark, source_dir).clean("payments"))
 
 
 def unpaid_orders(spark, source_dir) -> DataFrame:
+    """Clean orders without a PAID payment, with payment count and latest status."""
     w = _wh(spark, source_dir)
     return ops.unpaid_orders(w.clean("orders"), w.clean("payments"))
 
 
 def orphan_payments(spark, source_dir) -> DataFrame:
+    """Clean payments whose order id matches no clean order."""
     w = _wh(spark, source_dir)
     return ops.orphan_payments(w.clean("payments"), w.clean("orders"))
 
 
 def multi_payment_orders(spark, source_dir) -> DataFrame:
+    """Clean orders with two or more clean payments."""
     w = _wh(spark, source_dir)
     return ops.multi_payment_orders(w.clean("orders"), w.clean("payments"))
 
 
 def referential_integrity_report(spark, source_dir) -> DataFrame:
+    """Child rows, orphan rows and orphan keys for each reference between feeds."""
     w = _wh(spark, source_dir)
     return ops.referential_integrity(w.clean("orders"), w.clean("payments"),
                                      w.clean("inventory"), w.current_customers(),
@@ -294,29 +346,35 @@ def referential_integrity_report(spark, source_dir) -> DataFrame:
 
 
 def stock_by_warehouse(spark, source_dir) -> DataFrame:
+    """Items, units, low and at-level items per warehouse."""
     return ops.stock_by_warehouse(_wh(spark, source_dir).fact_inventory())
 
 
 def stock_value_by_category(spark, source_dir) -> DataFrame:
+    """Units on hand and their value at current price per category."""
     return ops.stock_value_by_category(_wh(spark, source_dir).fact_inventory())
 
 
 def days_of_cover(spark, source_dir, as_of: dt.date = dt.date(2026, 6, 30),
                   window: int = 28) -> DataFrame:
+    """Days each product's stock lasts at the sales rate of the last ``window`` days."""
     w = _wh(spark, source_dir)
     return ops.days_of_cover(w.clean("inventory"), w.clean("orders"), as_of, window)
 
 
 def low_stock_by_product(spark, source_dir) -> DataFrame:
+    """Products below their level in a warehouse, with totals across warehouses."""
     return ops.low_stock_by_product(_wh(spark, source_dir).fact_inventory())
 
 
 def stock_movements(spark, source_dir) -> DataFrame:
+    """Stock per inventory id per snapshot with the change since its previous one."""
     return ops.stock_movements(quality.clean_inventory_per_file(
         _wh(spark, source_dir).raw("inventory")))
 
 
 def product_price_history(spark, source_dir) -> DataFrame:
+    """Price per product per export with the change since its previous export."""
     return ops.product_price_history(quality.clean_products_per_file(
         _wh(spark, source_dir).raw("products")))
 
@@ -330,26 +388,32 @@ def _each_feed(w: Warehouse, build) -> DataFrame:
 
 
 def feed_quality_profile(spark, source_dir) -> DataFrame:
+    """Nulls, distinct values and unreadable values of every raw business column."""
     return _each_feed(_wh(spark, source_dir), ops.feed_profile)
 
 
 def reject_counts_by_file(spark, source_dir) -> DataFrame:
+    """Rows and quarantined rows per feed file."""
     return _each_feed(_wh(spark, source_dir), ops.reject_counts_by_file)
 
 
 def feed_freshness(spark, source_dir) -> DataFrame:
+    """Files, rows, landing times and newest business date per feed."""
     return _each_feed(_wh(spark, source_dir), ops.feed_freshness)
 
 
 def late_arriving_orders(spark, source_dir) -> DataFrame:
+    """Per order file, rows landing more than a week late and the worst delay."""
     return ops.late_arriving_orders(_wh(spark, source_dir).raw("orders"))
 
 
 def duplicate_customer_emails(spark, source_dir) -> DataFrame:
+    """Normalised emails shared by two or more clean customer ids."""
     return ops.duplicate_customer_emails(_wh(spark, source_dir).clean("customers"))
 
 
 def customer_identity_clusters(spark, source_dir) -> DataFrame:
+    """Customer ids grouped into identities linked through shared emails."""
     return ops.identity_clusters(_wh(spark, source_dir).raw("customers"))
 
 
@@ -365,11 +429,13 @@ def warehouse_load(spark, source_dir, curated_root: str | None = None, run_ts=No
 
 
 def reconcile_counts(spark, source_dir, run_ts=None) -> DataFrame:
+    """Source, valid, reject and target counts with a status per feed, without writing."""
     return pipeline.reconcile_counts(_wh(spark, source_dir, run_ts))
 
 
 def audit_log(spark, source_dir, run_ts=None, curated_root: str = "curated",
               job_name: str = pipeline.DEFAULT_JOB_NAME) -> DataFrame:
+    """The audit rows a load over these feeds records, without writing."""
     return pipeline.audit_records(_wh(spark, source_dir, run_ts), curated_root, job_name)
 
 
@@ -383,18 +449,21 @@ def incremental_fact_orders(spark, source_dir, cut: dt.datetime = dt.datetime(20
 # -- learned jobs ----------------------------------------------------------------------
 
 def payment_failure_risk(spark, source_dir, split: dt.date = dt.date(2026, 5, 1)) -> DataFrame:
+    """Failure probability for orders from ``split`` on, learned from earlier orders."""
     w = _wh(spark, source_dir)
     return learning.payment_failure_risk(w.clean("orders"), w.clean("payments"),
                                          w.product_dimension(), w.current_customers(), split)
 
 
 def customer_segments(spark, source_dir, k: int = 4) -> DataFrame:
+    """K-means customer segments over recency, frequency and spend."""
     w = _wh(spark, source_dir)
     return learning.customer_segments(
         analytics.customer_rfm(w.clean("orders"), w.product_dimension()), k)
 
 
 def demand_forecast(spark, source_dir, horizon: int = 4) -> DataFrame:
+    """Weekly demand forecast per product for the next ``horizon`` weeks."""
     return learning.demand_forecast(_wh(spark, source_dir).clean("orders"), horizon)
 
 

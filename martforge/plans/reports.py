@@ -17,30 +17,36 @@ from martforge.functions.money import cents, exact, money_sum, rev, share_pct
 
 
 def total_revenue(f: DataFrame) -> DataFrame:
+    """Exact revenue over the order fact, rounded to cents."""
     return f.agg(rev("total_amount").alias("total_revenue"))
 
 
 def total_orders(f: DataFrame) -> DataFrame:
+    """Number of order rows in the order fact (an order with two payments counts twice)."""
     return f.agg(F.count("order_id").alias("total_orders"))
 
 
 def top_customers(f: DataFrame, n: int = 10) -> DataFrame:
+    """The n customers with the highest revenue."""
     return (f.groupBy("customer_id").agg(rev("total_amount").alias("customer_spend"))
             .orderBy(F.desc_nulls_last("customer_spend"), F.asc_nulls_last("customer_id"))
             .limit(n))
 
 
 def revenue_by_city(f: DataFrame) -> DataFrame:
+    """Revenue per customer city, highest first."""
     return (f.groupBy("city").agg(rev("total_amount").alias("revenue"))
             .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("city")))
 
 
 def monthly_revenue(f: DataFrame) -> DataFrame:
+    """Revenue per calendar month of the order date, in calendar order."""
     return (f.groupBy("year", "month").agg(rev("total_amount").alias("revenue"))
             .orderBy(F.asc_nulls_last("year"), F.asc_nulls_last("month")))
 
 
 def revenue_by_payment_method(f: DataFrame) -> DataFrame:
+    """Order rows and revenue per payment mode, highest revenue first."""
     return (f.groupBy(F.col("payment_mode").alias("payment_method"))
             .agg(F.count(F.lit(1)).alias("total_orders"), rev("total_amount").alias("revenue"))
             .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("payment_method")))
@@ -55,14 +61,17 @@ def _by_product_attribute(f: DataFrame, p: DataFrame, attr: str) -> DataFrame:
 
 
 def revenue_by_category(f: DataFrame, p: DataFrame) -> DataFrame:
+    """Revenue and order rows per product category, for orders of known products."""
     return _by_product_attribute(f, p, "category")
 
 
 def revenue_by_brand(f: DataFrame, p: DataFrame) -> DataFrame:
+    """Revenue and order rows per product brand, for orders of known products."""
     return _by_product_attribute(f, p, "brand")
 
 
 def revenue_by_gender(f: DataFrame, c: DataFrame) -> DataFrame:
+    """Distinct customers and revenue per customer gender, for known customers."""
     matched = f.select("customer_id", "total_amount").join(
         c.select("customer_id", "gender"), "customer_id")
     return (matched.groupBy("gender")
@@ -72,10 +81,12 @@ def revenue_by_gender(f: DataFrame, c: DataFrame) -> DataFrame:
 
 
 def average_order_value(f: DataFrame) -> DataFrame:
+    """Mean amount per order row over finite amounts, rounded to cents."""
     return f.agg(cents(F.avg(exact("total_amount"))).alias("average_order_value"))
 
 
 def best_month(f: DataFrame) -> DataFrame:
+    """The calendar month with the highest revenue."""
     return (monthly_revenue(f)
             .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("year"),
                      F.asc_nulls_last("month"))
@@ -83,11 +94,13 @@ def best_month(f: DataFrame) -> DataFrame:
 
 
 def orders_by_year(f: DataFrame) -> DataFrame:
+    """Order rows per order year, in year order."""
     return (f.groupBy("year").agg(F.count("order_id").alias("total_orders"))
             .orderBy(F.asc_nulls_last("year")))
 
 
 def top_products(f: DataFrame, p: DataFrame, n: int = 10) -> DataFrame:
+    """The n product names with the highest revenue (products sharing a name merge)."""
     matched = f.select("product_id", "order_id", "total_amount").join(
         p.select("product_id", "product_name"), "product_id")
     return (matched.groupBy("product_name")
@@ -97,6 +110,7 @@ def top_products(f: DataFrame, p: DataFrame, n: int = 10) -> DataFrame:
 
 
 def revenue_by_state(f: DataFrame, c: DataFrame) -> DataFrame:
+    """Revenue per current customer state, for known customers."""
     matched = f.select("customer_id", "total_amount").join(
         c.select("customer_id", "state"), "customer_id")
     return (matched.groupBy("state").agg(rev("total_amount").alias("revenue"))
@@ -121,10 +135,12 @@ def revenue_by_product(f: DataFrame) -> DataFrame:
 
 
 def low_stock(fi: DataFrame) -> DataFrame:
+    """Inventory rows strictly below their reorder level."""
     return (fi.where(F.col("stock_quantity") < F.col("reorder_level"))
             .select("product_name", "warehouse_id", "stock_quantity"))
 
 
 def orders_by_payment_status(f: DataFrame) -> DataFrame:
+    """Order rows per payment status text; unpaid orders form the null group."""
     return (f.groupBy("payment_status").agg(F.count(F.lit(1)).alias("total_orders"))
             .orderBy(F.asc_nulls_last("payment_status")))
