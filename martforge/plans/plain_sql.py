@@ -598,3 +598,21 @@ SELECT CAST(date_trunc('month', f) AS DATE) AS cohort_month,
        quantile_cont(gap, 0.5) AS median_days, ROUND(AVG(gap), 2) AS mean_days
 FROM g WHERE gap IS NOT NULL GROUP BY 1
 """
+
+INVENTORY_TURNOVER_SQL = f"""
+WITH inv AS (
+  SELECT inventory_id, product_id, warehouse_id, source_file, file_time,
+         {_int('stock_quantity')} AS s, {_int('reorder_level')} AS r FROM {_INV_PER_FILE}),
+ok AS (SELECT * FROM inv WHERE inventory_id IS NOT NULL AND product_id IS NOT NULL
+       AND warehouse_id IS NOT NULL AND s >= 0 AND r >= 0),
+snap AS (SELECT product_id, file_time, source_file, SUM(s) AS on_hand FROM ok
+         GROUP BY product_id, file_time, source_file),
+avg_hand AS (SELECT product_id, CAST(date_trunc('month', {_utc_date('file_time')}) AS DATE) AS month,
+                    AVG(on_hand) AS a FROM snap GROUP BY 1, 2),
+sold AS (SELECT product_id, CAST(date_trunc('month', order_date) AS DATE) AS month,
+                SUM(quantity) AS u FROM {_O} WHERE order_date IS NOT NULL GROUP BY 1, 2)
+SELECT h.product_id, h.month, CAST(COALESCE(s.u, 0) AS BIGINT) AS units_sold,
+       ROUND(h.a, 2) AS average_on_hand,
+       CASE WHEN h.a > 0 THEN ROUND(COALESCE(s.u, 0) / h.a, 4) END AS turnover
+FROM avg_hand h LEFT JOIN sold s ON h.product_id = s.product_id AND h.month = s.month
+"""

@@ -142,3 +142,26 @@ def test_rollup_levels(wh):
     assert levels["total"] == 1
     states = {r.state for r in out if r.level == "state"}
     assert states == {r.state for r in out if r.level == "city"}
+
+
+def test_approx_quantiles_are_amounts_within_one_percent_rank(wh):
+    rows = wh.fact_orders().select("year", "month", "total_amount").collect()
+    by_month = defaultdict(list)
+    for r in rows:
+        v = r.total_amount
+        if r.year is not None and r.month is not None and v is not None and math.isfinite(v):
+            by_month[(r.year, r.month)].append(v)
+    got = {(r.year, r.month): r for r in
+           analytics.approx_order_value_quantiles(wh.fact_orders()).collect()}
+    assert got.keys() == by_month.keys()
+    for k, vals in by_month.items():
+        vals.sort()
+        n = len(vals)
+
+        def nearest(q):
+            return vals[max(0, math.ceil(q * n) - 1)]
+
+        for q, col in ((0.5, "p50"), (0.9, "p90"), (0.99, "p99")):
+            v = got[k][col]
+            assert v in vals
+            assert nearest(max(q - 0.01, 0.0)) <= v <= nearest(min(q + 0.01, 1.0))

@@ -55,6 +55,7 @@ CHECKED = [
     "co_purchased_products",
     "payment_recovery_rate",
     "repeat_purchase_interval",
+    "inventory_turnover",
 ]
 
 
