@@ -153,18 +153,31 @@ def month_over_month_growth(f: DataFrame) -> DataFrame:
 def order_value_percentiles(f: DataFrame, quantiles=(50, 90, 99)) -> DataFrame:
     """Exact nearest-rank percentiles per category.
 
-    Amounts are first counted per (category, amount), so the ordered window
-    runs over distinct amounts, not over order rows.  The p-th percentile is
-    the smallest amount whose cumulative count reaches p% of the group
-    (compared in integers: 100 * cumulative >= p * n).
+    Amounts are first counted per (category, amount).  Cumulative counts
+    are then a distributed prefix sum: the counts are range-partitioned by
+    (category, amount), each partition cumulates its own rows, and a small
+    table with one row per (category, partition) supplies the offset of
+    everything before it.  A large category is spread over many tasks.
+    The p-th percentile is the smallest amount whose cumulative count
+    reaches p% of the group (compared in integers: 100 * cum >= p * n).
     """
     fin = f.where(~F.isnan("total_amount") & (F.abs("total_amount") != float("inf")))
     counts = fin.groupBy("category", "total_amount").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("category").orderBy("total_amount")
-    cum = counts.select(
-        "category", "total_amount",
-        F.sum("_c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
-        F.sum("_c").over(Window.partitionBy("category")).alias("_n"))
+    ranged = (counts.repartitionByRange("category", "total_amount")
+              .withColumn("_p", F.spark_partition_id()))
+    parts = ranged.groupBy("category", "_p").agg(F.sum("_c").alias("_s"))
+    offsets = parts.select(
+        F.col("category").alias("_oc"), F.col("_p").alias("_op"),
+        (F.sum("_s").over(Window.partitionBy("category").orderBy("_p")) - F.col("_s"))
+        .alias("_off"),
+        F.sum("_s").over(Window.partitionBy("category")).alias("_n"))
+    local = Window.partitionBy("category", "_p").orderBy("total_amount").rowsBetween(
+        Window.unboundedPreceding, 0)
+    cum = (ranged.withColumn("_loc", F.sum("_c").over(local))
+           .join(offsets, F.col("category").eqNullSafe(F.col("_oc"))
+                 & (F.col("_p") == F.col("_op")))
+           .select("category", "total_amount", (F.col("_off") + F.col("_loc")).alias("_cum"),
+                   "_n"))
     aggs = [F.max("_n").alias("orders")]
     for q in quantiles:
         reached = F.col("_cum") * 100 >= F.col("_n") * q

@@ -165,3 +165,32 @@ def test_approx_quantiles_are_amounts_within_one_percent_rank(wh):
             v = got[k][col]
             assert v in vals
             assert nearest(max(q - 0.01, 0.0)) <= v <= nearest(min(q + 0.01, 1.0))
+
+
+def test_percentiles_across_many_range_partitions(spark):
+    import random
+    rng = random.Random(5)
+    # Made-up amounts: one category holds most rows, with ties and a null category.
+    rows = [("big", float(rng.randint(1, 400))) for _ in range(3000)]
+    rows += [("small", float(rng.randint(1, 50))) for _ in range(200)]
+    rows += [(None, float(rng.randint(1, 9))) for _ in range(30)]
+    f = spark.createDataFrame(rows, "category string, total_amount double")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled",
+                                          "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        got = {r.category: (r.orders, r.p50, r.p90, r.p99)
+               for r in analytics.order_value_percentiles(f).collect()}
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    groups = defaultdict(list)
+    for c, v in rows:
+        groups[c].append(v)
+    want = {}
+    for c, vals in groups.items():
+        vals.sort()
+        n = len(vals)
+        want[c] = (n,) + tuple(vals[math.ceil(q * n / 100) - 1] for q in (50, 90, 99))
+    assert got == want
