@@ -2,7 +2,7 @@
 
     python -m martforge load    SOURCE_DIR CURATED_ROOT [--job-name NAME]
     python -m martforge refresh RAW_ROOT WAREHOUSE_ROOT [--job-name NAME]
-    python -m martforge query   NAME SOURCE_DIR [--out PATH] [--show N]
+    python -m martforge query   NAME SOURCE_DIR [--out PATH] [--show N] [--explain]
     python -m martforge list
 
 SOURCE_DIR holds the landed raw tables (raw_customers.parquet ...);
@@ -42,6 +42,7 @@ def main(argv=None) -> None:
     qu.add_argument("source_dir")
     qu.add_argument("--out")
     qu.add_argument("--show", type=int, default=20)
+    qu.add_argument("--explain", action="store_true", help="print the formatted physical plan")
     sub.add_parser("list")
     args = ap.parse_args(argv)
 
@@ -58,7 +59,9 @@ def main(argv=None) -> None:
         print("no new files" if out is None else out.toPandas().to_string(index=False))
     else:
         df = getattr(queries, args.name)(spark, args.source_dir)
-        if args.out:
+        if args.explain:
+            df.explain("formatted")
+        elif args.out:
             df.write.mode("overwrite").parquet(args.out)
         else:
             df.show(args.show, truncate=False)
