@@ -97,3 +97,24 @@ def test_dimension_merge_plans_no_join(spark, sf001):
         .toString()
     assert "Join" not in plan
     assert plan.count("Exchange hashpartitioning") <= 2
+
+
+def test_load_writes_exactly_the_query_rows(spark, tmp_root, sf001):
+    stamp = dt.datetime(2026, 10, 1, 0, 0)
+    q.warehouse_load(spark, sf001, tmp_root, run_ts=stamp).collect()
+
+    def same(a, b):
+        b = b.select(*a.columns)
+        return a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+    assert same(spark.read.parquet(f"{tmp_root}/dim_customer_scd2"),
+                q.customer_dimension_load(spark, sf001))
+    assert same(spark.read.parquet(f"{tmp_root}/dim_product_scd1"),
+                q.product_dimension_load(spark, sf001, run_ts=stamp))
+    assert same(pipeline.read_fact_orders(spark, f"{tmp_root}/fact_orders"),
+                q.fact_orders_build(spark, sf001, run_ts=stamp))
+    assert same(spark.read.parquet(f"{tmp_root}/fact_inventory"),
+                q.fact_inventory_build(spark, sf001, run_ts=stamp))
+    for feed in ("customers", "products", "orders", "payments", "inventory"):
+        written = spark.read.json(f"{tmp_root}/rejects/{feed}")
+        assert written.count() == getattr(q, f"reject_{feed}")(spark, sf001).count()
