@@ -31,11 +31,14 @@ class Warehouse:
                  run_ts: dt.datetime | None = None):
         self.spark = spark
         self.source_dir = source_dir
-        self._raw = dict(raw or {})
         self._run_ts = run_ts
         self._cache: dict[str, DataFrame] = {}
         self._clocks: dict[tuple[str, ...], Column] = {}
         self._columns: dict[str, set[str]] = {}
+        self._raw: dict[str, DataFrame] = {}
+        for feed, df in (raw or {}).items():
+            self._columns[feed] = set(df.columns)
+            self._raw[feed] = fd.conform(df, fd.FEEDS[feed])
 
     # -- inputs -----------------------------------------------------------
     def raw(self, feed: str) -> DataFrame:

@@ -93,3 +93,17 @@ def test_options_off_by_default(spark):
                             w.clean("payments"), dt.datetime(2026, 6, 1), one_payment_per_order=True)
     assert one.where("order_id = 'O1'").count() == 1
     assert w.fact_orders().where("order_id = 'O1'").count() == 2
+
+
+def test_optional_columns_may_be_missing(spark):
+    from martforge.sources.feeds import MissingColumnError
+    raw = raw_feeds(spark)
+    raw["products"] = raw["products"].drop("brand")
+    w = Warehouse(spark, raw=raw, run_ts=dt.datetime(2026, 6, 1, 7, 0))
+    assert not w.has_column("products", "brand")
+    assert w.clean("products").where("brand IS NOT NULL").count() == 0
+    assert reports.total_revenue(w.fact_orders()).first()[0] == 187.5
+    raw["orders"] = raw["orders"].drop("quantity")
+    import pytest
+    with pytest.raises(MissingColumnError):
+        Warehouse(spark, raw=raw)
