@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType
 
 from martforge.functions.money import rev
 from martforge.functions.parsing import date_text, int_text, number_text, stripped, utc_date
+from martforge.operators.components import connected_components
 from martforge.sources.feeds import FEEDS
 
 
@@ -270,34 +271,21 @@ def duplicate_customer_emails(customers: DataFrame) -> DataFrame:
             .orderBy("email_key"))
 
 
-def identity_clusters(raw_customers: DataFrame, checkpoint: bool = True,
-                      max_rounds: int = 100) -> DataFrame:
+def identity_clusters(raw_customers: DataFrame) -> DataFrame:
     """Connected components of customer ids linked by a shared email key.
 
-    Min-label propagation over the id-email bipartite graph: each round an
-    email takes the smallest label of its ids and each id the smallest label
-    of its emails, both as combinable aggregates.  Rounds stop when no label
-    changes; lineage is cut each round with a reliable checkpoint.
+    Ids with one email key are linked to the smallest id that has it, so an
+    email shared by many ids adds one link for each, never all pairs.
     """
-    edges = (raw_customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
-             .select("customer_id", email_key().alias("ek")).distinct())
-    if checkpoint:
-        edges = edges.checkpoint()
-    labels = edges.select("customer_id").distinct().withColumn("label", F.col("customer_id"))
-    for _ in range(max_rounds):
-        by_email = (edges.join(labels, "customer_id")
-                    .groupBy("ek").agg(F.min("label").alias("label")))
-        new = (edges.join(by_email, "ek").groupBy("customer_id")
-               .agg(F.min("label").alias("label")))
-        new = new.checkpoint() if checkpoint else new.cache()
-        changed = (new.join(labels.withColumnRenamed("label", "_old"), "customer_id")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    seen = (raw_customers.where(F.col("customer_id").isNotNull() & F.col("email").isNotNull())
+            .select("customer_id", email_key().alias("ek")).distinct())
+    first = seen.groupBy("ek").agg(F.min("customer_id").alias("first_id"))
+    clusters = connected_components(seen.join(first, "ek"), "customer_id", "first_id")
+    labels = (seen.select("customer_id").distinct()
+              .join(clusters, F.col("customer_id") == F.col("node"), "left")
+              .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")
 
 
 # -- recovery, turnover, repeat purchase --------------------------------------------

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app_name: str = "martforge",
@@ -83,3 +83,11 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run's scratch."""
     return f"{shared_dir(spark)}/martforge/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table that several later steps read to the shared folder and
+    read it back, so that it is computed once and outlives lost executors."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
