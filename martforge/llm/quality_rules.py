@@ -65,36 +65,39 @@ def measure(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES,
     A null text is measured like an empty one: it has no words and fails.
     Windows are compared by a 64-bit hash of their words.
     """
-    w, h, p, m = (free_name(docs, f"{into}_{x}") for x in ("words", "windows", "pairs", "counts"))
+    w, v, h, p, m = (free_name(docs, f"{into}_{x}")
+                     for x in ("words", "hashes", "windows", "pairs", "counts"))
     whole = F.coalesce(F.col(text), F.lit(""))
-    words, windows, pairs, n = F.col(w), F.col(h), F.col(p), F.col(m)
+    words, hashes, windows, pairs, n = (F.col(x) for x in (w, v, h, p, m))
     lines = F.filter(F.split(whole, "\n"), lambda x: x.rlike(WORD))
-    hashed = F.when(F.size(words) >= WINDOW, F.transform(
+    combined = F.when(F.size(words) >= WINDOW, F.transform(
         F.sequence(F.lit(0), F.size(words) - WINDOW),
-        lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(WINDOW)])))
+        lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)])))
     located = F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(
         F.transform(windows, lambda x, i: F.struct(x.alias("h"), i.alias("i")))))
 
     counted = (
         docs.withColumn(w, F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)))
-        .withColumn(h, hashed)
+        .withColumn(v, F.transform(words, lambda x: F.xxhash64(x)))
+        .withColumn(h, combined)
         .withColumn(p, located)
         .withColumn(m, F.struct(
             F.size(words).cast("long").alias("n_words"),
-            F.length(F.regexp_replace(whole, r"[\x20\x09-\x0D]+", "")).cast("long")
-            .alias("word_chars"),
-            F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
-            F.regexp_count(whole, F.lit("!")).alias("n_exclamations"),
-            F.size(F.filter(words, lambda x: F.lower(x).isin(STOP_WORDS))).alias("n_stop_words"),
+            F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+            F.regexp_replace(whole, r"[^#*$%&|<>!]+", "").alias("marks"),
+            F.size(F.filter(words, lambda x: x.isin(
+                [*STOP_WORDS, *map(str.capitalize, STOP_WORDS)]))).alias("n_stop_words"),
             lines.alias("lines"),
             F.when(pairs.isNull(), F.lit(0)).otherwise(_repeated_words(pairs)).cast("long")
             .alias("n_repeat_words"))))
+    n_symbols = F.length(F.replace(n["marks"], F.lit("!"), F.lit(""))).cast("long")
+    n_exclamations = F.length(n["marks"]) - n_symbols
     n_words, n_lines = n["n_words"], F.size(n["lines"])
     duplicate_lines = (n_lines - F.size(F.array_distinct(n["lines"]))).cast("long")
     metrics = {
         "mean_word_length": n["word_chars"] / n_words,
-        "symbol_ratio": n["n_symbols"] / n_words,
-        "exclamation_ratio": n["n_exclamations"] / n_words,
+        "symbol_ratio": n_symbols / n_words,
+        "exclamation_ratio": n_exclamations / n_words,
         "stop_word_ratio": n["n_stop_words"] / n_words,
         "duplicate_line_ratio": duplicate_lines / n_lines,
         "line_ratio": n_lines / n_words,
@@ -112,16 +115,19 @@ def measure(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES,
 
     rejected = F.array_compact(F.array(*[broken(r) for r in rules]))
     return (counted.withColumn(into, F.struct(
-        n_words, n["word_chars"].alias("word_chars"), n["n_symbols"].alias("n_symbols"),
+        n_words, n["word_chars"].alias("word_chars"), n_symbols.alias("n_symbols"),
         duplicate_lines.alias("n_dup_lines"), n["n_repeat_words"].alias("n_repeat_words"),
         failed.alias("base_failed"), rejected.alias("broken_rules"),
-        (~failed & (F.size(rejected) == 0)).alias("kept"))).drop(w, h, p, m))
+        (~failed & (F.size(rejected) == 0)).alias("kept"))).drop(w, v, h, p, m))
 
 
 def keep_good(docs: DataFrame, text: str = "text", rules: list[Rule] = RULES) -> DataFrame:
     """The rows of ``docs`` whose text passes every rule, columns unchanged."""
-    verdict = free_name(docs, "quality")
-    return measure(docs, text, rules, verdict).where(F.col(verdict)["kept"]).drop(verdict)
+    verdict, row = free_name(docs, "quality"), free_name(docs, "row")
+    # a filter on the row number stays above the measures; pushed below them,
+    # it would compute each of them again wherever another one uses it
+    return (measure(docs, text, rules, verdict).withColumn(row, F.monotonically_increasing_id())
+            .where(F.col(verdict)["kept"] & (F.col(row) >= 0)).drop(verdict, row))
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
