@@ -48,6 +48,9 @@ def character_grams(texts: list[str | None], size: int, buckets: int,
 
 
 def word_buckets(text: bytes | None, buckets: int) -> np.ndarray:
-    """Distinct buckets of a text's words, without case or outer punctuation."""
-    words = {w.strip(b".,;:!?\"'()[]") for w in text.lower().split()} if text else ()
-    return np.unique(np.fromiter((zlib.crc32(w) % buckets for w in words if w), np.int64))
+    """Distinct buckets of a text's words and their first 4, 6 and 8 bytes,
+    without case or outer punctuation."""
+    words = {w.strip(b".,;:!?\"'()[]") for w in text.lower().split()} if text else set()
+    parts = [words - {b""}, *({w[:n] for w in words if len(w) > n} for n in (4, 6, 8))]
+    return np.unique(np.fromiter((zlib.crc32(w, k) % buckets for k, part in enumerate(parts)
+                                  for w in part), np.int64))

@@ -70,7 +70,7 @@ def with_copies(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     none.  Rows that repeat an id take the same number of copies.
     """
     spark = docs.sparkSession
-    s, n = free_name(docs, "mix_source"), free_name(docs, "mix_size")
+    s, n, own = (free_name(docs, f"{into}_{x}") for x in ("source", "size", "share"))
     sized = docs.withColumn(s, F.col(source)).withColumn(n, word_count(text))
     sums = {r[0]: int(r[1]) for r in sized.groupBy(s).agg(F.sum(n)).collect()}
     shares = share_out(sums, weights, share, most)
@@ -79,13 +79,13 @@ def with_copies(docs: DataFrame, key: str = "doc_id", source: str = "source", te
         names = pa.schema([("source", pa.string()), ("source_size", pa.int64()),
                            ("target", pa.float64()), ("rate", pa.float64()), ("seed", seed_type)])
         table = spark.createDataFrame(pa.Table.from_pylist(rows, names))
-        return table.select(F.struct("*").alias(into))
+        return table.select(F.struct("*").alias(own))
 
     rows = [x._asdict() | {"rate": x.target / x.source_size if x.source_size else 0.0, "seed": 0}
             for x in shares]
-    rate = F.col(into)["rate"]
+    rate = F.col(own)["rate"]
     extra = rate - F.floor(rate)
-    same = lambda: F.col(s).eqNullSafe(F.col(into)["source"])
+    same = lambda: F.col(s).eqNullSafe(F.col(own)["source"])
     tried = (sized.select(s, n, key).join(rated(rows), same())
              .groupBy(s).agg(*[F.sum(F.when(_draw(key, k) < extra, F.col(n)).otherwise(0))
                                for k in range(SEEDS)]).collect())
@@ -93,12 +93,12 @@ def with_copies(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     for row in rows:
         wanted = row["target"] - int(row["rate"]) * row["source_size"]
         row["seed"] = min(range(SEEDS), key=lambda k: abs(drawn[row["source"]][k] - wanted))
-    copies = F.floor(rate) + (_draw(key, F.col(into)["seed"]) < extra).cast("long")
+    copies = F.floor(rate) + (_draw(key, F.col(own)["seed"]) < extra).cast("long")
     return (sized.join(rated(rows), same(), "left")
-            .withColumn(into, F.struct(F.col(n).alias("size"), F.col(into)["source_size"]
-                                       .alias("source_size"), F.col(into)["target"].alias("target"),
+            .withColumn(into, F.struct(F.col(n).alias("size"), F.col(own)["source_size"]
+                                       .alias("source_size"), F.col(own)["target"].alias("target"),
                                        copies.alias("copies")))
-            .drop(s, n))
+            .drop(s, n, own))
 
 
 def mix(docs: DataFrame, **how) -> DataFrame:

@@ -1,8 +1,9 @@
 """Toxicity grades by cumulative-link ordinal regression.
 
 Severity is ordered: P(grade > k) = logistic(w . x - threshold k), with one
-weight vector for all thresholds.  The features are a text's distinct words,
-hashed.  The model is fitted in numpy on a bounded sample of labelled
+weight vector for all thresholds.  The features are a text's distinct words and
+word beginnings, hashed; those that are much more common in texts above grade 0
+count, by the logarithm of that ratio.  The model is fitted in numpy on a bounded sample of labelled
 documents and sent to the executors, where every whole text is scored.
 """
 
@@ -22,9 +23,11 @@ from martforge.llm.features import word_buckets
 BUCKETS = 1 << 18
 #: Labelled documents that the model is fitted on, at most about so many.
 SAMPLE = 12_000
-#: Documents of the sample that must have a word for it to get a weight.
-LEAST_DOCUMENTS = 10
-STEPS, RATE, SHRINK = 300, 0.1, 1e-3
+#: A feature needs so many documents of the sample, and a log ratio above this.
+LEAST_DOCUMENTS, LEAST_RATIO = 5, 2.0
+STEPS, RATE, SHRINK = 300, 0.05, 0.1
+#: Share of the sample's texts of grade 0 that may be called toxic.
+FALSE_ALARMS = 0.005
 
 
 class OrdinalModel(NamedTuple):
@@ -32,6 +35,8 @@ class OrdinalModel(NamedTuple):
     """one for each bucket"""
     thresholds: np.ndarray
     """ascending; one fewer than there are grades"""
+    cut: float
+    """texts that score higher are called toxic"""
 
 
 def _chances(score: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -45,14 +50,19 @@ def fit(features: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
     Without two different grades to learn from, every text has grade 0.
     """
     if len(set(grades.tolist())) < 2:
-        return OrdinalModel(np.zeros(BUCKETS, np.float32), np.array([30.0]))
+        return OrdinalModel(np.zeros(BUCKETS, np.float32), np.array([30.0]), np.inf)
     n, cuts = len(grades), int(grades.max())
     words, owner = np.concatenate(features), np.repeat(np.arange(n), [len(f) for f in features])
-    used = np.flatnonzero(np.bincount(words, minlength=BUCKETS) >= LEAST_DOCUMENTS)
+    above, below = (np.bincount(words[side[owner]], minlength=BUCKETS)
+                    for side in (grades > 0, grades == 0))
+    ratio = (np.log((above + 0.5) / ((grades > 0).sum() + 1))
+             - np.log((below + 0.5) / ((grades == 0).sum() + 1)))
+    used = np.flatnonzero((above + below >= LEAST_DOCUMENTS) & (ratio > LEAST_RATIO))
     place = np.full(BUCKETS, -1)
     place[used] = np.arange(len(used))
     common = place[words] >= 0
     column, owner = place[words][common], owner[common]
+    value = ratio[used][column]
 
     above = (grades[:, None] > np.arange(cuts)[None, :]).mean(axis=0).clip(1e-4, 1 - 1e-4)
     start = np.log((1 - above) / above)
@@ -64,7 +74,7 @@ def fit(features: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
     for t in range(1, STEPS + 1):
         weights, first, steps = np.split(params, [len(used), len(used) + 1])
         thresholds = np.cumsum(np.concatenate([first, np.exp(steps)]))
-        chance = _chances(np.bincount(owner, weights[column], n), thresholds)
+        chance = _chances(np.bincount(owner, weights[column] * value, n), thresholds)
         over = np.concatenate([np.ones((n, 1)), chance, np.zeros((n, 1))], axis=1)
         slope = over * (1 - over)
         likely = (over[rows, grades] - over[rows, grades + 1]).clip(1e-9)
@@ -75,15 +85,17 @@ def fit(features: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
         to_cut = to_cut[:, 1:-1].mean(axis=0)
         tail = np.cumsum(to_cut[::-1])[::-1]
         gradient = np.concatenate([
-            np.bincount(column, to_score[owner], len(used)) / n - SHRINK * weights,
+            np.bincount(column, to_score[owner] * value, len(used)) / n - SHRINK * weights,
             tail[:1], tail[1:] * np.exp(steps)])
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         params = params + RATE * (mean / (1 - 0.9**t)) / (np.sqrt(square / (1 - 0.999**t)) + 1e-8)
     weights, first, steps = np.split(params, [len(used), len(used) + 1])
     full = np.zeros(BUCKETS, np.float32)
-    full[used] = weights
-    return OrdinalModel(full, np.cumsum(np.concatenate([first, np.exp(steps)])))
+    full[used] = weights * ratio[used]
+    clean = np.array([full[f].sum() for f, g in zip(features, grades, strict=True) if g == 0])
+    return OrdinalModel(full, np.cumsum(np.concatenate([first, np.exp(steps)])),
+                        float(np.quantile(clean, 1 - FALSE_ALARMS)) if len(clean) else -np.inf)
 
 
 def train(docs: DataFrame, grades: DataFrame, key: str = "doc_id", text: str = "text",
@@ -115,7 +127,7 @@ def train(docs: DataFrame, grades: DataFrame, key: str = "doc_id", text: str = "
 def grade_texts(docs: DataFrame, model: OrdinalModel, text: str = "text",
                 into: str = "toxicity") -> DataFrame:
     """``docs`` with the struct ``into``: expected severity, the likeliest
-    grade, and whether the text is more likely toxic than not.  A null text is
+    grade, and whether the text scores above the model's cut.  A null text is
     graded like an empty one."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -123,14 +135,14 @@ def grade_texts(docs: DataFrame, model: OrdinalModel, text: str = "text",
     def scored(texts):
         import pandas as pd
 
-        weights, thresholds = sent.value
+        weights, thresholds, cut = sent.value
         score = np.array([weights[word_buckets(t and t.encode("utf-8", "replace"), BUCKETS)].sum()
                           for t in texts], float)
         over = _chances(score, thresholds)
         each = -np.diff(np.concatenate([np.ones((len(score), 1)), over, np.zeros((len(score), 1))],
                                        axis=1), axis=1)
         return pd.DataFrame({"severity": over.sum(axis=1), "grade": each.argmax(axis=1),
-                             "toxic": over[:, 0] >= 0.5})
+                             "toxic": score > cut})
 
     return docs.withColumn(into, scored(F.col(text)))
 
