@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 
 # Wide enough for any plausible revenue sum; scale keeps sub-cent detail.
 MONEY = DecimalType(38, 12)
+HUGE = 1e20
 
 
 def _col(c) -> Column:
@@ -38,8 +39,12 @@ def cents(c, places: int = 2) -> Column:
 
 
 def rev(c) -> Column:
-    """Revenue figure: exact sum, rounded to cents, as double."""
-    return cents(money_sum(c))
+    """Revenue figure: exact sum, rounded to cents, as double.  Where a group
+    has an amount too large for the exact type, the double sum stands in."""
+    x = _col(c)
+    finite = F.when(~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))), x)
+    return F.when(F.max(F.abs(finite)) >= HUGE, F.sum(finite)).otherwise(
+        cents(F.sum(F.when(F.abs(finite) < HUGE, exact(finite)))))
 
 
 def share_pct(part, total, places: int = 2) -> Column:

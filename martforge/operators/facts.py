@@ -47,7 +47,7 @@ def product_dimension(clean_products: DataFrame, run_ts: dt.datetime | Column) -
                                  "price", _stamp(run_ts).alias("processed_timestamp"))
 
 
-def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
+def fact_orders(orders: DataFrame, customers: DataFrame | None, products: DataFrame | None,
                 payments: DataFrame, run_ts: dt.datetime | Column,
                 one_payment_per_order: bool = False) -> DataFrame:
     """One row per (order, payment of that order); unpaid orders keep one row
@@ -56,6 +56,9 @@ def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
     ``one_payment_per_order`` keeps only each order's newest payment, so a
     retried payment no longer doubles the order's amount.
 
+    Without ``customers`` or ``products`` the columns that come from them are
+    left out, and so is the join.
+
     Payments join first: the deduplicated orders are already hash-partitioned
     by order_id, so that join shuffles only the payments.
     """
@@ -65,18 +68,18 @@ def fact_orders(orders: DataFrame, customers: DataFrame, products: DataFrame,
         payments = dedupe_newest(payments, "order_id",
                                  ["payment_id", "payment_status", "payment_mode"])
     y = payments.select("order_id", "payment_id", "payment_status", "payment_mode")
-    c = customers.select("customer_id", "customer_name", "email", "city", "state")
-    p = products.select("product_id", "product_name", "category", "price")
-    joined = (o.join(y, "order_id", "left")
-              .join(p, "product_id", "left")
-              .join(c, "customer_id", "left"))
-    return joined.select(
-        "order_id", "customer_id", "customer_name", "email", "city", "state",
-        "product_id", "product_name", "category", "price", "quantity",
-        (F.col("quantity").cast("double") * F.col("price")).alias("total_amount"),
-        "payment_id", "payment_status", "payment_mode", "order_date",
-        F.year("order_date").alias("year"), F.month("order_date").alias("month"),
-        _stamp(run_ts).alias("processed_timestamp"))
+    joined = o.join(y, "order_id", "left")
+    if products is not None:
+        p = products.select("product_id", "product_name", "category", "price")
+        amount = F.col("quantity").cast("double") * F.col("price")
+        joined = joined.join(p, "product_id", "left").withColumn("total_amount", amount)
+    if customers is not None:
+        c = customers.select("customer_id", "customer_name", "email", "city", "state")
+        joined = joined.join(c, "customer_id", "left")
+    full = joined.select("*", F.year("order_date").alias("year"),
+                         F.month("order_date").alias("month"),
+                         _stamp(run_ts).alias("processed_timestamp"))
+    return full.select(*[c for c in FACT_ORDER_COLUMNS if c in full.columns])
 
 
 def fact_inventory(inventory: DataFrame, products: DataFrame,

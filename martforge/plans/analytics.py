@@ -157,14 +157,14 @@ def order_value_percentiles(f: DataFrame, quantiles=(50, 90, 99)) -> DataFrame:
     are then a distributed prefix sum: the counts are range-partitioned by
     (category, amount), each partition cumulates its own rows, and a small
     table with one row per (category, partition) supplies the offset of
-    everything before it.  A large category is spread over many tasks.
+offset of everything before it.  A large category is spread over many tasks.
     The p-th percentile is the smallest amount whose cumulative count
     reaches p% of the group (compared in integers: 100 * cum >= p * n).
     """
     fin = f.where(~F.isnan("total_amount") & (F.abs("total_amount") != float("inf")))
     counts = fin.groupBy("category", "total_amount").agg(F.count(F.lit(1)).alias("_c"))
     ranged = (counts.repartitionByRange("category", "total_amount")
-              .withColumn("_p", F.spark_partition_id()))
+              .withColumn("_p", F.spark_partition_id()).checkpoint())
     parts = ranged.groupBy("category", "_p").agg(F.sum("_c").alias("_s"))
     offsets = parts.select(
         F.col("category").alias("_oc"), F.col("_p").alias("_op"),

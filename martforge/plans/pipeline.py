@@ -1,7 +1,7 @@
 """The batch warehouse load and the incremental order-fact merge.
 
 :func:`run_warehouse` quarantines incomplete rows, merges the customer
-dimension (replaying only the customer files newer than the stored one),
+dimension (replaying only the customer files not merged yet),
 replaces the product dimension and both facts, and appends reconciliation
 and audit rows.  Row counts are observed during the writes.
 """
@@ -43,15 +43,42 @@ def merged_customer_dimension(spark: SparkSession, raw_customers: DataFrame,
                               path: str) -> DataFrame:
     """The next customer dimension from the stored one and the raw files.
 
-    First load only when no dimension exists; a stored one that cannot be
-    read raises.  Only customer files at or after the stored high-water mark
-    are replayed: re-merging an already merged snapshot changes nothing.
+    First load only when no dimension exists; a half-written one is finished
+    from its staged copy, and one that cannot be read raises.  Files that are
+    all newer than the stored history are merged into it.  If any other file
+    is new, one that arrived late or shares its time with a merged one, the
+    history is built again from all files.
     """
+    sinks.recover_table(spark, path)
     stored = sinks.read_table(spark, path, scd.dimension_schema())
     if stored is None:
         return scd.build_dimension(raw_customers)
-    hw = scd.high_water_mark(stored)
-    return scd.merge_runs(stored, scd.run_events(raw_customers, after=hw))
+    merged = sinks.read_log(spark, merged_files_path(path), MERGED_FILES)
+    new = raw_customers.select("source_file", "file_time").distinct().join(
+        merged, ["source_file", "file_time"], "left_anti")
+    first = new.agg(F.min("file_time")).first()[0]
+    newest = max(filter(None, (scd.high_water_mark(stored),
+                               merged.agg(F.max("file_time")).first()[0])), default=None)
+    if first is None:
+        return stored
+    if newest is None or first <= newest:
+        return scd.build_dimension(raw_customers)
+    return scd.merge_runs(stored, scd.run_events(raw_customers, after=first))
+
+
+MERGED_FILES = "source_file string, file_time timestamp"
+
+
+def merged_files_path(path: str) -> str:
+    return f"{path.rstrip('/')}_files"
+
+
+def record_merged_files(spark: SparkSession, raw_customers: DataFrame, path: str) -> None:
+    """Note which customer files the published dimension holds."""
+    merged = sinks.read_log(spark, merged_files_path(path), MERGED_FILES)
+    new = raw_customers.select("source_file", "file_time").distinct().join(
+        merged, ["source_file", "file_time"], "left_anti")
+    sinks.append_log(new, merged_files_path(path))
 
 
 def run_warehouse(spark: SparkSession, warehouse: Warehouse, curated_root: str,
@@ -73,6 +100,7 @@ def run_warehouse(spark: SparkSession, warehouse: Warehouse, curated_root: str,
     dim = merged_customer_dimension(spark, warehouse.raw("customers"),
                                     paths["dim_customer_scd2"])
     dim = sinks.write_staged(dim, paths["dim_customer_scd2"])
+    record_merged_files(spark, warehouse.raw("customers"), paths["dim_customer_scd2"])
     n_dim = dim.count()
     counts["customers"]["target"] = n_dim
     counts["customers"]["valid"] = warehouse.clean("customers").count()

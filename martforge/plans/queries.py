@@ -123,17 +123,17 @@ def customer_change_classes(spark, source_dir) -> DataFrame:
 
 def total_revenue(spark, source_dir) -> DataFrame:
     """Exact revenue over the order fact, rounded to cents."""
-    return reports.total_revenue(_wh(spark, source_dir).fact_orders())
+    return reports.total_revenue(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def total_orders(spark, source_dir) -> DataFrame:
     """Number of order rows in the order fact (an order with two payments counts twice)."""
-    return reports.total_orders(_wh(spark, source_dir).fact_orders())
+    return reports.total_orders(_wh(spark, source_dir).fact_orders(customers=False, products=False))
 
 
 def top_customers(spark, source_dir, n: int = 10) -> DataFrame:
     """The n customers with the highest revenue."""
-    return reports.top_customers(_wh(spark, source_dir).fact_orders(), n)
+    return reports.top_customers(_wh(spark, source_dir).fact_orders(customers=False), n)
 
 
 def revenue_by_city(spark, source_dir) -> DataFrame:
@@ -143,18 +143,18 @@ def revenue_by_city(spark, source_dir) -> DataFrame:
 
 def monthly_revenue(spark, source_dir) -> DataFrame:
     """Revenue per calendar month of the order date, in calendar order."""
-    return reports.monthly_revenue(_wh(spark, source_dir).fact_orders())
+    return reports.monthly_revenue(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def revenue_by_payment_method(spark, source_dir) -> DataFrame:
     """Order rows and revenue per payment mode, highest revenue first."""
-    return reports.revenue_by_payment_method(_wh(spark, source_dir).fact_orders())
+    return reports.revenue_by_payment_method(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def revenue_by_category(spark, source_dir) -> DataFrame:
     """Revenue and order rows per product category, for orders of known products."""
     w = _wh(spark, source_dir)
-    return reports.revenue_by_category(w.fact_orders(), w.product_dimension())
+    return reports.revenue_by_category(w.fact_orders(customers=False), w.product_dimension())
 
 
 def revenue_by_brand(spark, source_dir) -> DataFrame:
@@ -162,7 +162,7 @@ def revenue_by_brand(spark, source_dir) -> DataFrame:
     w = _wh(spark, source_dir)
     if not w.has_column("products", "brand"):
         raise ValueError("revenue_by_brand needs a 'brand' column in the product feed")
-    return reports.revenue_by_brand(w.fact_orders(), w.product_dimension())
+    return reports.revenue_by_brand(w.fact_orders(customers=False), w.product_dimension())
 
 
 def revenue_by_gender(spark, source_dir) -> DataFrame:
@@ -170,34 +170,35 @@ def revenue_by_gender(spark, source_dir) -> DataFrame:
     w = _wh(spark, source_dir)
     if not w.has_column("customers", "gender"):
         raise ValueError("revenue_by_gender needs a 'gender' column in the customer feed")
-    return reports.revenue_by_gender(w.fact_orders(), w.current_customers())
+    return reports.revenue_by_gender(w.fact_orders(customers=False), w.current_customers())
 
 
 def average_order_value(spark, source_dir) -> DataFrame:
     """Mean amount per order row over finite amounts, rounded to cents."""
-    return reports.average_order_value(_wh(spark, source_dir).fact_orders())
+    return reports.average_order_value(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def best_month(spark, source_dir) -> DataFrame:
     """The calendar month with the highest revenue."""
-    return reports.best_month(_wh(spark, source_dir).fact_orders())
+    return reports.best_month(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def orders_by_year(spark, source_dir) -> DataFrame:
     """Order rows per order year, in year order."""
-    return reports.orders_by_year(_wh(spark, source_dir).fact_orders())
+    return reports.orders_by_year(
+        _wh(spark, source_dir).fact_orders(customers=False, products=False))
 
 
 def top_products(spark, source_dir, n: int = 10) -> DataFrame:
     """The n product names with the highest revenue (products sharing a name merge)."""
     w = _wh(spark, source_dir)
-    return reports.top_products(w.fact_orders(), w.product_dimension(), n)
+    return reports.top_products(w.fact_orders(customers=False), w.product_dimension(), n)
 
 
 def revenue_by_state(spark, source_dir) -> DataFrame:
     """Revenue per current customer state, for known customers."""
     w = _wh(spark, source_dir)
-    return reports.revenue_by_state(w.fact_orders(), w.current_customers())
+    return reports.revenue_by_state(w.fact_orders(customers=False), w.current_customers())
 
 
 def city_revenue_share(spark, source_dir) -> DataFrame:
@@ -207,7 +208,7 @@ def city_revenue_share(spark, source_dir) -> DataFrame:
 
 def revenue_by_product(spark, source_dir) -> DataFrame:
     """Unrounded double revenue per product name carried in the fact."""
-    return reports.revenue_by_product(_wh(spark, source_dir).fact_orders())
+    return reports.revenue_by_product(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def low_stock(spark, source_dir) -> DataFrame:
@@ -217,19 +218,20 @@ def low_stock(spark, source_dir) -> DataFrame:
 
 def orders_by_payment_status(spark, source_dir) -> DataFrame:
     """Order rows per payment status text; unpaid orders form the null group."""
-    return reports.orders_by_payment_status(_wh(spark, source_dir).fact_orders())
+    return reports.orders_by_payment_status(
+        _wh(spark, source_dir).fact_orders(customers=False, products=False))
 
 
 # -- analytics ----------------------------------------------------------------------
 
 def daily_revenue(spark, source_dir) -> DataFrame:
     """Order rows, units and revenue per order date."""
-    return analytics.daily_revenue(_wh(spark, source_dir).fact_orders())
+    return analytics.daily_revenue(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def category_month_revenue(spark, source_dir) -> DataFrame:
     """Order rows and revenue per month and product category."""
-    return analytics.category_month_revenue(_wh(spark, source_dir).fact_orders())
+    return analytics.category_month_revenue(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def revenue_rollup_state_city(spark, source_dir) -> DataFrame:
@@ -256,28 +258,30 @@ def new_vs_returning_by_month(spark, source_dir) -> DataFrame:
 def top_products_per_category(spark, source_dir, n: int = 3) -> DataFrame:
     """The n highest-revenue products of each category."""
     w = _wh(spark, source_dir)
-    return analytics.top_products_per_category(w.fact_orders(), w.product_dimension(), n)
+    return analytics.top_products_per_category(
+        w.fact_orders(customers=False), w.product_dimension(), n)
 
 
 def top_customers_per_state(spark, source_dir, n: int = 5) -> DataFrame:
     """The n highest-revenue customers of each current state."""
     w = _wh(spark, source_dir)
-    return analytics.top_customers_per_state(w.fact_orders(), w.current_customers(), n)
+    return analytics.top_customers_per_state(
+        w.fact_orders(customers=False), w.current_customers(), n)
 
 
 def running_monthly_revenue(spark, source_dir) -> DataFrame:
     """Monthly revenue with its running total."""
-    return analytics.running_monthly_revenue(_wh(spark, source_dir).fact_orders())
+    return analytics.running_monthly_revenue(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def month_over_month_growth(spark, source_dir) -> DataFrame:
     """Monthly revenue against the calendar month before, with growth in percent."""
-    return analytics.month_over_month_growth(_wh(spark, source_dir).fact_orders())
+    return analytics.month_over_month_growth(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def order_value_percentiles(spark, source_dir) -> DataFrame:
     """Exact nearest-rank median, 90th and 99th percentile of amounts per category."""
-    return analytics.order_value_percentiles(_wh(spark, source_dir).fact_orders())
+    return analytics.order_value_percentiles(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def approx_distinct_customers_by_month(spark, source_dir) -> DataFrame:
@@ -287,7 +291,8 @@ def approx_distinct_customers_by_month(spark, source_dir) -> DataFrame:
 
 def approx_order_value_quantiles(spark, source_dir) -> DataFrame:
     """Sketched median, 90th and 99th percentile of amounts per month."""
-    return analytics.approx_order_value_quantiles(_wh(spark, source_dir).fact_orders())
+    return analytics.approx_order_value_quantiles(
+        _wh(spark, source_dir).fact_orders(customers=False))
 
 
 def approx_top_products(spark, source_dir, k: int = 20) -> DataFrame:
@@ -309,7 +314,8 @@ def co_purchased_products(spark, source_dir, n: int = 100) -> DataFrame:
 def revenue_by_state_at_order_time(spark, source_dir) -> DataFrame:
     """Revenue per state of the customer version valid on the order date."""
     w = _wh(spark, source_dir)
-    return analytics.revenue_by_state_at_order_time(w.fact_orders(), w.customer_dimension())
+    return analytics.revenue_by_state_at_order_time(
+        w.fact_orders(customers=False), w.customer_dimension())
 
 
 # -- operations -----------------------------------------------------------------------

@@ -107,10 +107,12 @@ class Warehouse:
             self.clean("products"), self.clock(["products"])))
 
     # -- facts ------------------------------------------------------------
-    def fact_orders(self) -> DataFrame:
-        return self._memo("fact_orders", lambda: facts.fact_orders(
-            self.clean("orders"), self.current_customers(), self.product_dimension(),
-            self.clean("payments"),
+    def fact_orders(self, customers: bool = True, products: bool = True) -> DataFrame:
+        """The order fact; reports that read no customer or product column
+        leave that dimension out of the plan."""
+        return self._memo(f"fact_orders:{customers}:{products}", lambda: facts.fact_orders(
+            self.clean("orders"), self.current_customers() if customers else None,
+            self.product_dimension() if products else None, self.clean("payments"),
             self.clock(["customers", "products", "orders", "payments"])))
 
     def fact_inventory(self) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Tables are plain Parquet folders; logs are append-only JSON Lines folders.
 Replacing a table uses Spark's own overwrite.  A table computed from its own
-previous contents (the Type 2 dimension) is first materialised as a reliable
-checkpoint in the shared checkpoint folder, so the overwrite never reads the
-files it replaces.
+previous contents (the Type 2 dimension) is first written to a staged copy
+beside it, so the overwrite never reads the files it replaces and an
+interrupted one can be finished.
 """
 
 from __future__ import annotations
@@ -14,6 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+class IncompleteTableError(RuntimeError):
+    """A stored table is half written or lacks declared columns."""
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -56,12 +60,13 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
 def write_staged(df: DataFrame, path: str, cols: Sequence[str] = ()) -> DataFrame:
     """Replace a table that ``df`` itself reads.
 
-    The new contents are first written as a reliable checkpoint (the staged
-    copy, in the shared checkpoint folder), then published from there.
-    Returns the staged DataFrame, which later steps can reuse without
-    reading the table back.
+    The new contents are first written to the staged copy beside the table,
+    then published from there, so that :func:`recover_table` can finish a
+    publish that was interrupted.  Returns the staged DataFrame, which later
+    steps can reuse without reading the table back.
     """
-    staged = df.checkpoint(eager=True)
+    df.write.mode("overwrite").parquet(staged_path(path))
+    staged = df.sparkSession.read.schema(df.schema).parquet(staged_path(path))
     if cols:
         write_partitioned(staged, path, cols)
     else:
@@ -69,11 +74,40 @@ def write_staged(df: DataFrame, path: str, cols: Sequence[str] = ()) -> DataFram
     return staged
 
 
+def staged_path(path: str) -> str:
+    return f"{path.rstrip('/')}_staged"
+
+
+def _complete(spark: SparkSession, path: str) -> bool:
+    return "_SUCCESS" in list_children(spark, path)
+
+
+def recover_table(spark: SparkSession, path: str) -> None:
+    """Finish an interrupted publish of :func:`write_staged`.
+
+    A table without its success marker is written again from the staged copy;
+    if that is incomplete too, this raises instead of losing rows.
+    """
+    if _complete(spark, path):
+        return
+    if _complete(spark, staged_path(path)):
+        write_snapshot(spark.read.parquet(staged_path(path)), path)
+    elif table_exists(spark, path):
+        raise IncompleteTableError(f"{path} is incomplete and has no complete staged copy")
+
+
 def append_log(df: DataFrame, path: str) -> None:
     """Append rows as JSON Lines; earlier rows are never touched."""
     df.write.mode("append").json(path)
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Rows of a log; none before its first row is written."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(path)
+
+
 def read_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a curated table; None when it does not exist.
 
@@ -82,20 +116,30 @@ def read_table(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     """
     if not table_exists(spark, path):
         return None
-    reader = spark.read.schema(schema) if schema else spark.read
-    df = reader.parquet(path)
-    df.schema  # resolves the files now, so an unreadable table fails here
-    return df
+    df = spark.read.parquet(path)  # resolves the files now: an unreadable table fails here
+    if schema is None:
+        return df
+    declared = spark.createDataFrame([], schema).schema
+    missing = sorted(set(declared.names) - set(df.columns))
+    if missing:
+        raise IncompleteTableError(f"{path} lacks declared column(s) {missing}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def register_tables(spark: SparkSession, curated_root: str,
                     names: Sequence[str] = ("dim_customer_scd2", "dim_product_scd1",
                                             "fact_orders", "fact_inventory")) -> list[str]:
-    """Register curated tables as temporary views, for ``spark.sql`` reports."""
+    """Register curated tables as temporary views, for ``spark.sql`` reports.
+
+    The customer history also gets the view ``dim_customer_current``, one row
+    per customer, which is the one to join facts to.
+    """
     done = []
     for name in names:
         df = read_table(spark, f"{curated_root.rstrip('/')}/{name}")
         if df is not None:
             df.createOrReplaceTempView(name)
             done.append(name)
+        if df is not None and name == "dim_customer_scd2":
+            df.where("current_flag = 'Y'").createOrReplaceTempView("dim_customer_current")
     return done

@@ -3,14 +3,16 @@
 Each refresh lands the files not seen before (checkpointed streams, one per
 feed) and, when anything new landed or an earlier refresh landed files but
 stopped before publishing, reruns the load over everything landed so far
-with the newest landing time as its clock.  The refresh position (the
-landing time the published tables reflect) is recorded only after the
-tables and logs are written, so a stop at any point is repaired by the next
+with the newest landing time as its clock.  A feed that has not arrived yet
+is empty.  The files that the published tables reflect are recorded, feed by
+feed, only after the tables and logs are written, so a stop at any point is repaired by the next
 call and a call with no new files writes nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,21 +26,10 @@ from martforge.streaming.landing import land_feeds, read_landed
 def _paths(root: str) -> dict[str, str]:
     r = root.rstrip("/")
     return {"landing": f"{r}/landing", "checkpoints": f"{r}/_checkpoints/landing",
-            "curated": f"{r}/curated", "position": f"{r}/_refresh_position"}
-
+            "curated": f"{r}/curated", "position": f"{r}/_published_files"}
 
-def _landed_position(spark: SparkSession, landed: dict[str, DataFrame]):
-    stamps = None
-    for df in landed.values():
-        s = df.select(F.max("file_time").alias("t"))
-        stamps = s if stamps is None else stamps.unionByName(s)
-    return stamps.agg(F.max("t")).first()[0]
 
-
-def _published_position(spark: SparkSession, path: str):
-    if not sinks.table_exists(spark, path):
-        return None
-    return spark.read.schema("position timestamp").json(path).agg(F.max("position")).first()[0]
+PUBLISHED = "feed string, source_file string, file_time timestamp"
 
 
 def refresh_on_arrival(spark: SparkSession, raw_root: str, root: str,
@@ -51,14 +42,16 @@ def refresh_on_arrival(spark: SparkSession, raw_root: str, root: str,
     p = _paths(root)
     land_feeds(spark, raw_root, p["landing"], p["checkpoints"])
     landed = {f: read_landed(spark, p["landing"], f) for f in FEEDS}
-    if any(df is None for df in landed.values()):
-        return None
-    position = _landed_position(spark, landed)
-    published = _published_position(spark, p["position"])
-    if published is not None and position <= published:
+    landed = {f: spark.createDataFrame([], spec.landed_schema()) if landed[f] is None else landed[f]
+              for f, spec in FEEDS.items()}
+    files = reduce(DataFrame.unionByName, [
+        df.select(F.lit(f).alias("feed"), "source_file", "file_time").distinct()
+        for f, df in landed.items()])
+    new = files.join(sinks.read_log(spark, p["position"], PUBLISHED), files.columns,
+                     "left_anti").checkpoint()
+    if new.isEmpty():
         return None
-    warehouse = Warehouse(spark, raw=landed, run_ts=position)
-    recon = run_warehouse(spark, warehouse, p["curated"], job_name)
-    sinks.append_log(spark.createDataFrame([(position,)], "position timestamp"),
-                     p["position"])
+    newest = files.agg(F.max("file_time")).first()[0]
+    recon = run_warehouse(spark, Warehouse(spark, raw=landed, run_ts=newest), p["curated"], job_name)
+    sinks.append_log(new, p["position"])
     return recon
