@@ -49,7 +49,7 @@ def product_dimension(clean_products: DataFrame, run_ts: dt.datetime | Column) -
 
 def fact_orders(orders: DataFrame, customers: DataFrame | None, products: DataFrame | None,
                 payments: DataFrame, run_ts: dt.datetime | Column,
-                one_payment_per_order: bool = False) -> DataFrame:
+                one_payment_per_order: bool = False, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per (order, payment of that order); unpaid orders keep one row
     with null payment columns, and unmatched customers or products give nulls.
 
@@ -57,7 +57,8 @@ def fact_orders(orders: DataFrame, customers: DataFrame | None, products: DataFr
     retried payment no longer doubles the order's amount.
 
     Without ``customers`` or ``products`` the columns that come from them are
-    left out, and so is the join.
+    left out, and so is the join.  ``carry`` names further product columns to
+    keep at the end.
 
     Payments join first: the deduplicated orders are already hash-partitioned
     by order_id, so that join shuffles only the payments.
@@ -70,7 +71,7 @@ def fact_orders(orders: DataFrame, customers: DataFrame | None, products: DataFr
     y = payments.select("order_id", "payment_id", "payment_status", "payment_mode")
     joined = o.join(y, "order_id", "left")
     if products is not None:
-        p = products.select("product_id", "product_name", "category", "price")
+        p = products.select("product_id", "product_name", "category", "price", *carry)
         amount = F.col("quantity").cast("double") * F.col("price")
         joined = joined.join(p, "product_id", "left").withColumn("total_amount", amount)
     if customers is not None:
@@ -79,7 +80,7 @@ def fact_orders(orders: DataFrame, customers: DataFrame | None, products: DataFr
     full = joined.select("*", F.year("order_date").alias("year"),
                          F.month("order_date").alias("month"),
                          _stamp(run_ts).alias("processed_timestamp"))
-    return full.select(*[c for c in FACT_ORDER_COLUMNS if c in full.columns])
+    return full.select(*[c for c in FACT_ORDER_COLUMNS if c in full.columns], *carry)
 
 
 def fact_inventory(inventory: DataFrame, products: DataFrame,

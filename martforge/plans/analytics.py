@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from martforge.functions.money import cents, money_sum, rev
+from martforge.plans.reports import of_known_products
 
 
 def _ratio_pct(num: Column, den: Column, places: int = 2) -> Column:
@@ -103,11 +104,9 @@ def _top_per_group(g: DataFrame, group: str, item: str, n: int) -> DataFrame:
     return g.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
 
 
-def top_products_per_category(f: DataFrame, p: DataFrame, n: int = 3) -> DataFrame:
+def top_products_per_category(f: DataFrame, n: int = 3) -> DataFrame:
     """The n highest-revenue products of each category."""
-    matched = f.select("product_id", "total_amount").join(
-        p.select("product_id", "category", "product_name"), "product_id")
-    g = (matched.groupBy("category", "product_id", "product_name")
+    g = (of_known_products(f).groupBy("category", "product_id", "product_name")
          .agg(rev("total_amount").alias("revenue")))
     return (_top_per_group(g, "category", "product_id", n)
             .select("category", "rank", "product_id", "product_name", "revenue")

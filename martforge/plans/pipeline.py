@@ -81,9 +81,24 @@ def record_merged_files(spark: SparkSession, raw_customers: DataFrame, path: str
     sinks.append_log(new, merged_files_path(path))
 
 
+def publish_customers(warehouse: Warehouse, path: str) -> DataFrame:
+    """Merge the customer files into the dimension stored at ``path`` through
+    its staged copy, which is returned."""
+    dim = merged_customer_dimension(warehouse.spark, warehouse.raw("customers"), path)
+    dim = sinks.write_staged(dim, path)
+    record_merged_files(warehouse.spark, warehouse.raw("customers"), path)
+    return dim
+
+
 def run_warehouse(spark: SparkSession, warehouse: Warehouse, curated_root: str,
                   job_name: str = DEFAULT_JOB_NAME) -> DataFrame:
     """Run the whole load and return this run's reconciliation rows."""
+    return load_tables(spark, warehouse, curated_root, job_name)[0]
+
+
+def load_tables(spark: SparkSession, warehouse: Warehouse, curated_root: str,
+                job_name: str = DEFAULT_JOB_NAME) -> tuple[DataFrame, DataFrame]:
+    """Run the whole load; this run's reconciliation rows and audit rows."""
     paths = curated_paths(curated_root)
     run_ts = warehouse.resolved_clock()
     counts: dict[str, dict[str, int]] = {e: {} for e in FEEDS}
@@ -97,10 +112,7 @@ def run_warehouse(spark: SparkSession, warehouse: Warehouse, curated_root: str,
         counts[feed]["reject"] = rej_obs.get["n"]
 
     # Customer dimension: merged, staged, published.
-    dim = merged_customer_dimension(spark, warehouse.raw("customers"),
-                                    paths["dim_customer_scd2"])
-    dim = sinks.write_staged(dim, paths["dim_customer_scd2"])
-    record_merged_files(spark, warehouse.raw("customers"), paths["dim_customer_scd2"])
+    dim = publish_customers(warehouse, paths["dim_customer_scd2"])
     n_dim = dim.count()
     counts["customers"]["target"] = n_dim
     counts["customers"]["valid"] = warehouse.clean("customers").count()
@@ -137,69 +149,9 @@ def run_warehouse(spark: SparkSession, warehouse: Warehouse, curated_root: str,
         "fact_orders": (paths["fact_orders"], n_fact),
         "fact_inventory": (paths["fact_inventory"], counts["inventory"]["target"]),
     }
-    sinks.append_log(controls.audit_rows(spark, written, job_name, run_ts), paths["audit"])
-    return recon
-
-
-def reconcile_counts(warehouse: Warehouse) -> DataFrame:
-    """The reconciliation rows of a load over the same feeds, without
-    writing anything: counts are scalar subqueries of one plan."""
-    spark = warehouse.spark
-
-    def n(df: DataFrame):
-        return df.agg(F.count(F.lit(1))).scalar()
-
-    fact_n = n(warehouse.fact_orders())
-    targets = {
-        "customers": n(warehouse.customer_dimension()),
-        "products": n(warehouse.product_dimension()),
-        "orders": fact_n,
-        "payments": fact_n,
-        "inventory": n(warehouse.fact_inventory()),
-    }
-    stamp = warehouse.clock()
-    stamp = stamp if not isinstance(stamp, dt.datetime) else F.lit(stamp).cast("timestamp")
-    out = None
-    for e in controls.ENTITIES:
-        valid = n(warehouse.clean(e))
-        target = targets[e]
-        if e == "customers":
-            status = F.lit("PASS")
-        elif e == "payments":
-            status = F.lit("REFERENCE_ONLY")
-        else:
-            status = F.when(valid == target, F.lit("PASS")).otherwise(F.lit("FAIL"))
-        row = spark.range(1).select(
-            F.lit(e).alias("entity_name"), n(warehouse.raw(e)).alias("source_count"),
-            valid.alias("valid_count"), n(warehouse.rejects(e)).alias("reject_count"),
-            target.alias("target_count"), status.alias("reconciliation_status"),
-            stamp.alias("reconciliation_timestamp"))
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
-def audit_records(warehouse: Warehouse, curated_root: str = "curated",
-                  job_name: str = DEFAULT_JOB_NAME) -> DataFrame:
-    """The audit rows a load over these feeds records, without writing."""
-    spark = warehouse.spark
-    paths = curated_paths(curated_root)
-    tables = {
-        "dim_customer_scd2": warehouse.customer_dimension(),
-        "dim_product_scd1": warehouse.product_dimension(),
-        "fact_orders": warehouse.fact_orders(),
-        "fact_inventory": warehouse.fact_inventory(),
-    }
-    stamp = warehouse.clock()
-    stamp = stamp if not isinstance(stamp, dt.datetime) else F.lit(stamp).cast("timestamp")
-    out = None
-    for name in controls.AUDITED_TABLES:
-        row = spark.range(1).select(
-            F.lit(job_name).alias("job_name"), F.lit(name).alias("entity_name"),
-            F.lit(paths[name]).alias("target_path"),
-            tables[name].agg(F.count(F.lit(1))).scalar().alias("record_count"),
-            F.lit("SUCCESS").alias("job_status"), stamp.alias("audit_timestamp"))
-        out = row if out is None else out.unionByName(row)
-    return out
+    audit = controls.audit_rows(spark, written, job_name, run_ts)
+    sinks.append_log(audit, paths["audit"])
+    return recon, audit
 
 
 def build_fact_orders(warehouse: Warehouse, orders_raw: DataFrame,
@@ -273,20 +225,30 @@ def _empty_partitions(spark: SparkSession, fact_path: str, parts: DataFrame) ->
 
 def incremental_fact_orders(warehouse: Warehouse, fact_path: str, cut: dt.datetime,
                             run_ts=None) -> DataFrame:
-    """Build the order fact from the files landed up to ``cut``, then merge
-    the later files in by upsert; returns the stored result, which equals a
-    full rebuild over all files."""
+    """Merge the order and payment files that the fact stored at ``fact_path``
+    does not hold yet; returns the stored result.
+
+    Where no complete fact is stored, it is first built from the files landed
+    up to ``cut``.  A log beside the table names the files it holds, so a
+    rerun without new files writes nothing.
+    """
     spark = warehouse.spark
     stamp = run_ts if run_ts is not None else warehouse.resolved_clock(
         ["customers", "products", "orders", "payments"])
     orders_raw, payments_raw = warehouse.raw("orders"), warehouse.raw("payments")
-    c = F.lit(cut).cast("timestamp")
-    first = build_fact_orders(warehouse, orders_raw.where(F.col("file_time") <= c),
-                              payments_raw.where(F.col("file_time") <= c), stamp)
-    sinks.write_partitioned(first, fact_path, ["year", "month"])
-    upsert_fact_orders(spark, warehouse, fact_path, orders_raw, payments_raw,
-                       orders_raw.where(F.col("file_time") > c),
-                       payments_raw.where(F.col("file_time") > c), stamp)
+    file, log = ["source_file", "file_time"], merged_files_path(fact_path)
+    files = orders_raw.select(file).unionByName(payments_raw.select(file)).distinct()
+    if not sinks.is_complete(spark, fact_path):
+        early = F.col("file_time") <= F.lit(cut).cast("timestamp")
+        sinks.replace_log(files.where(early), log)
+        first = build_fact_orders(warehouse, orders_raw.where(early), payments_raw.where(early), stamp)
+        sinks.write_partitioned(first, fact_path, ["year", "month"])
+    new = files.join(sinks.read_log(spark, log, MERGED_FILES), file, "left_anti").checkpoint()
+    if not new.isEmpty():
+        upsert_fact_orders(spark, warehouse, fact_path, orders_raw, payments_raw,
+                           orders_raw.join(new, file, "left_semi"),
+                           payments_raw.join(new, file, "left_semi"), stamp)
+        sinks.append_log(new, log)
     return read_fact_orders(spark, fact_path)
 
 

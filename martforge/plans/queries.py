@@ -1,9 +1,13 @@
 """Named queries over a folder of landed feeds.
 
 Each function takes ``(spark, source_dir)`` plus optional parameters and
-returns a DataFrame; nothing runs until an action.  ``source_dir`` holds one
-Parquet table per raw feed (``raw_customers.parquet`` ...), each with the
-landing columns ``source_file`` and ``file_time``.
+returns a DataFrame.  ``source_dir`` holds one Parquet table per raw feed
+(``raw_customers.parquet`` ...), each with the landing columns ``source_file``
+and ``file_time``.
+
+Queries with a ``curated_root`` keep a stored table or log: they write it below
+that folder (by default a fresh one in the shared checkpoint folder) and return
+what was written.  The others only read.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from martforge.operators import quality, scd
 from martforge.plans import analytics, learning, pipeline, reports
 from martforge.plans import operations as ops
 from martforge.session import scratch_path
+from martforge.sources import sinks
 from martforge.sources.feeds import FEEDS
 from martforge.plans.warehouse import Warehouse
 
@@ -24,31 +29,41 @@ def _wh(spark: SparkSession, source_dir: str, run_ts: dt.datetime | None = None)
     return Warehouse(spark, source_dir, run_ts=run_ts)
 
 
+def _paths(spark: SparkSession, curated_root: str | None) -> dict[str, str]:
+    return pipeline.curated_paths(curated_root or scratch_path(spark, "curated"))
+
+
+def _quarantine(spark, source_dir, feed, run_ts, curated_root) -> DataFrame:
+    rejects = _wh(spark, source_dir, run_ts).rejects(feed)
+    sinks.append_log(rejects, f"{_paths(spark, curated_root)['rejects']}/{feed}")
+    return rejects
+
+
 # -- quarantine and cleaning ---------------------------------------------------
 
-def reject_customers(spark, source_dir, run_ts=None) -> DataFrame:
+def reject_customers(spark, source_dir, run_ts=None, curated_root=None) -> DataFrame:
     """Raw customer rows missing id, name or email, before deduplication."""
-    return _wh(spark, source_dir, run_ts).rejects("customers")
+    return _quarantine(spark, source_dir, "customers", run_ts, curated_root)
 
 
-def reject_products(spark, source_dir, run_ts=None) -> DataFrame:
+def reject_products(spark, source_dir, run_ts=None, curated_root=None) -> DataFrame:
     """Raw product rows missing id, name, category or price."""
-    return _wh(spark, source_dir, run_ts).rejects("products")
+    return _quarantine(spark, source_dir, "products", run_ts, curated_root)
 
 
-def reject_orders(spark, source_dir, run_ts=None) -> DataFrame:
+def reject_orders(spark, source_dir, run_ts=None, curated_root=None) -> DataFrame:
     """Raw order rows missing any of their five fields."""
-    return _wh(spark, source_dir, run_ts).rejects("orders")
+    return _quarantine(spark, source_dir, "orders", run_ts, curated_root)
 
 
-def reject_payments(spark, source_dir, run_ts=None) -> DataFrame:
+def reject_payments(spark, source_dir, run_ts=None, curated_root=None) -> DataFrame:
     """Raw payment rows missing any of their four fields."""
-    return _wh(spark, source_dir, run_ts).rejects("payments")
+    return _quarantine(spark, source_dir, "payments", run_ts, curated_root)
 
 
-def reject_inventory(spark, source_dir, run_ts=None) -> DataFrame:
+def reject_inventory(spark, source_dir, run_ts=None, curated_root=None) -> DataFrame:
     """Raw stock rows missing any of their six fields."""
-    return _wh(spark, source_dir, run_ts).rejects("inventory")
+    return _quarantine(spark, source_dir, "inventory", run_ts, curated_root)
 
 
 def clean_customers(spark, source_dir) -> DataFrame:
@@ -79,9 +94,12 @@ def clean_inventory(spark, source_dir) -> DataFrame:
 
 # -- dimensions and facts --------------------------------------------------------
 
-def customer_dimension_load(spark, source_dir) -> DataFrame:
-    """Full Type 2 history from replaying every customer file in order."""
-    return _wh(spark, source_dir).customer_dimension()
+def customer_dimension_load(spark, source_dir, curated_root=None) -> DataFrame:
+    """Merge every customer file not merged yet, in order, into the stored
+    Type 2 dimension; returns its full history."""
+    path = _paths(spark, curated_root)["dim_customer_scd2"]
+    pipeline.publish_customers(_wh(spark, source_dir), path)
+    return sinks.read_table(spark, path, scd.dimension_schema())
 
 
 def current_customers(spark, source_dir) -> DataFrame:
@@ -89,19 +107,26 @@ def current_customers(spark, source_dir) -> DataFrame:
     return _wh(spark, source_dir).current_customers()
 
 
-def product_dimension_load(spark, source_dir, run_ts=None) -> DataFrame:
-    """The Type 1 product dimension: every clean product, stamped; no history."""
-    return _wh(spark, source_dir, run_ts).product_dimension()
+def product_dimension_load(spark, source_dir, run_ts=None, curated_root=None) -> DataFrame:
+    """Replace the Type 1 product dimension: every clean product, stamped; no history."""
+    path = _paths(spark, curated_root)["dim_product_scd1"]
+    sinks.write_snapshot(_wh(spark, source_dir, run_ts).product_dimension(), path)
+    return sinks.read_table(spark, path)
 
 
-def fact_orders_build(spark, source_dir, run_ts=None) -> DataFrame:
-    """The order fact: clean orders left-joined to current customers, products and payments."""
-    return _wh(spark, source_dir, run_ts).fact_orders()
+def fact_orders_build(spark, source_dir, run_ts=None, curated_root=None) -> DataFrame:
+    """Replace the order fact, in folders by year and month: clean orders
+    left-joined to current customers, products and payments."""
+    path = _paths(spark, curated_root)["fact_orders"]
+    sinks.write_partitioned(_wh(spark, source_dir, run_ts).fact_orders(), path, ["year", "month"])
+    return pipeline.read_fact_orders(spark, path)
 
 
-def fact_inventory_build(spark, source_dir, run_ts=None) -> DataFrame:
-    """The inventory fact: clean stock rows with product name, category and price."""
-    return _wh(spark, source_dir, run_ts).fact_inventory()
+def fact_inventory_build(spark, source_dir, run_ts=None, curated_root=None) -> DataFrame:
+    """Replace the inventory fact: clean stock rows with product name, category and price."""
+    path = _paths(spark, curated_root)["fact_inventory"]
+    sinks.write_snapshot(_wh(spark, source_dir, run_ts).fact_inventory(), path)
+    return sinks.read_table(spark, path)
 
 
 def customers_as_of(spark, source_dir, as_of: dt.date = dt.date(2026, 3, 31)) -> DataFrame:
@@ -153,8 +178,7 @@ def revenue_by_payment_method(spark, source_dir) -> DataFrame:
 
 def revenue_by_category(spark, source_dir) -> DataFrame:
     """Revenue and order rows per product category, for orders of known products."""
-    w = _wh(spark, source_dir)
-    return reports.revenue_by_category(w.fact_orders(customers=False), w.product_dimension())
+    return reports.revenue_by_category(_wh(spark, source_dir).fact_orders(customers=False))
 
 
 def revenue_by_brand(spark, source_dir) -> DataFrame:
@@ -162,7 +186,7 @@ def revenue_by_brand(spark, source_dir) -> DataFrame:
     w = _wh(spark, source_dir)
     if not w.has_column("products", "brand"):
         raise ValueError("revenue_by_brand needs a 'brand' column in the product feed")
-    return reports.revenue_by_brand(w.fact_orders(customers=False), w.product_dimension())
+    return reports.revenue_by_brand(w.fact_orders(customers=False, carry=("brand",)))
 
 
 def revenue_by_gender(spark, source_dir) -> DataFrame:
@@ -191,8 +215,7 @@ def orders_by_year(spark, source_dir) -> DataFrame:
 
 def top_products(spark, source_dir, n: int = 10) -> DataFrame:
     """The n product names with the highest revenue (products sharing a name merge)."""
-    w = _wh(spark, source_dir)
-    return reports.top_products(w.fact_orders(customers=False), w.product_dimension(), n)
+    return reports.top_products(_wh(spark, source_dir).fact_orders(customers=False), n)
 
 
 def revenue_by_state(spark, source_dir) -> DataFrame:
@@ -257,9 +280,8 @@ def new_vs_returning_by_month(spark, source_dir) -> DataFrame:
 
 def top_products_per_category(spark, source_dir, n: int = 3) -> DataFrame:
     """The n highest-revenue products of each category."""
-    w = _wh(spark, source_dir)
     return analytics.top_products_per_category(
-        w.fact_orders(customers=False), w.product_dimension(), n)
+        _wh(spark, source_dir).fact_orders(customers=False), n)
 
 
 def top_customers_per_state(spark, source_dir, n: int = 5) -> DataFrame:
@@ -434,20 +456,23 @@ def warehouse_load(spark, source_dir, curated_root: str | None = None, run_ts=No
     return pipeline.run_warehouse(spark, _wh(spark, source_dir, run_ts), root, job_name)
 
 
-def reconcile_counts(spark, source_dir, run_ts=None) -> DataFrame:
-    """Source, valid, reject and target counts with a status per feed, without writing."""
-    return pipeline.reconcile_counts(_wh(spark, source_dir, run_ts))
+def reconcile_counts(spark, source_dir, run_ts=None, curated_root=None) -> DataFrame:
+    """Source, valid, reject and target counts with a status per feed, taken
+    from the writes of a load and appended to its reconciliation log."""
+    return warehouse_load(spark, source_dir, curated_root, run_ts)
 
 
-def audit_log(spark, source_dir, run_ts=None, curated_root: str = "curated",
+def audit_log(spark, source_dir, run_ts=None, curated_root: str | None = None,
               job_name: str = pipeline.DEFAULT_JOB_NAME) -> DataFrame:
-    """The audit rows a load over these feeds records, without writing."""
-    return pipeline.audit_records(_wh(spark, source_dir, run_ts), curated_root, job_name)
+    """Path and rows written of each table that a load published, appended to
+    its audit log; a load that fails records none."""
+    root = curated_root or scratch_path(spark, "curated")
+    return pipeline.load_tables(spark, _wh(spark, source_dir, run_ts), root, job_name)[1]
 
 
 def incremental_fact_orders(spark, source_dir, cut: dt.datetime = dt.datetime(2026, 4, 1),
                             run_ts=None, fact_path: str | None = None) -> DataFrame:
-    """Order fact built up to ``cut`` and then upserted with the later files."""
+    """Order fact built up to ``cut`` and then upserted with the files it lacks."""
     path = fact_path or scratch_path(spark, "fact_orders")
     return pipeline.incremental_fact_orders(_wh(spark, source_dir, run_ts), path, cut, run_ts)
 

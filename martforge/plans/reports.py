@@ -1,10 +1,9 @@
 """The business KPI reports over the order and inventory facts.
 
-``f`` is the order fact, ``p`` the product dimension and ``c`` the current
-customers.  Revenue figures (``REV``) add each amount as an exact decimal and
-round half away from zero to cents; joins to ``p`` and ``c`` are inner, so
-orders of unknown products or customers drop out of those reports, while
-reports without a join keep a null group.  Ties are broken by the group key
+``f`` is the order fact and ``c`` the current customers.  Revenue figures
+(``REV``) add each amount as an exact decimal and round half away from zero to
+cents.  Orders of unknown products or customers drop out of the reports by
+category, brand, product, gender and state; the others keep a null group.  Ties are broken by the group key
 and nulls sort last, so every result has one defined order.
 """
 
@@ -52,22 +51,26 @@ def revenue_by_payment_method(f: DataFrame) -> DataFrame:
             .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("payment_method")))
 
 
-def _by_product_attribute(f: DataFrame, p: DataFrame, attr: str) -> DataFrame:
-    matched = f.select("product_id", "order_id", "total_amount").join(
-        p.select("product_id", attr), "product_id")
-    return (matched.groupBy(attr)
+def of_known_products(f: DataFrame) -> DataFrame:
+    """Fact rows whose product has a clean row; those, and only those, have a price."""
+    return f.where(F.col("price").isNotNull())
+
+
+def _by_product_attribute(f: DataFrame, attr: str) -> DataFrame:
+    return (of_known_products(f).groupBy(attr)
             .agg(rev("total_amount").alias("revenue"), F.count("order_id").alias("total_orders"))
             .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last(attr)))
 
 
-def revenue_by_category(f: DataFrame, p: DataFrame) -> DataFrame:
+def revenue_by_category(f: DataFrame) -> DataFrame:
     """Revenue and order rows per product category, for orders of known products."""
-    return _by_product_attribute(f, p, "category")
+    return _by_product_attribute(f, "category")
 
 
-def revenue_by_brand(f: DataFrame, p: DataFrame) -> DataFrame:
-    """Revenue and order rows per product brand, for orders of known products."""
-    return _by_product_attribute(f, p, "brand")
+def revenue_by_brand(f: DataFrame) -> DataFrame:
+    """Revenue and order rows per product brand, for orders of known products.
+    ``f`` carries the column ``brand``."""
+    return _by_product_attribute(f, "brand")
 
 
 def revenue_by_gender(f: DataFrame, c: DataFrame) -> DataFrame:
@@ -99,11 +102,9 @@ def orders_by_year(f: DataFrame) -> DataFrame:
             .orderBy(F.asc_nulls_last("year")))
 
 
-def top_products(f: DataFrame, p: DataFrame, n: int = 10) -> DataFrame:
+def top_products(f: DataFrame, n: int = 10) -> DataFrame:
     """The n product names with the highest revenue (products sharing a name merge)."""
-    matched = f.select("product_id", "order_id", "total_amount").join(
-        p.select("product_id", "product_name"), "product_id")
-    return (matched.groupBy("product_name")
+    return (of_known_products(f).groupBy("product_name")
             .agg(F.count("order_id").alias("total_orders"), rev("total_amount").alias("revenue"))
             .orderBy(F.desc_nulls_last("revenue"), F.asc_nulls_last("product_name"))
             .limit(n))

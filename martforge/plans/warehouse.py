@@ -107,13 +107,15 @@ class Warehouse:
             self.clean("products"), self.clock(["products"])))
 
     # -- facts ------------------------------------------------------------
-    def fact_orders(self, customers: bool = True, products: bool = True) -> DataFrame:
+    def fact_orders(self, customers: bool = True, products: bool = True,
+                    carry: tuple[str, ...] = ()) -> DataFrame:
         """The order fact; reports that read no customer or product column
-        leave that dimension out of the plan."""
-        return self._memo(f"fact_orders:{customers}:{products}", lambda: facts.fact_orders(
+        leave that dimension out of the plan, and ``carry`` names further
+        product columns that a report needs."""
+        return self._memo(f"fact_orders:{customers}:{products}:{carry}", lambda: facts.fact_orders(
             self.clean("orders"), self.current_customers() if customers else None,
             self.product_dimension() if products else None, self.clean("payments"),
-            self.clock(["customers", "products", "orders", "payments"])))
+            self.clock(["customers", "products", "orders", "payments"]), carry=carry))
 
     def fact_inventory(self) -> DataFrame:
         return self._memo("fact_inventory", lambda: facts.fact_inventory(

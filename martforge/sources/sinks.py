@@ -38,6 +38,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return [st.getPath().getName() for st in fs.listStatus(p)]
 
 
+def newest_file(spark: SparkSession, path: str) -> str | None:
+    """The file last changed directly under a folder (file metadata only)."""
+    p, fs = _fs_path(spark, path)
+    found = [(st.getModificationTime(), st.getPath().toString())
+             for st in (fs.listStatus(p) if fs.exists(p) else ())
+             if st.isFile() and st.getPath().getName()[0] not in "._"]
+    return max(found)[1] if found else None
+
+
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace a whole table."""
     df.write.mode("overwrite").parquet(path)
@@ -78,7 +87,8 @@ def staged_path(path: str) -> str:
     return f"{path.rstrip('/')}_staged"
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written to its end."""
     return "_SUCCESS" in list_children(spark, path)
 
 
@@ -88,9 +98,9 @@ def recover_table(spark: SparkSession, path: str) -> None:
     A table without its success marker is written again from the staged copy;
     if that is incomplete too, this raises instead of losing rows.
     """
-    if _complete(spark, path):
+    if is_complete(spark, path):
         return
-    if _complete(spark, staged_path(path)):
+    if is_complete(spark, staged_path(path)):
         write_snapshot(spark.read.parquet(staged_path(path)), path)
     elif table_exists(spark, path):
         raise IncompleteTableError(f"{path} is incomplete and has no complete staged copy")
@@ -101,6 +111,11 @@ def append_log(df: DataFrame, path: str) -> None:
     df.write.mode("append").json(path)
 
 
+def replace_log(df: DataFrame, path: str) -> None:
+    """Start a log again, for a table that is built again."""
+    df.write.mode("overwrite").json(path)
+
+
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows of a log; none before its first row is written."""
     if not table_exists(spark, path):

@@ -45,7 +45,7 @@ def test_fact_amounts_and_kpis(spark):
         ("Dallas", 100.0), ("Boston", 50.0), ("Miami", 25.0), (None, 12.5)]
     assert [tuple(r) for r in reports.monthly_revenue(f).collect()] == [
         (2026, 5, 80.0), (2026, 6, 87.5), (None, None, 20.0)]
-    assert [tuple(r) for r in reports.revenue_by_category(f, w.product_dimension()).collect()] \
+    assert [tuple(r) for r in reports.revenue_by_category(f).collect()] \
         == [("Home", 187.5, 6)]
     assert [tuple(r) for r in reports.revenue_by_state(f, w.current_customers()).collect()] == [
         ("TX", 100.0), ("MA", 50.0), ("FL", 25.0)]

@@ -52,10 +52,71 @@ def test_missing_column_raises(spark):
         conform(raw, FEEDS["orders"])
 
 
-def test_reconcile_counts_match_load(spark, tmp_root, sf001):
-    loaded = {tuple(r)[:6] for r in q.warehouse_load(spark, sf001, tmp_root).collect()}
-    computed = {tuple(r)[:6] for r in q.reconcile_counts(spark, sf001).collect()}
-    assert loaded == computed
+def test_reconciliation_counts_the_rows_of_each_table(spark, tmp_root, sf001):
+    rows = {r.entity_name: r for r in
+            q.reconcile_counts(spark, sf001, curated_root=tmp_root).collect()}
+    w = Warehouse(spark, sf001)
+    orders = w.fact_orders().count()
+    targets = {"customers": w.customer_dimension().count(), "orders": orders, "payments": orders,
+               "products": w.product_dimension().count(), "inventory": w.fact_inventory().count()}
+    for feed, target in targets.items():
+        assert tuple(rows[feed])[1:5] == (w.raw(feed).count(), w.clean(feed).count(),
+                                          w.rejects(feed).count(), target)
+    assert spark.read.json(f"{tmp_root}/reconciliation").count() == 5
+
+
+def test_audit_reports_only_what_was_written(spark, tmp_root, sf001):
+    audit = q.audit_log(spark, sf001, curated_root=tmp_root, job_name="nightly").collect()
+    assert {r.entity_name for r in audit} == {"dim_customer_scd2", "dim_product_scd1",
+                                              "fact_orders", "fact_inventory"}
+    for r in audit:
+        assert (r.job_name, r.job_status) == ("nightly", "SUCCESS")
+        assert spark.read.parquet(r.target_path).count() == r.record_count
+    assert spark.read.json(f"{tmp_root}/audit").count() == 4
+
+
+def test_failed_load_leaves_no_audit_row(spark, tmp_root):
+    os.makedirs(f"{tmp_root}/dim_customer_scd2")
+    with open(f"{tmp_root}/dim_customer_scd2/part-0.parquet", "w") as fh:
+        fh.write("not parquet")  # deliberately corrupted file, made up for the test
+    w = Warehouse(spark, raw=raw_feeds(spark), run_ts=RUN_TS)
+    with pytest.raises(Exception):
+        pipeline.load_tables(spark, w, tmp_root)
+    assert not os.path.exists(f"{tmp_root}/audit")
+
+
+@pytest.mark.parametrize("feed", ["customers", "products", "orders", "payments", "inventory"])
+def test_reject_queries_append_to_their_folder(spark, tmp_root, odd_dir, feed):
+    for runs in (1, 2):
+        rows = getattr(q, f"reject_{feed}")(spark, odd_dir, curated_root=tmp_root).count()
+        assert rows and spark.read.json(f"{tmp_root}/rejects/{feed}").count() == runs * rows
+
+
+def test_table_queries_replace_their_table(spark, tmp_root, sf001):
+    tables = {"customer_dimension_load": "dim_customer_scd2", "fact_orders_build": "fact_orders",
+              "product_dimension_load": "dim_product_scd1", "fact_inventory_build": "fact_inventory"}
+    for query, table in tables.items():
+        for _ in range(2):
+            rows = getattr(q, query)(spark, sf001, curated_root=tmp_root).count()
+            assert rows and spark.read.parquet(f"{tmp_root}/{table}").count() == rows
+
+
+def test_incremental_fact_rerun_writes_nothing(spark, tmp_root, sf001):
+    def stored():
+        return {os.path.join(folder, f): os.stat(os.path.join(folder, f)).st_mtime_ns
+                for folder, _, files in os.walk(tmp_root) for f in files}
+
+    first = q.incremental_fact_orders(spark, sf001, fact_path=f"{tmp_root}/fact").count()
+    before = stored()
+    assert q.incremental_fact_orders(spark, sf001, fact_path=f"{tmp_root}/fact").count() == first
+    assert stored() == before
+
+
+@pytest.mark.parametrize("query", ["revenue_by_category", "revenue_by_brand", "top_products",
+                                   "top_products_per_category"])
+def test_product_reports_join_the_products_once(spark, sf001, query):
+    plan = getattr(q, query)(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2  # payments and products
 
 
 @pytest.mark.parametrize("cut", [dt.datetime(2025, 1, 1), dt.datetime(2026, 3, 15),
@@ -76,9 +137,10 @@ def test_partition_filter_reaches_scan(spark, tmp_root):
 
 
 def test_report_plans_stay_in_the_jvm(spark, sf001):
-    for name in ["monthly_revenue", "revenue_by_state", "co_purchased_products",
-                 "customer_dimension_load", "order_value_percentiles"]:
-        plan = getattr(q, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    frames = [getattr(q, name)(spark, sf001) for name in (
+        "monthly_revenue", "revenue_by_state", "co_purchased_products", "order_value_percentiles")]
+    for frame in [*frames, Warehouse(spark, sf001).customer_dimension()]:
+        plan = frame._jdf.queryExecution().executedPlan().toString()
         assert "EvalPython" not in plan and "PythonUDF" not in plan
 
 
@@ -93,7 +155,7 @@ def test_registered_tables_answer_sql(spark, tmp_root):
 
 
 def test_dimension_merge_plans_no_join(spark, sf001):
-    plan = q.customer_dimension_load(spark, sf001)._jdf.queryExecution().executedPlan() \
+    plan = Warehouse(spark, sf001).customer_dimension()._jdf.queryExecution().executedPlan() \
         .toString()
     assert "Join" not in plan
     assert plan.count("Exchange hashpartitioning") <= 2

@@ -65,6 +65,24 @@ def test_header_mismatch_raises(spark, tmp_root):
         landing.read_feed_files(spark, raw, "orders").collect()
 
 
+def test_feeds_may_leave_out_optional_columns(spark, tmp_root):
+    raw, out = os.path.join(tmp_root, "raw"), os.path.join(tmp_root, "landing")
+    _put(raw, "customers/customers_1.csv", CUSTOMERS_1, T1)
+    _put(raw, "products/products_1.csv",
+         "product_id,product_name,category,price\nP1,Kettle,Home,20.00\n", T1)
+    landing.land_feeds(spark, raw, out, os.path.join(tmp_root, "ck"))
+    customers = landing.read_landed(spark, out, "customers").collect()
+    assert len(customers) == len(CUSTOMERS_1.strip().splitlines()) - 1
+    assert {r.gender for r in customers} == {None}
+    product = landing.read_landed(spark, out, "products").first()
+    assert (product.category, product.brand, product.price) == ("Home", None, "20.00")
+    # a later export has the column
+    _put(raw, "customers/customers_2.csv", _with_gender(CUSTOMERS_2), T2)
+    landing.land_feeds(spark, raw, out, os.path.join(tmp_root, "ck"))
+    later = landing.read_landed(spark, out, "customers").where("source_file like '%_2.csv'")
+    assert {r.gender for r in later.collect()} == {"F"}
+
+
 def test_refresh_publishes_once_per_arrival(spark, tmp_root):
     raw, root = os.path.join(tmp_root, "raw"), os.path.join(tmp_root, "wh")
     _first_wave(raw)
