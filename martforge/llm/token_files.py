@@ -22,6 +22,7 @@ A file is a Parquet table with one row per block:
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -46,6 +47,8 @@ ROUNDS, SYMBOLS_A_ROUND, LEAST_USE = 4, 2048, 16
 HASH_BITS = 18
 #: Pieces of text whose ids a worker remembers, and characters encoded at once.
 REMEMBERED, AT_ONCE = 1_000_000, 1 << 22
+#: Words with one space or line feed between them, and no other white space.
+PLAIN = re.compile(r"\S++(?:[ \n]\S++)*+")
 
 BLOCK_SCHEMA = ("part int, block int, keys array<{key}>, stops array<long>, symbols binary, "
                 "width int, rules binary, lengths binary, first_symbol long, n_tokens long, before long")
@@ -56,10 +59,10 @@ class TextEncoder:
     """Ids of texts; a word's ids are looked up once for all its uses.
 
     No token of a byte-level tokenizer crosses from a word to the white space
-    after it, so a text whose white space is single spaces and line feeds is
-    the sum of its words, each with the character before it.  In the same way
-    a comma or full stop after letters is a token of its own.  Other texts are
-    encoded whole.
+    after it, so a text whose only white space is one space or line feed
+    between words is the sum of its words, each with the character before it.
+    In the same way a comma or full stop after letters is a token of its own.
+    Other texts are encoded whole.
     """
 
     def __init__(self, tokenizer: str):
@@ -96,7 +99,7 @@ class TextEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [f"\r{t}".replace("\n", " \n").split(" ")
-                 if len(t.split()) == t.count(" ") + t.count("\n") + 1 else None for t in texts]
+                 if PLAIN.fullmatch(t) else None for t in texts]
         if len(self.known) > REMEMBERED:
             self._forget()
         new = {p for pieces in split if pieces for p in pieces if p not in self.known}

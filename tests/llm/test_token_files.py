@@ -4,7 +4,7 @@ import random
 import numpy as np
 from tokenizers import Tokenizer
 
-from martforge.llm.token_files import (TOKENIZER, decoded, re_pair, read_token_files,
+from martforge.llm.token_files import (TOKENIZER, TextEncoder, decoded, re_pair, read_token_files,
                                        write_token_files)
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
@@ -24,6 +24,17 @@ def test_grammar_round_trip_and_random_access():
             assert part.tolist() == text
 
 
+def test_any_white_space_gives_the_ids_of_the_whole_text():
+    rng = random.Random(8)
+    texts = ["a\tb\tc\n\n", "a \rb", "\ra b"] + [
+        "".join(rng.choices(["a", "it's", "Two,", "3.", " ", " ", "\n", "\t", "\r", "\u00a0"], k=n))
+        for n in range(1, 13) for _ in range(400)]
+    tokenizer = Tokenizer.from_file(PATH)
+    got = TextEncoder(tokenizer.to_str()).encode(texts)
+    for text, ids in zip(texts, got, strict=True):
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_files_hold_the_tokenizers_ids_in_order(spark, documents, tmp_root):
     texts = ["One two, three. Four\nfive", "a  b", "\n x", " lead", "trail ", "tab\there", "", None,
              "a b c", "<|endoftext|> is text", "it's 'll. 5, x2. «q».", "a\r\nb", "é𝄞,. ,.",
