@@ -200,27 +200,40 @@ def near_duplicate_components(docs: DataFrame, key: str = "doc_id", text: str =
     """``(key, fingerprint, component)`` of every row of ``docs``.
 
     ``component`` is the smallest key (an integer) that can be reached over
-    links between fingerprints, the row's own included.  Null texts and texts
-    without words share fingerprint zero, which links like any other.
+    links between fingerprints, the row's own included, and null if no such row
+    has a key.  Rows that share a key, or have none, are linked by their texts
+    alone.  Null texts and texts without words share fingerprint zero, which
+    links like any other.
     """
     marks = stage(with_fingerprints(docs.withColumn(key, F.col(key).cast("long")), key, text,
                                     shingle), "fingerprints")
-    entries = stage(marks.groupBy("fingerprint").agg(F.min("key").alias("node")), "entries")
-    found = connected_components(link_fingerprints(entries, most_bits), "a", "b")
+    # nodes are numbered in order of their keys, which need not be distinct
+    entries = stage(marks.groupBy("fingerprint").agg(F.min("key").alias("first"))
+                    .sort(F.col("first").asc_nulls_last(), "fingerprint")
+                    .withColumn("node", F.monotonically_increasing_id()), "entries")
+    found = (connected_components(link_fingerprints(entries, most_bits), "a", "b")
+             .join(entries.select(F.col("node").alias("component"), F.col("first").alias("lowest")),
+                   "component"))
     groups = (entries.join(found, "node", "left")
-              .select("fingerprint", F.coalesce("component", "node").alias("component")))
+              .select("fingerprint", F.when(F.col("component").isNull(), F.col("first"))
+                      .otherwise(F.col("lowest")).alias("component")))
     return (marks.join(groups, "fingerprint")
             .select(F.col("key").alias(key), "fingerprint", "component"))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          shingle: int = SHINGLE, most_bits: int = MOST_BITS) -> DataFrame:
-    """One document of each component, the one with the smallest key, columns
-    unchanged.  Of several rows with that key one stays."""
-    found = near_duplicate_components(docs, key, text, shingle, most_bits)
-    first = free_name(docs, "first_of_component")
-    kept = found.where(F.col(key) == F.col("component")).select(F.col(key).alias(first)).distinct()
-    return docs.join(kept, F.col(key) == F.col(first), "left_semi").dropDuplicates([key])
+    """One row of each component, columns unchanged: one with the smallest key.
+
+    Keys only decide which row stays.  They may be null, which counts as the
+    largest, or repeat: rows are told apart by a number of their own.
+    """
+    row = free_name(docs, "row")
+    numbered = stage(docs.sort(F.col(key).asc_nulls_last(), F.xxhash64(text))
+                     .withColumn(row, F.monotonically_increasing_id()), "numbered")
+    found = near_duplicate_components(numbered, row, text, shingle, most_bits)
+    kept = found.where(F.col(row) == F.col("component")).select(row)
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:

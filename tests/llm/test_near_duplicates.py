@@ -83,3 +83,15 @@ def test_documents(documents):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3, 7]
     assert nd.near_duplicate_components(documents([])).count() == 0
+
+
+def test_null_and_repeated_keys(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(40)) for w in ("red", "green", "blue"))
+    rows = [(None, one), (None, two), (None, two), (5, three), (5, "short text"), (7, three), (3, "last")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in nd.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(None, one), (None, two), (5, three), (5, "short text"), (3, "last")], key=str)
+    found = nd.near_duplicate_components(docs).collect()
+    assert sorted((str(r.doc_id), str(r.component)) for r in found) == [
+        ("3", "3"), ("5", "5"), ("5", "5"), ("7", "5"), *[("None", "None")] * 3]
