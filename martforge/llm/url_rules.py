@@ -37,7 +37,10 @@ RULES = [
 #: Addresses that a page's head names as its own, or sends the reader on to.
 CANONICAL = (r"""(?i)<link\b[^>]*\brel=["']?canonical["']?[^>]*\bhref=["']?([^"'\s>]+)""",
              r"""(?i)<link\b[^>]*\bhref=["']?([^"'\s>]+)["']?[^>]*\brel=["']?canonical\b""",
-             r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*\burl=["']?([^"'\s>]+)""")
+             r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*\burl=["']?([^"'\s>]+)""",
+             r"""(?i)<meta\b[^>]*\burl=["']?([^"'\s>]+)[^>]*\bhttp-equiv=["']?refresh\b""")
+#: Address that a page's relative links start from, if not its own.
+BASE = r"""(?i)<base\b[^>]*\bhref=["']?([^"'\s>]+)"""
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -67,10 +70,42 @@ def fitting_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return found
 
 
+def _without_dots(path: Column) -> Column:
+    """An absolute path with its ``.`` and ``..`` segments carried out."""
+    parts = F.split(F.regexp_replace(path, r"/(\.\.?)$", "/$1/"), "/")
+    above = lambda done: F.slice(done, F.lit(1), F.greatest(F.size(done) - 1, F.lit(1)))
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == "..", above(done)).when(part == ".", done)
+        .otherwise(F.concat(done, F.array(part)))))
+    return F.when(path.contains("/."), F.array_join(kept, "/")).otherwise(path)
+
+
+def resolved(target: Column, base: Column) -> Column:
+    """``target`` as a full address, as a link on the page ``base`` means it.
+    A relative one is null if ``base`` has no host."""
+    part = lambda k: F.regexp_extract(base, r"^(([^:/?#]+:)//[^/?#]+)([^?#]*)", k)
+    site, scheme, path = part(1), part(2), part(3)
+    own, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"[?#].*$", 0)
+    folder = F.concat(F.lit("/"), F.regexp_extract(path, r"^/(.*/)", 1))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(site == "", F.lit(None))
+            .when(target.startswith("//"), F.concat(scheme, target))
+            .when(target.startswith("/"), F.concat(site, _without_dots(own), rest))
+            .when(target.startswith("?"), F.concat(site, path, target))
+            .when(target.startswith("#"), base)
+            .otherwise(F.concat(site, _without_dots(F.concat(folder, own)), rest)))
+
+
 def page_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """Links (url, alias) from canonical links and refresh redirects."""
+    """Links (url, alias) from canonical links and refresh redirects; relative
+    ones are resolved against the page's base or its own address."""
     found = F.array(*[F.regexp_extract(html, p, 1) for p in CANONICAL])
-    return (pages.select(F.col(url).alias("url"), F.explode(found).alias("alias"))
+    links = (pages.select(F.col(url).alias("url"), F.regexp_extract(html, BASE, 1).alias("base"),
+                          F.explode(found).alias("target"))
+             .where(F.col("target") != ""))
+    base = F.when(F.col("base") == "", F.col("url")).otherwise(resolved(F.col("base"), F.col("url")))
+    return (links.select("url", "target", base.alias("base"))
+            .select("url", resolved(F.col("target"), F.col("base")).alias("alias"))
             .where(F.col("alias").contains("://")))
 
 

@@ -41,3 +41,22 @@ def test_links_named_by_a_page(spark):
     table = spark.createDataFrame([("http://p.org", h) for h in html], "url string, html string")
     assert {r.alias for r in page_links(table).collect()} == {
         "http://a.org/x", "http://b.org/", "http://c.org/"}
+
+
+def test_relative_links_and_either_order_of_attributes(spark):
+    canonical = {
+        "/en/a": "http://p.org/en/a", "//b.net/es/a": "http://b.net/es/a",
+        "c?x=/../1": "http://p.org/d/c?x=/../1", "../e/./f": "http://p.org/e/f",
+        "../../..": "http://p.org/", "?y=2": "http://p.org/d/page?y=2",
+        "#top": "http://p.org/d/page?q=1", "https://z.org/../k": "https://z.org/../k", "mailto:a": None}
+    other = {
+        '<meta content="0; url=/r" http-equiv="refresh">': "http://p.org/r",
+        """<meta content="0;URL='//s.org/t'" http-equiv=refresh>""": "http://s.org/t",
+        "<meta http-equiv=refresh content='5; url=u'>": "http://p.org/d/u",
+        '<base href="/w/"><link rel="canonical" href="v">': "http://p.org/w/v",
+        '<meta content="url=/no" name="description"><p http-equiv="refresh">': None}
+    want = {f'<link rel="canonical" href="{k}">': v for k, v in canonical.items()} | other
+    table = spark.createDataFrame([("http://p.org/d/page?q=1", h) for h in want]
+                                  + [(u, '<link rel="canonical" href="/a">') for u in (None, "p")],
+                                  "url string, html string")
+    assert sorted(r.alias for r in page_links(table).collect()) == sorted(filter(None, want.values()))
