@@ -20,7 +20,13 @@ from martforge.llm.corpus import read_table
 ROUNDS = 8
 #: Days in 400 years, after which the calendar repeats, as two factors.
 CALENDAR = (189, 773)
+#: The same for days after the twelfth of a month.
+LATE_DAYS = (9, 9833)
 EPOCH = "1800-01-01"
+#: Country codes that have fewer than three digits, and those whose numbers
+#: have ten or nine digits after the code.
+SHORT_CODES = "[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
+TEN_DIGITS, NINE_DIGITS = "7|20|44|52|57|58|63|9[0128]", "27|3[134]|4[018]|5[16]|61|84|94|351|380|420|971"
 
 
 def _mixed(key: str, label: str, turn: int, value: Column) -> Column:
@@ -35,14 +41,14 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), 0)
 
 
-def permuted(value: Column, sizes: tuple[int, int], key: str, label: str) -> Column:
+def permuted(value: Column, sizes: tuple[int | Column, int | Column], key: str, label: str) -> Column:
     """A number below ``sizes[0] * sizes[1]`` mapped one to one onto another.
 
     It is written as two digits of those sizes; in turn, a keyed function of
     one digit is added to the other.
     """
     high, low = sizes
-    pair = F.struct(F.floor(value / low).cast("long").alias("a"),
+    pair = F.struct(F.call_function("div", value, F.lit(low)).alias("a"),
                     F.pmod(value, F.lit(low)).cast("long").alias("b"))
 
     def left(turn: int) -> Callable[[Column], Column]:
@@ -58,10 +64,14 @@ def permuted(value: Column, sizes: tuple[int, int], key: str, label: str) -> Col
     return _let(pair, lambda p: p["a"] * low + p["b"])
 
 
-def _number(digits: Column, count: int, key: str, label: str) -> Column:
-    """``count`` digits mapped one to one onto ``count`` digits."""
-    sizes = (10 ** (count // 2), 10 ** (count - count // 2))
-    return F.lpad(permuted(digits.cast("long"), sizes, key, label).cast("string"), count, "0")
+def _number(digits: Column, key: str, label: str) -> Column:
+    """Up to 18 digits mapped one to one onto as many digits."""
+    def renumber(digits: Column) -> Column:
+        count = F.length(digits)
+        power = lambda n: F.pow(F.lit(10), F.floor(n)).cast("long")
+        sizes = (power(count / 2), power((count + 1) / 2))
+        return F.lpad(permuted(digits.cast("long"), sizes, key, label).cast("string"), count, "0")
+    return _let(digits, renumber)
 
 
 def _luhn(digits: Column) -> Column:
@@ -85,20 +95,34 @@ def _refill(shape: Column, digits: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """Sixteen digits with a right check digit; the new number has one too."""
-    def renumber(digits: Column) -> Column:
-        body = _number(F.substring(digits, 1, 15), 15, key, "card")
-        check = lambda b: F.concat(b, F.pmod(10 - _luhn(F.concat(b, F.lit("0"))) % 10, F.lit(10))
-                                   .cast("string"))
-        return F.when(_luhn(digits) % 10 == 0, _refill(value, _let(body, check))).otherwise(value)
-    return _let(F.regexp_replace(value, "[^0-9]", ""), renumber)
+    """13 to 19 digits with a right check digit; the new number has one too.
+    A short number may follow a card of four times four digits."""
+    digits, first = F.regexp_replace(value, "[^0-9]", ""), lambda d, n: F.substr(d, F.lit(1), n)
+    grouped = value.rlike("^[0-9]{4}(?:[ -]?[0-9]{4}){3}[ -]")
+    card = _let(digits, lambda d: F.when(grouped & (_luhn(first(d, F.lit(16))) % 10 == 0), first(d, F.lit(16)))
+                .when(_luhn(d) % 10 == 0, d))
+    check = lambda b: F.concat(b, F.pmod(10 - _luhn(F.concat(b, F.lit("0"))) % 10, F.lit(10))
+                               .cast("string"))
+
+    def renumber(card: Column) -> Column:
+        body = _number(first(card, F.length(card) - 1), key, "card")
+        rest = F.substr(digits, F.length(card) + 1, F.lit(3))
+        return F.when(card.isNull(), value).otherwise(
+            _refill(value, F.concat(_let(body, check), rest)))
+    return _let(card, renumber)
 
 
 def _phone(value: Column, key: str) -> Column:
-    """North American number: the ten digits after the country code change."""
-    digits = F.regexp_replace(F.substring(value, 3, 99), "[^0-9]", "")
-    return F.concat(F.substring(value, 1, 2),
-                    _refill(F.substring(value, 3, 99), _number(digits, 10, key, "phone")))
+    """The digits after the country code or the leading zero change, in the
+    same way with either of them and with none."""
+    start = F.regexp_extract(value, rf"^(?:(?:\+|00)(?:{SHORT_CODES}|[0-9]{{3}})(?:[ .-]?\(0\))?"
+                                    r"|1[ .-]|\(?0)", 0)
+
+    def renumber(start: Column) -> Column:
+        shape = F.substr(value, F.length(start) + 1, F.length(value))
+        return F.concat(start, _refill(shape, _number(
+            F.regexp_replace(shape, "[^0-9]", ""), key, "phone")))
+    return _let(start, renumber)
 
 
 def _social_security(value: Column, key: str) -> Column:
@@ -125,13 +149,52 @@ def _address(value: Column, key: str) -> Column:
         permuted(number, (1 << 16, 1 << 16), key, "ip"), written)).otherwise(value)
 
 
+def _moved(day: Column, sizes: tuple[int, int], key: str, label: str) -> Column:
+    """A day's number moved within its 400 years."""
+    span = sizes[0] * sizes[1]
+    return (permuted(F.pmod(day, F.lit(span)), sizes, key, label) + F.floor(day / span) * span).cast("int")
+
+
+def _day(date: Column, key: str) -> Column:
+    """Another date of the calendar."""
+    start = F.lit(EPOCH).cast("date")
+    return F.date_add(start, _moved(F.datediff(date, start), CALENDAR, key, "date"))
+
+
+def _late_day(date: Column, key: str) -> Column:
+    """A date after the twelfth of its month moved to another such date."""
+    start = F.lit(EPOCH).cast("date")
+    month = lambda n: F.add_months(start, n.cast("int"))
+    # such days before the n-th month
+    before = lambda n: F.datediff(month(n), start) - 12 * n
+    n = (F.year(date) - F.year(start)) * 12 + F.month(date) - 1
+
+    def found(day: Column) -> Column:
+        near = F.floor(day * 4800 / (LATE_DAYS[0] * LATE_DAYS[1]))
+        months = F.filter(F.array(near - 1, near, near + 1), lambda n: before(n) <= day)
+        return _let(F.array_max(months), lambda n: F.date_add(month(n), (day - before(n) + 12).cast("int")))
+    return _let(_moved(before(n) + F.dayofmonth(date) - 13, LATE_DAYS, key, "late day"), found)
+
+
 def _date(value: Column, key: str) -> Column:
-    """ISO date of the calendar; it moves within its 400 years."""
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(EPOCH).cast("date"))
-    span = CALENDAR[0] * CALENDAR[1]
-    new = permuted(F.pmod(day, F.lit(span)), CALENDAR, key, "date") + F.floor(day / span) * span
-    return F.coalesce(F.date_format(F.date_add(F.lit(EPOCH).cast("date"), new.cast("int")),
-                                    "yyyy-MM-dd"), value)
+    """ISO date of the calendar."""
+    return F.coalesce(F.date_format(_day(F.try_to_date(value, "yyyy-MM-dd"), key), "yyyy-MM-dd"), value)
+
+
+def _written_date(value: Column, key: str) -> Column:
+    """Day, month and year; month, day and year if only that is a date."""
+    parts, mark = F.split(value, "[./-]"), F.regexp_extract(value, "[./-]", 0)
+    read = lambda day, month: F.try_to_date(F.concat_ws(
+        "-", F.get(parts, 2), F.lpad(F.get(parts, month), 2, "0"), F.lpad(F.get(parts, day), 2, "0")),
+        "yyyy-MM-dd")
+
+    def written(date: Column, first: str, second: str) -> Column:
+        part = lambda d, x: F.when(F.length(value) == 10, F.date_format(d, 2 * x)).otherwise(
+            F.date_format(d, x))
+        return _let(date, lambda d: F.concat(
+            part(d, first), mark, part(d, second), mark, F.date_format(d, "yyyy")))
+    return F.coalesce(written(_day(read(0, 1), key), "d", "M"),
+                      written(_late_day(read(1, 0), key), "M", "d"), value)
 
 
 def _email(value: Column, key: str) -> Column:
@@ -166,11 +229,20 @@ def _email(value: Column, key: str) -> Column:
 #: part of a longer number or word.
 FORMATS: list[tuple[str, str, Callable[[Column, str], Column]]] = [
     ("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _email),
-    ("card", r"[0-9]{4}(?:[ -]?[0-9]{4}){3}", _card),
-    ("phone", r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}", _phone),
+    ("card", r"[0-9]{4}(?:[ -]?[0-9]{4}){3}(?:[ -][0-9]{1,3}(?![ -]?[0-9]))?|[1-9][0-9]{12,18}"
+             r"|[0-9]{4}[ -][0-9]{6}[ -][0-9]{4,5}|[0-9]{4}(?:[ -][0-9]{3}){3}", _card),
     ("ssn", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security),
     ("date", r"[0-9]{4}-[0-9]{2}-[0-9]{2}", _date),
+    ("written date", "|".join(rf"[0-9]{{1,2}}{m}[0-9]{{1,2}}{m}[0-9]{{4}}" for m in ("/", r"\.", "-")),
+     _written_date),
     ("ip", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _address),
+    ("phone", r"\+1[ .-]?(?:\([0-9]{3}\)|[0-9]{3})[ .-]?[0-9]{3}[ .-]?[0-9]{4}", _phone),
+    ("foreign phone", r"(?:\+|00(?=[0-9]{1,3}[ .(-]))(?:"
+     rf"(?:{TEN_DIGITS})(?:[ .-]?\(0\))?(?:[ ./-]?[0-9]){{10}}"
+     rf"|(?:{NINE_DIGITS})(?:[ .-]?\(0\))?(?:[ ./-]?[0-9]){{9}}"
+     r"|[2-9][0-9]{0,2}(?:[ .-]?\([0-9]{1,5}\))?(?:[ ./-]?[0-9]){6,12}(?<=[0-9]{2}))", _phone),
+    ("national phone", r"(?:1[ .-])?(?:\([2-9][0-9]{2}\)[ .-]?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}"
+     r"|(?:\(0[1-9][0-9]{0,3}\) ?|0[1-9][0-9]{0,3}[ ./-])[0-9](?:[ .-]?[0-9]){5,8}(?<=[0-9]{2})", _phone),
 ]
 FOUND = r"(?<![\p{L}\p{N}.+-])(?:" + "|".join(p for _, p, _ in FORMATS) + r")(?![\p{L}\p{N}]|[.-][0-9])"
 

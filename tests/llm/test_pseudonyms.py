@@ -49,5 +49,47 @@ def test_values_keep_their_format_and_stay_linked(spark, documents):
     assert all(other[i] != got[i] for i in range(len(VALUES)))
 
 
+#: Values that follow other conventions, by format.
+OTHERS = {
+    "378282246310005": r"\d{15}", "3782 822463 10005": r"\d{4} \d{6} \d{5}", "4222222222222": r"\d{13}",
+    "6304000000000000000": r"\d{19}", "(212) 555-0100": r"\(\d{3}\) \d{3}-\d{4}",
+    "212-555-0100": r"\d{3}-\d{3}-\d{4}", "+44 20 7946 0958": r"\+44 \d\d \d{4} \d{4}",
+    "+44 (0)20 7946 0958": r"\+44 \(0\)\d\d \d{4} \d{4}", "020 7946 0958": r"0\d\d \d{4} \d{4}",
+    "+33 1 99 00 12 34": r"\+33 \d \d\d \d\d \d\d \d\d", "+358 9 1234567": r"\+358 \d \d{7}",
+    "03/12/1985": r"\d\d/\d\d/\d{4}", "12.03.1985": r"\d\d\.\d\d\.\d{4}", "12/25/1985": r"\d\d/\d\d/\d{4}",
+    "3-1-1985": r"\d{1,2}-\d{1,2}-\d{4}",
+}
+
+
+def test_values_of_other_conventions(documents):
+    same = ["378282246310006", "31/31/1985", "1.5.20", "978 pages 12 34"]
+    near = ["4111 1111 1111 1111 123", "4111 1111 1111 1111", "+1 212 555 0100"]
+    docs = documents([f"{v}, then ({v})" for v in OTHERS] + same + near)
+    got = [r.text for r in pseudonymise(docs, "secret").orderBy("doc_id").collect()]
+    new = {}
+    for (value, shape), text in zip(OTHERS.items(), got):
+        first, second = re.fullmatch(r"(.*), then \((.*)\)", text).groups()
+        assert first == second != value and re.fullmatch(shape, first), (value, text)
+        new[value] = first
+    assert got[len(OTHERS):][:len(same)] == same
+    assert all(luhn(v) for v in list(new.values())[:4])
+    figures = lambda text: re.sub(r"\D", "", text)
+    assert got[-3] == got[-2] + " 123"
+    assert figures(got[-1])[1:] == figures(new["(212) 555-0100"]) == figures(new["212-555-0100"])
+    assert figures(new["+44 20 7946 0958"])[2:] == figures(new["020 7946 0958"])[1:]
+
+
+def test_other_conventions_are_one_to_one(spark):
+    day = F.date_add(F.lit("1800-01-01").cast("date"), F.col("id").cast("int"))
+    texts = {"dd/MM/yyyy": F.lit(True), "MM/dd/yyyy": F.dayofmonth(day) > 12}
+    for form, chosen in texts.items():
+        days = spark.range(146_097).where(chosen).select(F.date_format(day, form).alias("text"))
+        assert pseudonymise(days, "k").exceptAll(days).count() == 0
+    for start, count in (("(212) 555-", 4), ("+44 20 7946 ", 4), ("37828224631", 4)):
+        numbers = spark.range(10 ** count).select(
+            F.concat(F.lit(start), F.lpad(F.col("id").cast("string"), count, "0")).alias("text"))
+        assert pseudonymise(numbers, "k").distinct().count() == 10 ** count
+
+
 def test_empty_table(documents):
     assert pseudonymise(documents([]), "k").count() == 0
