@@ -19,6 +19,7 @@ load is the same code with an empty dimension.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,12 +29,16 @@ from martforge.functions.parsing import utc_date
 from martforge.sources.feeds import CUSTOMERS
 
 CUSTOMER_COLUMNS = list(CUSTOMERS.columns)
-DIMENSION_COLUMNS = CUSTOMER_COLUMNS + [
-    "record_hash", "effective_start_date", "effective_end_date", "current_flag",
-    "processed_timestamp"]
 REQUIRED = ("customer_id", "customer_name", "email")
 
 
+def event_schema() -> str:
+    """DDL schema of the run events, for reading them back."""
+    return ("customer_id string, customer_name string, email string, city string, state string, "
+            "gender string, source_file string, file_time timestamp, complete boolean, "
+            "record_hash string, run_date date")
+
+
 def dimension_schema() -> str:
     """DDL schema of the Type 2 customer dimension, for reading it back."""
     return ("customer_id string, customer_name string, email string, city string, "
@@ -71,29 +76,34 @@ def run_events(raw_customers: DataFrame, after: dt.datetime | None = None,
                           utc_date("file_time").alias("run_date"))
 
 
-def merge_runs(dim: DataFrame | None, events: DataFrame) -> DataFrame:
+VERSION_COLUMNS = ["record_hash", "effective_start_date", "effective_end_date", "current_flag",
+                   "processed_timestamp"]
+
+
+def merge_runs(dim: DataFrame | None, events: DataFrame, key: str = "customer_id",
+               columns: Sequence[str] = tuple(CUSTOMER_COLUMNS)) -> DataFrame:
     """The dimension after applying the runs whose events are given.
 
     Closed history passes through untouched.  Current versions are the seed
     state per key; the complete events follow in file order.  Returns all
-    versions, in the dimension's column order.
+    versions: ``columns``, the key among them, then the version's own columns.
     """
     ev = (events.where(F.col("complete"))
-          .select(*CUSTOMER_COLUMNS, "record_hash",
+          .select(*columns, "record_hash",
                   F.col("run_date").alias("effective_start_date"),
                   F.col("file_time").alias("processed_timestamp"),
                   F.col("file_time").alias("_t"), F.col("source_file").alias("_f"),
                   F.lit(1).alias("_new")))
     if dim is not None:
-        closed = dim.where(F.col("current_flag") != "Y").select(*DIMENSION_COLUMNS)
+        closed = dim.where(F.col("current_flag") != "Y").select(*columns, *VERSION_COLUMNS)
         seeds = (dim.where(F.col("current_flag") == "Y")
-                 .select(*CUSTOMER_COLUMNS, "record_hash", "effective_start_date",
+                 .select(*columns, "record_hash", "effective_start_date",
                          "processed_timestamp",
                          F.lit(None).cast("timestamp").alias("_t"),
                          F.lit(None).cast("string").alias("_f"),
                          F.lit(0).alias("_new")))
         ev = seeds.unionByName(ev)
-    order = Window.partitionBy("customer_id").orderBy(
+    order = Window.partitionBy(key).orderBy(
         F.col("_t").asc_nulls_first(), F.col("_f").asc_nulls_first())
     opened = (ev.withColumn("_prev", F.lag("record_hash").over(order))
               .where((F.col("_new") == 0) | F.col("_prev").isNull()
@@ -103,7 +113,7 @@ def merge_runs(dim: DataFrame | None, events: DataFrame) -> DataFrame:
                 .withColumn("current_flag",
                             F.when(F.col("effective_end_date").isNull(), F.lit("Y"))
                             .otherwise(F.lit("N")))
-                .select(*DIMENSION_COLUMNS))
+                .select(*columns, *VERSION_COLUMNS))
     if dim is not None:
         versions = closed.unionByName(versions)
     return versions
@@ -168,6 +178,24 @@ def customer_runs(raw_customers: DataFrame) -> DataFrame:
                         "file_time", utc_date("file_time").alias("run_date"))
 
 
+def insert_runs(dim: DataFrame, events: DataFrame, new: DataFrame) -> DataFrame:
+    """The dimension after runs that belong anywhere in its history.
+
+    ``events`` holds the events of every run, those of ``new`` included.  The
+    history of each customer that a new run names is told again from all of
+    its events; the others keep their versions.
+    """
+    named = new.where(F.col("complete")).select("customer_id").distinct()
+    return (dim.join(named, "customer_id", "left_anti")
+            .unionByName(merge_runs(None, events.join(named, "customer_id", "left_semi"))))
+
+
+def latest_complete(events: DataFrame) -> DataFrame:
+    """Ids of the customers whose newest row has all required fields."""
+    newest = F.max_by("complete", F.struct("file_time", "source_file"))
+    return events.groupBy("customer_id").agg(newest.alias("complete")).where("complete").select("customer_id")
+
+
 def change_classes(raw_customers: DataFrame) -> DataFrame:
     """For each run, classify every key in its snapshot or with a current
     version before it as NEW, CHANGED, UNCHANGED or ABSENT.
@@ -288,8 +316,10 @@ def new_keys(dim: DataFrame, snapshot: DataFrame, run_date: dt.date, run_ts: dt.
 
 
 def merge_snapshot(dim: DataFrame | None, snapshot: DataFrame, run_date: dt.date,
-                   run_ts: dt.datetime) -> DataFrame:
+                   run_ts: dt.datetime, key: str = "customer_id",
+                   tracked=("customer_name", "email", "city", "state"),
+                   columns=tuple(CUSTOMER_COLUMNS)) -> DataFrame:
     """The next dimension after one clean snapshot (no joins: one shuffle by
     key and ordered windows).  Equals carry_forward + expire + new_versions
     + new_keys, and merging the same snapshot again changes nothing."""
-    return merge_runs(dim, snapshot_events(snapshot, run_date, run_ts))
+    return merge_runs(dim, snapshot_events(snapshot, run_date, run_ts, tracked), key, columns)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators import controls, facts, quality, scd
 from martforge.plans.warehouse import Warehouse
+from martforge.session import stage
 from martforge.sources import sinks
 from martforge.sources.feeds import FEEDS
 
@@ -39,46 +40,87 @@ def _observed(df: DataFrame, name: str) -> tuple[DataFrame, Observation]:
     return df.observe(obs, F.count(F.lit(1)).alias("n")), obs
 
 
+def _staged(df: DataFrame, name: str) -> tuple[DataFrame, int]:
+    """A table written for the steps after it, and its rows as written: a task
+    that runs again after a lost executor counts once, unlike before a shuffle."""
+    df, obs = _observed(df, f"valid_{name}")
+    return stage(df, f"clean-{name}"), obs.get["n"]
+
+
+FILE = ["source_file", "file_time"]
+#: ``events``: the file's run events are stored beside the table.
+MERGED_FILES = "source_file string, file_time timestamp, events boolean"
+
+
+class MissingHistoryError(RuntimeError):
+    """Stored tables lack files that a late one would have to be merged with."""
+
+
+def merged_files_path(path: str) -> str:
+    return f"{path.rstrip('/')}_files"
+
+
+def events_path(path: str) -> str:
+    return f"{path.rstrip('/')}_events"
+
+
+def read_events(spark: SparkSession, path: str) -> DataFrame:
+    """Each customer's row of every file merged into the dimension at ``path``."""
+    return spark.read.schema(f"{scd.event_schema()}, run string").parquet(events_path(path))
+
+
+def _keep_events(spark: SparkSession, raw_customers: DataFrame, files: DataFrame, path: str) -> DataFrame:
+    """Store the events of ``files``, one folder for each, and return them.
+    Storing a file again replaces its own folder."""
+    run = F.concat_ws("-", F.unix_micros("file_time"), F.sha2("source_file", 256))
+    events = scd.run_events(raw_customers.join(files, FILE, "left_semi")).withColumn("run", run)
+    sinks.write_partitioned(events, events_path(path), ["run"], dynamic=True)
+    return read_events(spark, path).join(files.select(run.alias("run")), "run", "left_semi")
+
+
 def merged_customer_dimension(spark: SparkSession, raw_customers: DataFrame,
                               path: str) -> DataFrame:
-    """The next customer dimension from the stored one and the raw files.
+    """The next customer dimension from the stored one and the files in ``raw_customers``.
 
     First load only when no dimension exists; a half-written one is finished
     from its staged copy, and one that cannot be read raises.  Files that are
-    all newer than the stored history are merged into it.  If any other file
-    is new, one that arrived late or shares its time with a merged one, the
-    history is built again from all files.
+    all newer than the stored history are merged into its current versions.
+
+    Any other new file, one that arrived late or shares its time with a merged
+    one, can change versions anywhere in the history of the customers it names.
+    They are told again from the events kept of every merged file, so files
+    merged before may be gone from ``raw_customers``.  If the events of such a
+    file were never kept, this raises and nothing changes.
     """
     sinks.recover_table(spark, path)
     stored = sinks.read_table(spark, path, scd.dimension_schema())
-    if stored is None:
-        return scd.build_dimension(raw_customers)
     merged = sinks.read_log(spark, merged_files_path(path), MERGED_FILES)
-    new = raw_customers.select("source_file", "file_time").distinct().join(
-        merged, ["source_file", "file_time"], "left_anti")
+    files = raw_customers.select(*FILE).distinct()
+    new = files.join(merged, FILE, "left_anti").checkpoint()
+    if stored is not None and new.isEmpty():
+        return stored
+    kept = merged.where(F.coalesce("events", F.lit(False)))
+    added = _keep_events(spark, raw_customers, files.join(kept, FILE, "left_anti").checkpoint(), path)
     first = new.agg(F.min("file_time")).first()[0]
-    newest = max(filter(None, (scd.high_water_mark(stored),
+    newest = max(filter(None, (stored and scd.high_water_mark(stored),
                                merged.agg(F.max("file_time")).first()[0])), default=None)
-    if first is None:
-        return stored
-    if newest is None or first <= newest:
-        return scd.build_dimension(raw_customers)
-    return scd.merge_runs(stored, scd.run_events(raw_customers, after=first))
-
-
-MERGED_FILES = "source_file string, file_time timestamp"
-
-
-def merged_files_path(path: str) -> str:
-    return f"{path.rstrip('/')}_files"
+    if stored is not None and newest is not None and first > newest:
+        return scd.merge_runs(stored, added.join(new, FILE, "left_semi"))
+    events = read_events(spark, path)
+    lost = merged.join(kept, FILE, "left_anti").join(files, FILE, "left_anti").select("file_time")
+    if stored is not None:  # runs that opened a version but are in no log
+        opened = stored.select(F.col("processed_timestamp").alias("file_time")).distinct()
+        lost = lost.unionByName(opened.join(events, "file_time", "left_anti"))
+    if times := [str(r[0]) for r in lost.distinct().orderBy("file_time").limit(5).collect()]:
+        raise MissingHistoryError(f"{path}: no events are kept of the customer files of {', '.join(times)}")
+    return scd.merge_runs(None, events) if stored is None else scd.insert_runs(stored, events, added)
 
 
 def record_merged_files(spark: SparkSession, raw_customers: DataFrame, path: str) -> None:
     """Note which customer files the published dimension holds."""
-    merged = sinks.read_log(spark, merged_files_path(path), MERGED_FILES)
-    new = raw_customers.select("source_file", "file_time").distinct().join(
-        merged, ["source_file", "file_time"], "left_anti")
-    sinks.append_log(new, merged_files_path(path))
+    merged = sinks.read_log(spark, merged_files_path(path), MERGED_FILES).where("events")
+    new = raw_customers.select(*FILE).distinct().join(merged, FILE, "left_anti")
+    sinks.append_log(new.withColumn("events", F.lit(True)), merged_files_path(path))
 
 
 def publish_customers(warehouse: Warehouse, path: str) -> DataFrame:
@@ -115,7 +157,8 @@ def load_tables(spark: SparkSession, warehouse: Warehouse, curated_root: str,
     dim = publish_customers(warehouse, paths["dim_customer_scd2"])
     n_dim = dim.count()
     counts["customers"]["target"] = n_dim
-    counts["customers"]["valid"] = warehouse.clean("customers").count()
+    counts["customers"]["valid"] = scd.latest_complete(
+        read_events(spark, paths["dim_customer_scd2"])).count()
     current = scd.current_versions(dim)
 
     # Product dimension (Type 1): replaced whole.
@@ -126,20 +169,20 @@ def load_tables(spark: SparkSession, warehouse: Warehouse, curated_root: str,
     products = spark.read.parquet(paths["dim_product_scd1"])
 
     # Order fact, partitioned by year and month.
-    orders, ord_obs = _observed(warehouse.clean("orders"), "valid_orders")
-    payments, pay_obs = _observed(warehouse.clean("payments"), "valid_payments")
+    orders, n_orders = _staged(warehouse.clean("orders"), "orders")
+    payments, n_payments = _staged(warehouse.clean("payments"), "payments")
     fact, fact_obs = _observed(facts.fact_orders(orders, current, products, payments, run_ts),
                                "fact_orders")
     sinks.write_partitioned(fact, paths["fact_orders"], ["year", "month"])
     n_fact = fact_obs.get["n"]
-    counts["orders"].update(valid=ord_obs.get["n"], target=n_fact)
-    counts["payments"].update(valid=pay_obs.get["n"], target=n_fact)
+    counts["orders"].update(valid=n_orders, target=n_fact)
+    counts["payments"].update(valid=n_payments, target=n_fact)
 
     # Inventory fact.
-    inventory, inv_obs = _observed(warehouse.clean("inventory"), "valid_inventory")
+    inventory, n_inventory = _staged(warehouse.clean("inventory"), "inventory")
     fi, fi_obs = _observed(facts.fact_inventory(inventory, products, run_ts), "fact_inventory")
     sinks.write_snapshot(fi, paths["fact_inventory"])
-    counts["inventory"].update(valid=inv_obs.get["n"], target=fi_obs.get["n"])
+    counts["inventory"].update(valid=n_inventory, target=fi_obs.get["n"])
 
     recon = controls.reconciliation_rows(spark, counts, run_ts)
     sinks.append_log(recon, paths["reconciliation"])

@@ -15,6 +15,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.operators import quality, scd
 from martforge.plans import analytics, learning, pipeline, reports
@@ -102,6 +103,22 @@ def customer_dimension_load(spark, source_dir, curated_root=None) -> DataFrame:
     return sinks.read_table(spark, path, scd.dimension_schema())
 
 
+def late_customer_file(spark, source_dir, late_file: str | None = None,
+                       curated_root=None) -> DataFrame:
+    """The stored dimension history after one customer file came last, whatever
+    its own time: the other files are loaded first and are then no longer read.
+    ``late_file`` is a ``source_file``, by default the one before the newest."""
+    path = _paths(spark, curated_root)["dim_customer_scd2"]
+    raw = _wh(spark, source_dir).raw("customers")
+    if late_file is None:
+        newest = scd.customer_runs(raw).orderBy(F.desc("run_idx")).select("source_file").take(2)
+        late_file = newest[-1][0] if newest else ""
+    late = F.col("source_file") == late_file
+    for files in (raw.where(~late), raw.where(late)):
+        pipeline.publish_customers(Warehouse(spark, raw={"customers": files}), path)
+    return sinks.read_table(spark, path, scd.dimension_schema())
+
+
 def current_customers(spark, source_dir) -> DataFrame:
     """The current version of every customer ever loaded into the Type 2 dimension."""
     return _wh(spark, source_dir).current_customers()

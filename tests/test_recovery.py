@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martforge.functions.money import rev
@@ -63,6 +65,33 @@ def test_late_files_and_files_of_one_time(spark, tmp_root):
         assert load(spark, raw, path) == full(raw)  # a rerun changes nothing
 
 
+def test_any_late_file_gives_the_full_history_from_stored_tables_alone(spark, tmp_root):
+    days = {1: "X", 5: "Y", 9: "Y", 12: "X"}
+    files = {d: snapshot(spark, d, city) for d, city in days.items()}
+    files[9] = files[9].where("customer_id != 'C1'")
+    everything = full(reduce(DataFrame.union, files.values()))
+    for late in days:
+        path = f"{tmp_root}/dim-{late}"
+        load(spark, reduce(DataFrame.union, [f for d, f in files.items() if d != late]), path)
+        for _ in range(2):  # merging it again changes nothing
+            assert load(spark, files[late], path) == everything
+
+
+def test_late_file_raises_where_earlier_files_left_no_events(spark, tmp_root):
+    path = f"{tmp_root}/dim"
+    stored = scd.build_dimension(snapshot(spark, 10, "X"))
+    sinks.write_snapshot(stored, path)
+    with pytest.raises(pipeline.MissingHistoryError):
+        load(spark, snapshot(spark, 5, "Y"), path)
+    assert spark.read.parquet(path).exceptAll(stored).isEmpty()
+
+
+@pytest.mark.parametrize("late", ["customers/customers_2026-01-01.csv", None])
+def test_late_customer_file_equals_a_load_in_order(spark, odd_dir, late):
+    got, want = q.late_customer_file(spark, odd_dir, late), q.customer_dimension_load(spark, odd_dir)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     got = connected_components(links, "a", "b")
