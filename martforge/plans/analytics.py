@@ -13,18 +13,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
-from martforge.functions.money import cents, money_sum, rev
+from martforge.functions.money import cents, money_less, money_sum, money_total, rev, share_pct
 from martforge.plans.reports import of_known_products
 
 
-def _ratio_pct(num: Column, den: Column, places: int = 2) -> Column:
-    n = (num * F.lit(100)).cast(DecimalType(30, 10))
-    d = den.cast(DecimalType(30, 10))
-    return F.when(d != 0, F.round(F.try_divide(n, d), places)).cast("double")
-
-
 def daily_revenue(f: DataFrame) -> DataFrame:
     """Order rows, units and revenue per order date (null date is a group)."""
     return (f.groupBy("order_date")
@@ -131,7 +124,7 @@ def _month_sums(f: DataFrame) -> DataFrame:
 def running_monthly_revenue(f: DataFrame) -> DataFrame:
     """Monthly revenue and the running total (a window over the few month rows)."""
     m = _month_sums(f)
-    run = F.sum("_s").over(Window.orderBy("year", "month").rowsBetween(
+    run = money_total("_s", Window.orderBy("year", "month").rowsBetween(
         Window.unboundedPreceding, 0))
     return (m.select("year", "month", cents(F.col("_s")).alias("revenue"),
                      cents(run).alias("cumulative_revenue"))
@@ -145,7 +138,7 @@ def month_over_month_growth(f: DataFrame) -> DataFrame:
     j = m.join(prev, "_k", "left")
     return (j.select("year", "month", cents(F.col("_s")).alias("revenue"),
                      cents(F.col("_p")).alias("previous_revenue"),
-                     _ratio_pct(F.col("_s") - F.col("_p"), F.col("_p")).alias("growth_pct"))
+                     share_pct(money_less("_s", "_p"), "_p").alias("growth_pct"))
             .orderBy("year", "month"))
 
 

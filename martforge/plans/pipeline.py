@@ -102,7 +102,7 @@ def merged_customer_dimension(spark: SparkSession, raw_customers: DataFrame,
     kept = merged.where(F.coalesce("events", F.lit(False)))
     added = _keep_events(spark, raw_customers, files.join(kept, FILE, "left_anti").checkpoint(), path)
     first = new.agg(F.min("file_time")).first()[0]
-    newest = max(filter(None, (stored and scd.high_water_mark(stored),
+    newest = max(filter(None, (stored is not None and scd.high_water_mark(stored),
                                merged.agg(F.max("file_time")).first()[0])), default=None)
     if stored is not None and newest is not None and first > newest:
         return scd.merge_runs(stored, added.join(new, FILE, "left_semi"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.functions.money import cents, exact, money_sum, rev, share_pct
+from martforge.functions.money import money_mean, money_sum, money_total, rev, share_pct
 
 
 def total_revenue(f: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def revenue_by_gender(f: DataFrame, c: DataFrame) -> DataFrame:
 
 def average_order_value(f: DataFrame) -> DataFrame:
     """Mean amount per order row over finite amounts, rounded to cents."""
-    return f.agg(cents(F.avg(exact("total_amount"))).alias("average_order_value"))
+    return f.agg(money_mean("total_amount").alias("average_order_value"))
 
 
 def best_month(f: DataFrame) -> DataFrame:
@@ -123,7 +123,7 @@ def city_revenue_share(f: DataFrame) -> DataFrame:
     the per-city sums (one row per city after the aggregate), so the fact is
     scanned once."""
     by_city = f.groupBy("city").agg(money_sum("total_amount").alias("_s"))
-    with_total = by_city.withColumn("_t", F.sum("_s").over(Window.partitionBy()))
+    with_total = by_city.withColumn("_t", money_total("_s", Window.partitionBy()))
     return (with_total
             .select("city", share_pct(F.col("_s"), F.col("_t")).alias("revenue_percentage"))
             .orderBy(F.desc_nulls_last("revenue_percentage"), F.asc_nulls_last("city")))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from martforge.functions.money import rev
 from martforge.operators import scd
 from martforge.operators.components import connected_components
-from martforge.plans import learning, pipeline
+from martforge.plans import analytics, learning, pipeline, reports
 from martforge.plans import queries as q
 from martforge.sources import sinks
 
@@ -98,10 +98,23 @@ def test_long_chain_is_one_component(spark):
     assert got.count() == 301 and got.where("component = 0").count() == 301
 
 
-def test_huge_amounts_count(spark):
-    df = spark.createDataFrame([(1e30,), (2.0,), (float("nan"),), (float("inf"),)], "x double")
-    assert df.agg(rev("x")).first()[0] == pytest.approx(1e30)
-    assert df.where("x < 10").agg(rev("x")).first()[0] == 2.0
+def test_large_amounts_count_in_every_figure(spark):
+    amounts = [1e27, 5.0, 5.25, None, float("nan"), float("inf")]
+    for order in (amounts, amounts[::-1]):
+        f = spark.createDataFrame([(x, f"c{i}", 2026, 1 + i) for i, x in enumerate(order)],
+                                  "total_amount double, city string, year int, month int")
+        assert f.agg(rev("total_amount")).first()[0] == 1e27
+        assert reports.average_order_value(f).first()[0] == pytest.approx(1e27 / 3)
+        shares = {order[int(r[0][1:])]: r[1] for r in reports.city_revenue_share(f).collect()}
+        assert (shares[1e27], shares[5.0], shares[None]) == (100.0, 0.0, None)
+        running = analytics.running_monthly_revenue(f).collect()
+        assert running[-1].cumulative_revenue == 1e27
+        growth = {r.month: r.growth_pct for r in analytics.month_over_month_growth(f).collect()}
+        at = 1 + order.index(5.25)
+        assert growth[at] == (5.0 if order is amounts else None)
+    f = spark.createDataFrame([(1e18,), (0.01,), (-1e18,), (1e17,), (1e29,), (-1e29,)], "x double")
+    assert f.agg(rev("x")).first()[0] == 1e17 + 0.01
+    assert f.where("x < 10 AND x > 0").agg(rev("x")).first()[0] == 0.01
 
 
 def test_forecast_has_products_first_sold_this_week(spark):
