@@ -70,33 +70,45 @@ def clean_customers(raw: DataFrame) -> DataFrame:
         *CUSTOMERS.columns, "source_file", "file_time")
 
 
+def typed_products(df: DataFrame) -> DataFrame:
+    """Product text to types; id, name and category present and a price that
+    reads as a number above 0 (NaN ranks above every number, so stays)."""
+    typed = df.withColumn("price", number_text("price"))
+    return (_require(typed, ["product_id", "product_name", "category", "price"])
+            .where(F.isnan("price") | (F.col("price") > 0)))
+
+
 def clean_products(raw: DataFrame) -> DataFrame:
-    """Newest row per product_id; id, name and category present and a price
-    that reads as a number above 0 (NaN ranks above every number, so stays)."""
+    """Newest row per product_id that :func:`typed_products` keeps."""
     kept = dedupe_newest(raw, PRODUCTS.key, PRODUCTS.tiebreak)
-    typed = kept.withColumn("price", number_text("price"))
-    return (_require(typed, ["product_id", "product_name", "category", "price"])
-            .where(F.isnan("price") | (F.col("price") > 0))
-            .select(*PRODUCTS.columns, "source_file", "file_time"))
+    return typed_products(kept).select(*PRODUCTS.columns, "source_file", "file_time")
+
+
+def typed_orders(df: DataFrame) -> DataFrame:
+    """Order text to types; ids present and quantity above 0.  An unreadable
+    order_date is null and the order stays."""
+    typed = df.withColumns({"quantity": int_text("quantity"), "order_date": date_text("order_date")})
+    return (_require(typed, ["order_id", "customer_id", "product_id", "quantity"])
+            .where(F.col("quantity") > 0))
 
 
 def clean_orders(raw: DataFrame) -> DataFrame:
-    """Newest row per order_id (a resent order takes its newest version);
-    ids present and quantity above 0.  An unreadable order_date is null and
-    the order stays."""
+    """Newest row per order_id (a resent order takes its newest version) that
+    :func:`typed_orders` keeps."""
     kept = dedupe_newest(raw, ORDERS.key, ORDERS.tiebreak)
-    typed = kept.withColumns({"quantity": int_text("quantity"),
-                              "order_date": date_text("order_date")})
-    return (_require(typed, ["order_id", "customer_id", "product_id", "quantity"])
-            .where(F.col("quantity") > 0)
-            .select(*ORDERS.columns, "source_file", "file_time"))
+    return typed_orders(kept).select(*ORDERS.columns, "source_file", "file_time")
+
+
+def typed_payments(df: DataFrame) -> DataFrame:
+    """Payments with all four fields present."""
+    return _require(df, PAYMENTS.columns)
 
 
 def clean_payments(raw: DataFrame) -> DataFrame:
     """Newest row per payment_id with all four fields present; status and
     mode text is neither checked nor normalised."""
     kept = dedupe_newest(raw, PAYMENTS.key, PAYMENTS.tiebreak)
-    return _require(kept, PAYMENTS.columns).select(*PAYMENTS.columns, "source_file", "file_time")
+    return typed_payments(kept).select(*PAYMENTS.columns, "source_file", "file_time")
 
 
 def type_inventory(df: DataFrame) -> DataFrame:
@@ -118,10 +130,7 @@ def clean_inventory(raw: DataFrame) -> DataFrame:
 
 def clean_products_per_file(raw: DataFrame) -> DataFrame:
     """The product cleaning rules applied to each export file on its own."""
-    kept = dedupe_newest(raw, [PRODUCTS.key, "source_file"], PRODUCTS.tiebreak)
-    typed = kept.withColumn("price", number_text("price"))
-    return (_require(typed, ["product_id", "product_name", "category", "price"])
-            .where(F.isnan("price") | (F.col("price") > 0)))
+    return typed_products(dedupe_newest(raw, [PRODUCTS.key, "source_file"], PRODUCTS.tiebreak))
 
 
 def clean_inventory_per_file(raw: DataFrame) -> DataFrame:

@@ -616,3 +616,46 @@ SELECT h.product_id, h.month, CAST(COALESCE(s.u, 0) AS BIGINT) AS units_sold,
        CASE WHEN h.a > 0 THEN ROUND(COALESCE(s.u, 0) / h.a, 4) END AS turnover
 FROM avg_hand h LEFT JOIN sold s ON h.product_id = s.product_id AND h.month = s.month
 """
+
+
+_STOCK = f"""
+f AS (SELECT source_file, {_utc_date('file_time')} AS day,
+             row_number() OVER (ORDER BY file_time, source_file) AS n
+      FROM (SELECT DISTINCT source_file, file_time FROM raw_inventory)),
+k AS (SELECT i.inventory_id, i.product_id, f.n, {_int('i.stock_quantity')} AS s FROM {_INV_PER_FILE} i
+      JOIN f USING (source_file) WHERE inventory_id IS NOT NULL AND product_id IS NOT NULL
+      AND warehouse_id IS NOT NULL AND s >= 0 AND {_int('i.reorder_level')} >= 0),
+o AS (SELECT order_id, product_id, order_date, quantity FROM ({CLEAN_ORDERS_SQL})
+      WHERE order_date IS NOT NULL)"""
+
+WAREHOUSE_FILL_RATE_SQL = f"""
+WITH {_STOCK},
+m AS (SELECT order_id, product_id, quantity, max(n) AS n FROM o JOIN f ON day < order_date GROUP BY ALL),
+r AS (SELECT quantity, EXISTS (SELECT 1 FROM k WHERE k.n = m.n AND k.product_id = m.product_id AND s > 0)
+             AS stocked FROM m)
+SELECT coalesce(sum(quantity), 0) AS ordered_units,
+       coalesce(sum(quantity) FILTER (WHERE stocked), 0) AS in_stock_units,
+       round(in_stock_units / nullif(ordered_units, 0), 4) AS fill_rate FROM r
+"""
+
+STOCK_RECONCILIATION_SQL = f"""
+WITH {_STOCK},
+s AS (SELECT b.n, b.product_id, sum(a.s) AS opening_stock, sum(b.s) AS closing_stock
+      FROM k b JOIN k a ON a.inventory_id = b.inventory_id AND a.product_id = b.product_id AND a.n = b.n - 1
+      GROUP BY b.n, b.product_id),
+u AS (SELECT b.n, o.product_id, sum(quantity) AS units FROM o
+      JOIN f a ON a.day <= o.order_date JOIN f b ON b.n = a.n + 1 AND o.order_date < b.day GROUP BY ALL)
+SELECT f.source_file, s.product_id, opening_stock, closing_stock, coalesce(units, 0) AS units_sold,
+       closing_stock - opening_stock + coalesce(units, 0) AS unexplained_change
+FROM s JOIN f USING (n) LEFT JOIN u ON u.n = s.n AND u.product_id = s.product_id
+"""
+
+
+def monthly_fact_at(moment: str) -> str:
+    """Order rows and revenue per month in the order fact of the files that
+    came before ``moment``, a timestamp expression."""
+    fact = FACT_ORDERS_BUILD_SQL
+    for feed in ("customers", "products", "orders", "payments"):
+        fact = fact.replace(f"raw_{feed}", f"(SELECT * FROM raw_{feed} WHERE file_time < {moment})")
+    return (f"SELECT year, month, COUNT(*) AS order_rows, {_rev('total_amount')} AS revenue "
+            f"FROM ({fact}) WHERE year IS NOT NULL GROUP BY year, month")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import quality, scd
-from martforge.plans import analytics, learning, pipeline, reports
+from martforge.plans import analytics, learning, over_time, pipeline, reports
 from martforge.plans import operations as ops
 from martforge.session import scratch_path
 from martforge.sources import sinks
@@ -532,3 +532,34 @@ def inventory_turnover(spark, source_dir) -> DataFrame:
 def repeat_purchase_interval(spark, source_dir) -> DataFrame:
     """Days between a customer's consecutive order days, per first-order month."""
     return ops.repeat_purchase_interval(_wh(spark, source_dir).clean("orders"))
+
+
+# -- tables at one time against another ---------------------------------------------
+
+def revenue_restatement(spark, source_dir) -> DataFrame:
+    """Each month's order rows and revenue at its close and now, with the change."""
+    w = _wh(spark, source_dir)
+    return over_time.revenue_restatement(w.raw("orders"), w.raw("payments"), w.raw("products"))
+
+
+def warehouse_fill_rate(spark, source_dir) -> DataFrame:
+    """Share of ordered units whose product was in stock in some warehouse."""
+    w = _wh(spark, source_dir)
+    return over_time.warehouse_fill_rate(w.clean("orders"), w.raw("inventory"))
+
+
+def stock_reconciliation(spark, source_dir) -> DataFrame:
+    """Stock change per product between stock files, against the units sold."""
+    w = _wh(spark, source_dir)
+    return over_time.stock_reconciliation(w.clean("orders"), w.raw("inventory"))
+
+
+def customer_churn_risk(spark, source_dir, split: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """The chance that a customer stops ordering, learned from earlier months."""
+    return learning.customer_churn_risk(_wh(spark, source_dir).clean("orders"), split)
+
+
+def basket_size_by_segment(spark, source_dir, k: int = 4) -> DataFrame:
+    """Average distinct products per customer-day basket of each customer segment."""
+    return learning.basket_size_by_segment(_wh(spark, source_dir).clean("orders"),
+                                           customer_segments(spark, source_dir, k))

@@ -56,6 +56,8 @@ CHECKED = [
     "payment_recovery_rate",
     "repeat_purchase_interval",
     "inventory_turnover",
+    "warehouse_fill_rate",
+    "stock_reconciliation",
 ]
 
 
@@ -92,3 +94,22 @@ def test_query_matches_sql(spark, folder, name):
                 for r in got), key=repr)
     b = sorted((tuple(_norm(x) for x in r) for r in want), key=repr)
     assert a == b
+
+
+def test_restated_months_equal_the_fact_of_each_close(spark, folder):
+    con = _duck(folder)
+
+    def fact(moment):
+        rows = con.execute(sql.monthly_fact_at(f"TIMESTAMPTZ '{moment} 00:00:00+00'")).fetchall()
+        return {(y, m): (n, revenue) for y, m, n, revenue in rows}
+
+    now, none = fact("2999-01-01"), (0, None)
+    closes = {(2026, m): fact(f"2026-{m + 1:02d}-01").get((2026, m), none) for m in range(1, 8)}
+    got = {(r.year, r.month): r for r in q.revenue_restatement(spark, folder).collect()}
+    assert got.keys() == now.keys() | {k for k, v in closes.items() if v != none}
+    for key, r in got.items():
+        assert ((r.closing_orders, r.closing_revenue), (r.current_orders, r.current_revenue)) == (
+            closes[key], now.get(key, none)), key
+        known = None not in (r.current_revenue, r.closing_revenue)
+        assert r.revenue_change == (
+            pytest.approx(r.current_revenue - r.closing_revenue, abs=0.011) if known else None)
