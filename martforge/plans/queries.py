@@ -262,6 +262,18 @@ def orders_by_payment_status(spark, source_dir) -> DataFrame:
         _wh(spark, source_dir).fact_orders(customers=False, products=False))
 
 
+def business_report_run(spark, source_dir, run_ts=None, curated_root=None) -> DataFrame:
+    """All business reports over stored tables, as one long table: report,
+    label, measure and value.  The tables are loaded first and can afterwards be
+    queried in SQL as ``fact_orders``, ``customers`` and ``products``."""
+    root = curated_root or scratch_path(spark, "curated")
+    customer_dimension_load(spark, source_dir, root)
+    product_dimension_load(spark, source_dir, run_ts, root)
+    fact_orders_build(spark, source_dir, run_ts, root)
+    sinks.register_tables(spark, root)
+    return reports.run_business_reports(spark)
+
+
 # -- analytics ----------------------------------------------------------------------
 
 def daily_revenue(spark, source_dir) -> DataFrame:

@@ -9,7 +9,9 @@ and nulls sort last, so every result has one defined order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martforge.functions.money import money_mean, money_sum, money_total, rev, share_pct
@@ -145,3 +147,49 @@ def orders_by_payment_status(f: DataFrame) -> DataFrame:
     """Order rows per payment status text; unpaid orders form the null group."""
     return (f.groupBy("payment_status").agg(F.count(F.lit(1)).alias("total_orders"))
             .orderBy(F.asc_nulls_last("payment_status")))
+
+
+#: Each business report with the columns of its group, over the tables that
+#: users query by name: the order fact, current customers and products.
+BUSINESS_REPORTS = {
+    "total_revenue": ((), lambda f, c, p: total_revenue(f)),
+    "total_orders": ((), lambda f, c, p: total_orders(f)),
+    "top_customers": (("customer_id",), lambda f, c, p: top_customers(f)),
+    "revenue_by_city": (("city",), lambda f, c, p: revenue_by_city(f)),
+    "monthly_revenue": (("year", "month"), lambda f, c, p: monthly_revenue(f)),
+    "revenue_by_payment_method": (("payment_method",), lambda f, c, p: revenue_by_payment_method(f)),
+    "revenue_by_category": (("category",), lambda f, c, p: revenue_by_category(f)),
+    "revenue_by_brand": (("brand",), lambda f, c, p: revenue_by_brand(
+        f.join(p.select("product_id", "brand"), "product_id"))),
+    "revenue_by_gender": (("gender",), lambda f, c, p: revenue_by_gender(f, c)),
+    "average_order_value": ((), lambda f, c, p: average_order_value(f)),
+    "best_month": (("year", "month"), lambda f, c, p: best_month(f)),
+    "orders_by_year": (("year",), lambda f, c, p: orders_by_year(f)),
+    "top_products": (("product_name",), lambda f, c, p: top_products(f)),
+    "revenue_by_state": (("state",), lambda f, c, p: revenue_by_state(f, c)),
+    "city_revenue_share": (("city",), lambda f, c, p: city_revenue_share(f)),
+}
+
+
+def _long(name: str, group: tuple[str, ...], report: DataFrame) -> DataFrame:
+    """One row per report row and measure: report, label, measure, value."""
+    measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+                for c in report.columns if c not in group]
+    forms = {(): F.lit(None).cast("string"), ("year",): F.format_string("%04d", "year"),
+             ("year", "month"): F.format_string("%04d-%02d", "year", "month")}
+    label = forms[group] if group in forms else F.col(group[0])
+    label = F.when(F.col(group[0]).isNotNull(), label) if group else label
+    return (report.select(label.alias("label"), F.explode(F.array(*measures)).alias("m"))
+            .select(F.lit(name).alias("report"), "label", "m.measure", "m.value"))
+
+
+def run_business_reports(spark: SparkSession) -> DataFrame:
+    """All business reports in one long table, over the registered tables
+    ``fact_orders``, ``customers`` and ``products``.
+
+    ``label`` is the group as text: months as yyyy-mm, years as yyyy, null for
+    the null group and for reports without one.
+    """
+    tables = [spark.table(t) for t in ("fact_orders", "customers", "products")]
+    return reduce(DataFrame.unionByName, [
+        _long(name, group, report(*tables)) for name, (group, report) in BUSINESS_REPORTS.items()])

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class IncompleteTableError(RuntimeError):
@@ -146,15 +147,23 @@ def register_tables(spark: SparkSession, curated_root: str,
                                             "fact_orders", "fact_inventory")) -> list[str]:
     """Register curated tables as temporary views, for ``spark.sql`` reports.
 
-    The customer history also gets the view ``dim_customer_current``, one row
-    per customer, which is the one to join facts to.
+    ``customers`` (also ``dim_customer_current``) is the current version of
+    every customer, which is the one to join facts to, and ``products`` the
+    product dimension.  The order fact also shows its ``payment_mode`` as
+    ``payment_method``.
     """
     done = []
     for name in names:
         df = read_table(spark, f"{curated_root.rstrip('/')}/{name}")
-        if df is not None:
-            df.createOrReplaceTempView(name)
-            done.append(name)
-        if df is not None and name == "dim_customer_scd2":
-            df.where("current_flag = 'Y'").createOrReplaceTempView("dim_customer_current")
+        if df is None:
+            continue
+        if name == "fact_orders":
+            df = df.withColumn("payment_method", F.col("payment_mode"))
+        df.createOrReplaceTempView(name)
+        done.append(name)
+        if name == "dim_customer_scd2":
+            for view in ("customers", "dim_customer_current"):
+                df.where("current_flag = 'Y'").createOrReplaceTempView(view)
+        if name == "dim_product_scd1":
+            df.createOrReplaceTempView("products")
     return done

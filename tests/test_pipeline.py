@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.plans import pipeline
+from martforge.plans import pipeline, reports
 from martforge.plans import queries as q
 from martforge.plans.warehouse import Warehouse
 from martforge.sources.feeds import MissingColumnError, conform, FEEDS
@@ -180,3 +180,34 @@ def test_load_writes_exactly_the_query_rows(spark, tmp_root, sf001):
     for feed in ("customers", "products", "orders", "payments", "inventory"):
         written = spark.read.json(f"{tmp_root}/rejects/{feed}")
         assert written.count() == getattr(q, f"reject_{feed}")(spark, sf001).count()
+
+
+def test_report_run_has_every_row_of_every_report(spark, odd_dir):
+    rows = q.business_report_run(spark, odd_dir).collect()
+    got = {}
+    for r in rows:
+        assert (r.label, r.measure) not in got.setdefault(r.report, {})
+        got[r.report][r.label, r.measure] = r.value
+    assert set(got) == set(reports.BUSINESS_REPORTS) and len(got) == 15
+    for name, found in got.items():
+        want = {}
+        for r in getattr(q, name)(spark, odd_dir).collect():
+            row = r.asDict()
+            year, month = row.pop("year", None), row.pop("month", None)
+            label = f"{year:04d}-{month:02d}" if month else f"{year:04d}" if year else None
+            text = [c for c, v in row.items() if isinstance(v, str)]
+            label = row[text[0]] if text else label
+            want |= {(label, c): v for c, v in row.items() if not isinstance(v, str) and c not in (
+                "customer_id", "city", "payment_method", "category", "brand", "gender", "product_name", "state")}
+        assert found == want, name
+
+
+def test_reports_in_sql_use_current_customers(spark, sf001):
+    q.business_report_run(spark, sf001)
+    states = spark.sql("SELECT c.state, COUNT(*) AS n, ROUND(SUM(f.total_amount), 2) AS revenue FROM fact_orders f "
+                       "JOIN customers c ON f.customer_id = c.customer_id GROUP BY c.state").collect()
+    want = {r.state: r.revenue for r in q.revenue_by_state(spark, sf001).collect()}
+    assert {r.state: r.revenue for r in states} == pytest.approx(want)
+    methods = spark.sql("SELECT payment_method, COUNT(*) FROM fact_orders JOIN products USING (product_id) "
+                        "GROUP BY payment_method")
+    assert methods.count() > 1

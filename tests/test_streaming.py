@@ -83,6 +83,29 @@ def test_feeds_may_leave_out_optional_columns(spark, tmp_root):
     assert {r.gender for r in later.collect()} == {"F"}
 
 
+def test_files_of_several_layouts_land_together(spark, tmp_root):
+    raw, out = os.path.join(tmp_root, "raw"), os.path.join(tmp_root, "landing")
+    _put(raw, "products/old.csv", 'product_id,product_name,category,price\nP1,"Pot, ""big"" \\",Home,2\nP2,Pan\n', T1)
+    _put(raw, "products/new.csv", "price,brand,category,product_name,product_id\n 3 ,Acme,Home,NULL,P3,surplus\n", T2)
+    _put(raw, "products/empty.csv", "product_name,product_id,price,category\n", T2)
+    assert landing.land_feed(spark, raw, "products", out, os.path.join(tmp_root, "ck")) == 3
+    want = {("P1", 'Pot, "big" \\', "Home", None, "2"), ("P2", "Pan", None, None, None),
+            ("P3", "NULL", "Home", "Acme", " 3 ")}
+    for df in (landing.read_landed(spark, out, "products"), landing.read_feed_files(spark, raw, "products")):
+        assert {tuple(r)[:5] for r in df.collect()} == want
+
+
+@pytest.mark.parametrize("header", ["product_id,product_name,category,cost", "product_id,product_name,category",
+                                    "product_id,product_name,category,price,colour",
+                                    "product_id,product_name,category,price,price"])
+def test_nothing_of_a_file_with_a_wrong_header_lands(spark, tmp_root, header):
+    raw, out = os.path.join(tmp_root, "raw"), os.path.join(tmp_root, "landing")
+    _put(raw, "products/wrong.csv", f"{header}\nP1,Pot,Home,2\n", T1)
+    with pytest.raises(Exception, match="no header with the columns"):
+        landing.land_feed(spark, raw, "products", out, os.path.join(tmp_root, "ck"))
+    assert not [f for _, _, files in os.walk(out) for f in files if f.endswith(".parquet")]
+
+
 def test_refresh_publishes_once_per_arrival(spark, tmp_root):
     raw, root = os.path.join(tmp_root, "raw"), os.path.join(tmp_root, "wh")
     _first_wave(raw)
