@@ -29,13 +29,13 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import Split
 
-from martforge.llm.corpus import read_table
+from martforge.llm.corpus import read_table, text_slices
 from martforge.session import scratch_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -45,80 +45,120 @@ BLOCK_TOKENS = 1 << 20
 #: Rounds of replacement, new symbols in each, and the least use of a pair.
 ROUNDS, SYMBOLS_A_ROUND, LEAST_USE = 4, 2048, 16
 HASH_BITS = 18
-#: Pieces of text whose ids a worker remembers, and characters encoded at once.
-REMEMBERED, AT_ONCE = 1_000_000, 1 << 22
+#: Pieces of text whose ids a worker remembers.
+REMEMBERED = 1_000_000
 #: Words with one space or line feed between them, and no other white space.
 PLAIN = re.compile(r"\S++(?:[ \n]\S++)*+")
+#: A word, maybe after a space, of letters that every version of Unicode has:
+#: Latin, Greek, Cyrillic and the common Chinese characters.
+LETTERS = re.compile(" ?[A-Za-zªµºÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁҊ-ԯ一-龥]+")
+#: How a byte-level vocabulary writes the bytes that are no printable Latin-1
+#: characters: in order, from U+0100 on.  A line feed stays, to part words.
+ENTRIES = {b: 256 + i for i, b in enumerate(
+    b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)) if b != 10}
 
 BLOCK_SCHEMA = ("part int, block int, keys array<{key}>, stops array<long>, symbols binary, "
                 "width int, rules binary, lengths binary, first_symbol long, n_tokens long, before long")
 BLOCK_COLUMNS = [c.split()[0] for c in BLOCK_SCHEMA.split(", ")]
 
 
+class _Numbered(dict):
+    """Numbers its keys as they are first looked up; ``new`` has the latest."""
+
+    def __init__(self) -> None:
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        self.new.append(key)
+        return number
+
+
 class TextEncoder:
     """Ids of texts; a word's ids are looked up once for all its uses.
 
     No token of a byte-level tokenizer crosses from a word to the white space
     after it, so a text whose only white space is one space or line feed
     between words is the sum of its words, each with the character before it.
-    In the same way a comma or full stop after letters is a token of its own.
     Other texts are encoded whole.
+
+    Splitting takes the tokenizer longer than merging does, and a word of
+    letters is never split, nor does a comma or full stop after it join it.  So
+    the letters of new words go to the tokenizer's own merges, many at once.
     """
 
-    def __init__(self, tokenizer: str):
+    def __init__(self, tokenizer: str, special_tokens: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = not special_tokens
         self.vocabulary = self.tokenizer.get_vocab_size()
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = Split("\n", "removed")
+        self.lengths = np.zeros(self.vocabulary, np.int64)
+        for entry, i in self.tokenizer.get_vocab().items():
+            self.lengths[i] = len(entry)
+        self.marks = dict(zip(("", "\n", ",", "."), self._tokens(["", "\n", ",", "."]), strict=True))
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[str, int] = {}
+        self.known = _Numbered()
         self.ids, self.stops = np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def _tokens(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _merged(self, words: list[str]) -> Iterator[list[int]]:
+        """Ids of words of letters, each with a space before it or not."""
+        for i in range(0, len(words), 1000):
+            text = "\n".join(words[i:i + 1000]).encode().decode("latin-1").translate(ENTRIES)
+            ids = self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            ends = np.cumsum([*map(len, text.split("\n"))])
+            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right").tolist()
+            yield from map(ids.__getitem__, map(slice, [0, *cuts[:-1]], cuts))
+
     def _learn(self, pieces: list[str]) -> None:
         """A piece starts with a line feed, a carriage return (start of the
         text) or, if it has neither, follows a space."""
-        heads: dict[str, list[int]] = {}
-        parts = []
+        words, others, parts = {}, {}, []
         for p in pieces:
-            text = p if p[:1] == "\n" else p[1:] if p[:1] == "\r" else f" {p}"
-            cut = text[-1:] in (",", ".") and text[-2:-1].isalpha()
-            parts.append((text[:-1], text[-1]) if cut else (text, ""))
-            heads[parts[-1][0]] = []
-        heads = dict(zip(heads, self._tokens(list(heads)), strict=True))
-        marks = dict(zip(("", ",", "."), self._tokens(["", ",", "."]), strict=True))
-        new = [heads[text] + marks[mark] for text, mark in parts]
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(new)),
-                              strict=True))
+            first = p[:1]
+            text = p[1:] if first == "\n" or first == "\r" else f" {p}"
+            last = text[-1:]
+            word = text[:-1] if last == "," or last == "." else text
+            if LETTERS.fullmatch(word):
+                words[word] = None
+                parts.append((first if first == "\n" else "", word, last if word is not text else ""))
+            else:
+                whole = p if first == "\n" else text
+                others[whole] = None
+                parts.append(("", whole, ""))
+        found = dict(zip(words, self._merged([*words]), strict=True))
+        found |= zip(others, self._tokens([*others]), strict=True)
+        marks = self.marks
+        new = [marks[a] + found[w] + marks[b] if a or b else found[w] for a, w, b in parts]
         self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.int32)])
         self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum([*map(len, new)])])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [f"\r{t}".replace("\n", " \n").split(" ")
-                 if PLAIN.fullmatch(t) else None for t in texts]
         if len(self.known) > REMEMBERED:
             self._forget()
-        new = {p for pieces in split if pieces for p in pieces if p not in self.known}
-        if new:
-            self._learn(list(new))
-        found = []
-        for text, pieces in zip(texts, split, strict=True):
-            if pieces is None:
-                found.append(np.array(self._tokens([text])[0], np.int32))
-                continue
-            at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
-            found.append(gathered(self.ids, self.stops[at], self.stops[at + 1] - self.stops[at]))
-        return found
+        plain = [PLAIN.fullmatch(t) is not None for t in texts]
+        split = [f"\r{t}".replace("\n", " \n").split(" ") for t, p in zip(texts, plain, strict=True) if p]
+        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        if self.known.new:
+            self._learn(self.known.new)
+            self.known.new = []
+        sizes = self.stops[at + 1] - self.stops[at]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([*map(len, split)], dtype=np.int64)]
+        whole = iter(self._tokens([t for t, p in zip(texts, plain, strict=True) if not p]))
+        parts = iter(np.split(gathered(self.ids, self.stops[at], sizes), ends))
+        return [next(parts) if p else np.array(next(whole), np.int32) for p in plain]
 
 
 @lru_cache(maxsize=1)
-def text_encoder(tokenizer: str) -> TextEncoder:
+def text_encoder(tokenizer: str, special_tokens: bool) -> TextEncoder:
     """One encoder for all tasks of a worker."""
-    return TextEncoder(tokenizer)
+    return TextEncoder(tokenizer, special_tokens)
 
 
 def gathered(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -191,29 +231,22 @@ def decoded(symbols: np.ndarray, rules: np.ndarray, first_symbol: int,
     return gathered(values, starts[symbols], sizes[symbols]), sizes[symbols]
 
 
-def _pieces(b: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in slices of about AT_ONCE bytes of text."""
-    sizes = pc.fill_null(pc.binary_length(b.column(1)), 0).to_numpy()
-    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // AT_ONCE)) + 1
-    for start, stop in zip([0, *cuts], [*cuts, b.num_rows], strict=True):
-        yield b.slice(start, stop - start)
-
-
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "doc_id",
-                      text: str = "text", end_id: int = END_ID) -> None:
+                      text: str = "text", end_id: int = END_ID,
+                      special_tokens: bool = False) -> None:
     """Tokenize ``docs`` in order of ``key`` and write blocks to ``folder``.
 
     ``tokenizer`` is the path of the tokenizers library's JSON file.  A null
     text is an empty one; every document gets ``end_id`` at its end.  Strings
-    that name special tokens are ordinary text.  Rows that repeat a key follow
-    each other in any order.
+    that name special tokens are ordinary text, or those tokens with
+    ``special_tokens``.  Rows that repeat a key follow each other in any order.
     """
     with open(tokenizer, encoding="utf-8") as file:
         sent = docs.sparkSession.sparkContext.broadcast(file.read())
     kind = docs.schema[key].dataType.simpleString()
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = text_encoder(sent.value), TaskContext.get().partitionId()
+        encoder, part = text_encoder(sent.value, special_tokens), TaskContext.get().partitionId()
         first, number, before, size = encoder.vocabulary, 0, 0, 0
         keys, texts = [], []
 
@@ -229,7 +262,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "
             return pa.RecordBatch.from_arrays(
                 [pa.array([x], t) for x, t in zip(row, kinds, strict=True)], BLOCK_COLUMNS)
 
-        for b in chain.from_iterable(map(_pieces, rows)):
+        for b in text_slices(rows, 1):
             found = encoder.encode([t or "" for t in b.column(1).to_pylist()])
             for i, ids in enumerate(found):
                 ids = np.append(ids, end_id)
@@ -246,31 +279,51 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, key: str = "
      .mapInArrow(batches, BLOCK_SCHEMA.format(key=kind)).write.parquet(folder))
 
 
-def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
+def _parts_before(blocks: DataFrame) -> dict[int, int]:
+    """Ids in all earlier parts, for each part of the files."""
+    sizes = sorted(tuple(r) for r in blocks.groupBy("part").agg(F.sum("n_tokens")).collect())
+    return dict(zip([p for p, _ in sizes], np.cumsum([0, *[n for _, n in sizes]]).tolist(), strict=False))
+
+
+def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id",
+                     only: list | None = None) -> DataFrame:
     """``(key, start, ids)`` of every document: how many ids come before its
-    own in all files, and its ids as little-endian unsigned 32-bit integers."""
+    own in all files, and its ids as little-endian unsigned 32-bit integers.
+
+    ``only`` names the keys of a few documents to read.  Just their blocks are
+    opened; the lengths stored there give the places, and no other document's
+    symbols are decoded.
+    """
     blocks = spark.read.parquet(folder)
-    sizes = sorted(tuple(r) for r in blocks.groupBy("part").agg(F.sum("n_tokens")).collect())
-    parts = dict(zip([p for p, _ in sizes], np.cumsum([0, *[n for _, n in sizes]]).tolist(),
-                     strict=False))
+    parts = _parts_before(blocks)
     kind = blocks.schema["keys"].dataType.elementType.simpleString()
+    if only is not None:
+        wanted = F.array(*map(F.lit, only)).cast(f"array<{kind}>")
+        blocks = blocks.where(F.arrays_overlap("keys", wanted))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in rows:
-            for row in (b.slice(i, 1) for i in range(b.num_rows)):
-                part, width, first, before = (row.column(c)[0].as_py() for c in
-                                              ("part", "width", "first_symbol", "before"))
-                symbols, rules = (np.frombuffer(row.column(c)[0].as_py(), f"<u{width}").astype(np.int64)
-                                  for c in ("symbols", "rules"))
-                ids, sizes = decoded(symbols, rules.reshape(-1, 2), first)
-                ends = np.cumsum([0, *sizes])[row.column("stops").flatten().to_numpy()]
-                bounds = pa.py_buffer(np.concatenate([[0], 4 * ends]).astype("<i4"))
-                texts = pa.Array.from_buffers(pa.binary(), len(ends),
-                                              [None, bounds, pa.py_buffer(ids.astype("<u4"))])
-                starts = parts[part] + before + np.concatenate([[0], ends[:-1]])
-                yield pa.RecordBatch.from_arrays(
-                    [row.column("keys").flatten(), pa.array(starts, pa.int64()), texts],
-                    [key, "start", "ids"])
+        for row in (b.slice(i, 1) for b in rows for i in range(b.num_rows)):
+            part, width, first, before = (row.column(c)[0].as_py() for c in
+                                          ("part", "width", "first_symbol", "before"))
+            symbols, rules = (np.frombuffer(row.column(c)[0].as_py(), f"<u{width}").astype(np.int64)
+                              for c in ("symbols", "rules"))
+            keys, stops = row.column("keys").flatten(), row.column("stops").flatten().to_numpy()
+            starts = np.concatenate([[0], stops[:-1]])
+            lengths = np.frombuffer(row.column("lengths")[0].as_py(), "<u4").astype(np.int64)
+            sizes = np.ones(len(symbols), np.int64)
+            sizes[symbols >= first] = lengths[symbols[symbols >= first] - first]
+            places = np.concatenate([[0], np.cumsum(sizes)])
+            if only is not None:
+                taken = np.flatnonzero([k in only for k in keys.to_pylist()])
+                keys, starts, stops = keys.take(pa.array(taken)), starts[taken], stops[taken]
+                symbols = gathered(symbols, starts, stops - starts)
+            ids, _ = decoded(symbols, rules.reshape(-1, 2), first)
+            bounds = np.concatenate([[0], 4 * np.cumsum(places[stops] - places[starts])])
+            texts = pa.Array.from_buffers(pa.binary(), len(keys), [
+                None, pa.py_buffer(bounds.astype("<i4")), pa.py_buffer(ids.astype("<u4"))])
+            yield pa.RecordBatch.from_arrays(
+                [keys, pa.array(parts[part] + before + places[starts], pa.int64()), texts],
+                [key, "start", "ids"])
 
     return blocks.mapInArrow(batches, f"`{key}` {kind}, start long, ids binary")
 
@@ -280,7 +333,8 @@ def token_digests(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     doc_id, start, n_tokens and ids_crc32.  ``tokenizer`` is a path, by default
     that of ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names."""
     folder = scratch_path(docs.sparkSession, "token-files")
-    write_token_files(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    write_token_files(docs, folder, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER),
+                      special_tokens=True)
     return read_token_files(docs.sparkSession, folder).select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))

@@ -27,12 +27,24 @@ def test_grammar_round_trip_and_random_access():
 def test_any_white_space_gives_the_ids_of_the_whole_text():
     rng = random.Random(8)
     texts = ["a\tb\tc\n\n", "a \rb", "\ra b"] + [
-        "".join(rng.choices(["a", "it's", "Two,", "3.", " ", " ", "\n", "\t", "\r", "\u00a0"], k=n))
+        "".join(rng.choices(["a", "it's", "Two,", "3.", "Größe.", "слово,", "中文", "naïve", "ſ", "<|endoftext|>", "x.,", " ", " ", "\n", "\t", "\r", "\u00a0"], k=n))
         for n in range(1, 13) for _ in range(400)]
     tokenizer = Tokenizer.from_file(PATH)
-    got = TextEncoder(tokenizer.to_str()).encode(texts)
-    for text, ids in zip(texts, got, strict=True):
-        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+    for special in (True, False):
+        tokenizer.encode_special_tokens = not special
+        encoder = TextEncoder(tokenizer.to_str(), special)
+        for _ in range(2):  # new words, then remembered ones
+            got = encoder.encode(texts)
+            for text, ids in zip(texts, got, strict=True):
+                assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_a_few_documents_are_read_without_the_others(spark, documents, tmp_root):
+    docs = documents([None, *[f"word {i} " * (i % 5 * 40) for i in range(60)]])
+    write_token_files(docs.repartition(3), f"{tmp_root}/ids", PATH)
+    everything = {r["doc_id"]: tuple(r) for r in read_token_files(spark, f"{tmp_root}/ids").collect()}
+    some = read_token_files(spark, f"{tmp_root}/ids", only=[0, 7, 59, 1000]).collect()
+    assert sorted(map(tuple, some)) == [everything[i] for i in (0, 7, 59)]
 
 
 def test_files_hold_the_tokenizers_ids_in_order(spark, documents, tmp_root):
