@@ -9,8 +9,9 @@ and audit rows.  Row counts are observed during the writes.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import controls, facts, quality, scd
@@ -78,6 +79,12 @@ def _keep_events(spark: SparkSession, raw_customers: DataFrame, files: DataFrame
     return read_events(spark, path).join(files.select(run.alias("run")), "run", "left_semi")
 
 
+def new_customer_files(spark: SparkSession, raw_customers: DataFrame, path: str) -> DataFrame:
+    """The files of ``raw_customers`` that the dimension at ``path`` doesn't hold yet."""
+    merged = sinks.read_log(spark, merged_files_path(path), MERGED_FILES)
+    return raw_customers.select(*FILE).distinct().join(merged, FILE, "left_anti")
+
+
 def merged_customer_dimension(spark: SparkSession, raw_customers: DataFrame,
                               path: str) -> DataFrame:
     """The next customer dimension from the stored one and the files in ``raw_customers``.
@@ -96,7 +103,7 @@ def merged_customer_dimension(spark: SparkSession, raw_customers: DataFrame,
     stored = sinks.read_table(spark, path, scd.dimension_schema())
     merged = sinks.read_log(spark, merged_files_path(path), MERGED_FILES)
     files = raw_customers.select(*FILE).distinct()
-    new = files.join(merged, FILE, "left_anti").checkpoint()
+    new = new_customer_files(spark, raw_customers, path).checkpoint()
     if stored is not None and new.isEmpty():
         return stored
     kept = merged.where(F.coalesce("events", F.lit(False)))
@@ -295,6 +302,66 @@ def incremental_fact_orders(warehouse: Warehouse, fact_path: str, cut: dt.dateti
     return read_fact_orders(spark, fact_path)
 
 
+CUSTOMER_FIELDS = ["customer_name", "email", "city", "state"]
+PRODUCT_FIELDS = ["product_name", "category", "price"]
+
+
+def _changed(before: DataFrame, after: DataFrame, key: str, fields: list[str]) -> DataFrame:
+    """``(key, now)``: keys whose fields differ, with the fields as they are
+    now, null for a key that is gone.  Nulls are equal, and so are NaNs."""
+    old, new = (df.select(F.col(key), F.struct(*fields).alias(name))
+                for df, name in ((before, "old"), (after, "now")))
+    both = old.join(new, key, "full_outer")
+    return both.where(~F.col("old").eqNullSafe(F.col("now"))).select(key, "now")
+
+
+def refresh_fact_dimensions(warehouse: Warehouse, curated_root: str, run_ts) -> int:
+    """Carry new customer and product files through to the stored dimensions
+    and the stored order fact; returns how many of its months were rewritten.
+
+    Only months that hold an order of a changed customer or product are read
+    whole and written.  ``processed_timestamp`` becomes ``run_ts`` in the rows
+    that changed.  The dimensions are published last: after a stop, the next
+    call finds the same changes again, and rows already rewritten stay as they are.
+    """
+    spark, paths = warehouse.spark, curated_paths(curated_root)
+    fact_path, raw = paths["fact_orders"], warehouse.raw("customers")
+    old_customers = sinks.read_table(spark, paths["dim_customer_scd2"], scd.dimension_schema())
+    old_products = sinks.read_table(spark, paths["dim_product_scd1"])
+    dim = stage(merged_customer_dimension(spark, raw, paths["dim_customer_scd2"]), "dim-customer")
+    products = stage(facts.product_dimension(warehouse.clean("products"), run_ts), "dim-product")
+    customers = _changed(scd.current_versions(old_customers), scd.current_versions(dim),
+                         "customer_id", CUSTOMER_FIELDS).checkpoint()
+    priced = _changed(old_products, products, "product_id", PRODUCT_FIELDS).checkpoint()
+
+    stored = read_fact_orders(spark, fact_path)
+    hit = [stored.join(c.select(key), key, "left_semi").select("year", "month")
+           for c, key in ((customers, "customer_id"), (priced, "product_id"))]
+    months = hit[0].unionByName(hit[1]).distinct().collect()  # one row for each month
+    if months:
+        held = reduce(Column.__or__, [F.col("year").eqNullSafe(F.lit(m["year"]))
+                                      & F.col("month").eqNullSafe(F.lit(m["month"])) for m in months])
+        rows = (stored.where(held)
+                .join(customers.select("customer_id", F.struct("now").alias("customer")), "customer_id", "left")
+                .join(priced.select("product_id", F.struct("now").alias("product")), "product_id", "left"))
+        now = {f: F.when(F.col(entry).isNotNull(), F.col(entry)["now"][f]).otherwise(F.col(f))
+               for entry, fields in (("customer", CUSTOMER_FIELDS), ("product", PRODUCT_FIELDS)) for f in fields}
+        same = F.struct(*now).eqNullSafe(F.struct(*[c.alias(f) for f, c in now.items()]))
+        now["total_amount"] = F.when(F.col("product").isNull(), F.col("total_amount")).otherwise(
+            F.col("quantity").cast("double") * now["price"])
+        now["processed_timestamp"] = F.when(same, F.col("processed_timestamp")).otherwise(
+            F.lit(run_ts).cast("timestamp"))
+        rows = rows.withColumns(now).select(*facts.FACT_ORDER_COLUMNS).checkpoint()
+        sinks.write_partitioned(rows, fact_path, ["year", "month"], dynamic=True)
+
+    if not new_customer_files(spark, raw, paths["dim_customer_scd2"]).isEmpty():
+        sinks.write_staged(dim, paths["dim_customer_scd2"])
+        record_merged_files(spark, raw, paths["dim_customer_scd2"])
+    if not _changed(old_products, products, "product_id", [*PRODUCT_FIELDS, "brand"]).isEmpty():
+        sinks.write_snapshot(products, paths["dim_product_scd1"])
+    return len(months)
+
+
 def read_fact_orders(spark: SparkSession, fact_path: str) -> DataFrame:
     """The stored order fact in its column order (partition columns are
     otherwise read last)."""

@@ -506,6 +506,25 @@ def incremental_fact_orders(spark, source_dir, cut: dt.datetime = dt.datetime(20
     return pipeline.incremental_fact_orders(_wh(spark, source_dir, run_ts), path, cut, run_ts)
 
 
+def fact_dimension_refresh(spark, source_dir, cut: dt.datetime = dt.datetime(2026, 5, 1),
+                           run_ts: dt.datetime = dt.datetime(2026, 7, 1), curated_root=None) -> DataFrame:
+    """The stored order fact after the customer and product files from ``cut``
+    on were carried through to it.  It is first built without them, stamped
+    with ``cut``; the rows that they change are stamped with ``run_ts``."""
+    root = curated_root or scratch_path(spark, "curated")
+    everything = _wh(spark, source_dir, run_ts)
+    early = F.col("file_time") < F.lit(cut).cast("timestamp")
+    first = Warehouse(spark, run_ts=cut, raw={
+        f: df.where(early) if f in ("customers", "products") else df
+        for f in ("customers", "products", "orders", "payments") for df in [everything.raw(f)]})
+    paths = pipeline.curated_paths(root)
+    pipeline.publish_customers(first, paths["dim_customer_scd2"])
+    sinks.write_snapshot(first.product_dimension(), paths["dim_product_scd1"])
+    sinks.write_partitioned(first.fact_orders(), paths["fact_orders"], ["year", "month"])
+    pipeline.refresh_fact_dimensions(everything, root, run_ts)
+    return pipeline.read_fact_orders(spark, paths["fact_orders"])
+
+
 # -- learned jobs ----------------------------------------------------------------------
 
 def payment_failure_risk(spark, source_dir, split: dt.date = dt.date(2026, 5, 1)) -> DataFrame:

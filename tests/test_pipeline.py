@@ -211,3 +211,33 @@ def test_reports_in_sql_use_current_customers(spark, sf001):
     methods = spark.sql("SELECT payment_method, COUNT(*) FROM fact_orders JOIN products USING (product_id) "
                         "GROUP BY payment_method")
     assert methods.count() > 1
+
+
+@pytest.mark.parametrize("cut", [dt.datetime(2025, 1, 1), dt.datetime(2026, 5, 1), dt.datetime(2027, 1, 1)])
+def test_refreshed_fact_equals_a_rebuild_and_marks_what_changed(spark, tmp_root, odd_dir, cut):
+    stamp = dt.datetime(2026, 7, 1)
+    w = Warehouse(spark, odd_dir, run_ts=stamp)
+    early = {f: w.raw(f).where(F.col("file_time") < F.lit(cut)) if f in ("customers", "products") else w.raw(f)
+             for f in ("customers", "products", "orders", "payments")}
+    before = Warehouse(spark, raw=early, run_ts=cut).fact_orders().drop("processed_timestamp")
+    got = q.fact_dimension_refresh(spark, odd_dir, cut, stamp, tmp_root).cache()
+    rows = got.drop("processed_timestamp")
+    want = w.fact_orders().drop("processed_timestamp")
+    assert rows.exceptAll(want).isEmpty() and want.exceptAll(rows).isEmpty()
+    old = got.where(F.col("processed_timestamp") == F.lit(cut)).drop("processed_timestamp")
+    new = got.where(F.col("processed_timestamp") == F.lit(stamp)).drop("processed_timestamp")
+    assert old.exceptAll(before).isEmpty() and new.join(before, new.columns, "left_semi").isEmpty()
+    assert old.count() + new.count() == got.count() and new.isEmpty() == (cut.year == 2027)
+    assert pipeline.refresh_fact_dimensions(w, tmp_root, dt.datetime(2026, 8, 1)) == 0
+
+
+def test_only_months_with_changed_rows_are_written(spark, tmp_root):
+    raw = raw_feeds(spark)
+    first = {**raw, "products": raw["products"].where("product_id != 'P2'")}
+    pipeline.run_warehouse(spark, Warehouse(spark, raw=first, run_ts=RUN_TS), tmp_root)
+    later = dt.datetime(2026, 7, 1)
+    # P2 was ordered in June only; May and the orders without a date stay
+    assert pipeline.refresh_fact_dimensions(Warehouse(spark, raw=raw, run_ts=later), tmp_root, later) == 1
+    months = pipeline.read_fact_orders(spark, f"{tmp_root}/fact_orders").where(
+        F.col("processed_timestamp") == F.lit(later)).select("month", "product_id").distinct().collect()
+    assert [tuple(r) for r in months] == [(6, "P2")]
