@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from martforge.llm.corpus import read_table
 
@@ -151,7 +152,7 @@ def _blocks(benchmark: DataFrame, item: str, text: str, shortest: int, coverage:
     blocks = -(-total // block_bytes)
     for k in range(blocks):
         rows = (benchmark.where(F.pmod(F.xxhash64(item, text), F.lit(blocks)) == k)
-                .select(F.col(item).cast("long"), F.col(text).cast("binary")).distinct().collect())
+                .select(item, F.col(text).cast("binary")).distinct().collect())
         yield PassageIndex([(r[0], r[1] and bytes(r[1])) for r in rows], shortest, coverage)
 
 
@@ -162,7 +163,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     each row of ``docs``.  Case is ignored; null texts have no leaks."""
     spark = docs.sparkSession
     kind = docs.schema[key].dataType.simpleString()
-    schema = f"`{key}` {kind}, `{item}` long, covered int, words int, tiles int"
+    item_kind = benchmark.schema[item].dataType
+    schema = f"`{key}` {kind}, `{item}` {item_kind.simpleString()}, covered int, words int, tiles int"
     found = spark.createDataFrame([], schema)
     for index in _blocks(benchmark, item, item_text, shortest, coverage, block_bytes):
         sent = spark.sparkContext.broadcast(index)
@@ -172,7 +174,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
                 hits = [(i, *leak) for i, t in enumerate(b.column(1).cast(pa.binary()))
                         for leak in sent.value.leaks(t.as_py())]
                 at, *rest = zip(*hits, strict=True) if hits else [()] * 5
-                types = (pa.int64(), pa.int32(), pa.int32(), pa.int32())
+                types = (to_arrow_type(item_kind), pa.int32(), pa.int32(), pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [b.column(0).take(pa.array(at, pa.int64())),
                      *map(pa.array, rest, types)], [key, item, "covered", "words", "tiles"])

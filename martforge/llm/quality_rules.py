@@ -33,12 +33,19 @@ RULES = [
     Rule("short_lines", "line_ratio", None, 0.5),
 ]
 
-#: Very common words of English, German, French and Spanish prose.
+#: Very common words of prose, a line or two for each language: English, German,
+#: French, Spanish, Italian, Portuguese, Dutch, Polish, Turkish and Russian.
 STOP_WORDS = (
     "the of and to in is it that for on with as was are this by from at or be "
     "der die das und ist in zu den von mit nicht ein eine auf für sich auch "
     "le la les des et de du un une que qui dans pour pas est par au "
-    "el los las y en es por con una del se no al lo más"
+    "el los las y en es por con una del se no al lo más "
+    "il di che è non per sono della gli nel "
+    "o e do da em um uma não os com para "
+    "het een van dat niet te zijn op voor met "
+    "i w z na nie się jest to że do jak "
+    "ve bir bu için ile da çok olarak "
+    "и в не на что с он как это по из но к у за от"
 ).split()
 
 MIN_WORDS = 50

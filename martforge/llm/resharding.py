@@ -97,7 +97,8 @@ def reshard(docs: DataFrame, folder: str, shards: int = SHARDS, old_shards: int
     """
     spark, old_shards = docs.sparkSession, old_shards or shards
     path, row, shard = (free_name(docs, f"{into}_{x}") for x in ("file", "row", "shard"))
-    no, block, first = (free_name(docs, f"{into}_{x}") for x in ("number", "block", "first"))
+    no, block, first, blocks, rows = (
+        free_name(docs, f"{into}_{x}") for x in ("number", "block", "first", "blocks", "rows"))
     size = F.coalesce(F.octet_length(text), F.lit(0)) + 1
 
     def located(table: DataFrame) -> DataFrame:
@@ -145,9 +146,9 @@ def reshard(docs: DataFrame, folder: str, shards: int = SHARDS, old_shards: int
         return result
 
     known = small([(f[0], k, -(-BLOCKS // len(cut)), f[1]) for k, f in cut],
-                  {path: pa.string(), no: pa.int32(), "blocks_": pa.int32(), "rows_": pa.int64()})
+                  {path: pa.string(), no: pa.int32(), blocks: pa.int32(), rows: pa.int64()})
     moving = (located(docs).join(known, path)
-              .withColumn(block, F.floor(F.col(row) * known["blocks_"] / known["rows_"]).cast("int")))
+              .withColumn(block, F.floor(F.col(row) * F.col(blocks) / F.col(rows)).cast("int")))
     sizes: list[list] = [[] for _ in range(old_shards)]
     for k, b, n in moving.groupBy(no, block).agg(F.sum(size)).collect():
         sizes[k % old_shards].append((n, k, b))

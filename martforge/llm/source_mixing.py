@@ -54,10 +54,11 @@ def share_out(sizes: dict[str | None, int], weights: tuple[float, ...] = WEIGHTS
     return [Share(s, sizes[s], float(target[s])) for s in order]
 
 
-def _draw(key: str, seed: int | Column) -> Column:
-    """A number in [0, 1) from the document's id and a seed."""
+def _draw(key: str, text: str, seed: int | Column) -> Column:
+    """A number in [0, 1) from the document's id, or else its text, and a seed."""
     seed = F.lit(seed) if isinstance(seed, int) else seed
-    return F.shiftrightunsigned(F.xxhash64(F.col(key), seed), 11) / float(1 << 53)
+    instead = F.when(F.col(key).isNull(), F.col(text))  # a null adds nothing to a hash
+    return F.shiftrightunsigned(F.xxhash64(F.col(key), instead, seed), 11) / float(1 << 53)
 
 
 def with_copies(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
@@ -67,7 +68,8 @@ def with_copies(docs: DataFrame, key: str = "doc_id", source: str = "source", te
 
     The driver holds one row per source.  A null source is a source of its
     own.  A null or empty text has size 0, and a source without words takes
-    none.  Rows that repeat an id take the same number of copies.
+    none.  Rows that repeat an id take the same number of copies, as do rows
+    without an id that repeat a text.
     """
     spark = docs.sparkSession
     s, n, own = (free_name(docs, f"{into}_{x}") for x in ("source", "size", "share"))
@@ -86,14 +88,14 @@ def with_copies(docs: DataFrame, key: str = "doc_id", source: str = "source", te
     rate = F.col(own)["rate"]
     extra = rate - F.floor(rate)
     same = lambda: F.col(s).eqNullSafe(F.col(own)["source"])
-    tried = (sized.select(s, n, key).join(rated(rows), same())
-             .groupBy(s).agg(*[F.sum(F.when(_draw(key, k) < extra, F.col(n)).otherwise(0))
+    tried = (sized.select(s, n, key, text).join(rated(rows), same())
+             .groupBy(s).agg(*[F.sum(F.when(_draw(key, text, k) < extra, F.col(n)).otherwise(0))
                                for k in range(SEEDS)]).collect())
     drawn = {r[0]: r[1:] for r in tried}
     for row in rows:
         wanted = row["target"] - int(row["rate"]) * row["source_size"]
         row["seed"] = min(range(SEEDS), key=lambda k: abs(drawn[row["source"]][k] - wanted))
-    copies = F.floor(rate) + (_draw(key, F.col(own)["seed"]) < extra).cast("long")
+    copies = F.floor(rate) + (_draw(key, text, F.col(own)["seed"]) < extra).cast("long")
     return (sized.join(rated(rows), same(), "left")
             .withColumn(into, F.struct(F.col(n).alias("size"), F.col(own)["source_size"]
                                        .alias("source_size"), F.col(own)["target"].alias("target"),

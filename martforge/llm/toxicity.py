@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from martforge.llm.corpus import read_table
 from martforge.llm.features import word_buckets
@@ -108,7 +109,8 @@ def train(docs: DataFrame, grades: DataFrame, key: str = "doc_id", text: str = "
     grades = grades.where(F.col(grade).isNotNull())
     labelled = grades.count()
     share = min(1.0, sample / max(1, labelled))
-    drawn = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(1_000_000)) < int(share * 1_000_000)
+    kind = "string" if isinstance(docs.schema[key].dataType, StringType) else "long"
+    drawn = F.pmod(F.xxhash64(F.col(key).cast(kind)), F.lit(1_000_000)) < int(share * 1_000_000)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in rows:

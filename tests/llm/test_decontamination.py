@@ -52,3 +52,10 @@ def test_finds_whole_reordered_and_nearly_whole_passages(spark, documents):
 def test_empty_tables(spark, documents):
     assert find_leaks(documents([]), benchmark(spark, [PASSAGE])).count() == 0
     assert drop_contaminated(documents([PASSAGE]), benchmark(spark, [""]).limit(0)).count() == 1
+
+
+def test_text_ids_of_benchmark_items_are_kept(spark, documents):
+    items = spark.createDataFrame([("mmlu-1", PASSAGE)], "item_id string, text string")
+    docs = documents([PASSAGE, "clean"])
+    assert [(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()] == [(0, "mmlu-1")]
+    assert [r.doc_id for r in drop_contaminated(docs, items).collect()] == [1]

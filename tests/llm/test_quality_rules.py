@@ -33,5 +33,17 @@ def test_rules_reject_junk_and_keep_prose(documents):
     assert [r.doc_id for r in kept.collect()] == [0]
 
 
+def test_prose_of_other_languages_is_kept(documents):
+    """Sentences made up for the test."""
+    prose = ["утром он вышел из дома и не знал что дождь на улице {} станет снегом к ночи",
+             "rano wyszedł z domu {} i nie wiedział że deszcz na ulicy to początek zimy",
+             "sabah evden çıktı {} ve bu yağmur için hazır değildi ama bir şemsiye buldu",
+             "la mattina uscì di casa {} e non sapeva che la pioggia è solo un inizio"]
+    texts = [" ".join(line.format(f"{chr(97 + i)}{'mn'[i % 2]}or") + f" {'xyz'[i % 3]}a{i}" for i in range(9))
+             for line in prose]
+    rules = measure(documents(texts)).select("quality.broken_rules").collect()
+    assert all("stop_words" not in r[0] for r in rules)
+
+
 def test_empty_table(documents):
     assert keep_good(documents([])).count() == 0

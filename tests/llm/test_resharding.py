@@ -45,6 +45,13 @@ def test_equal_sizes_gapless_slots_and_few_moves(spark, documents, tmp_root):
     assert spark.read.parquet(out).count() <= 7 * len(got) / 10
 
 
+def test_any_column_name_is_free_to_use(documents, spark, tmp_root):
+    docs = documents(["x" * i for i in range(90)]).withColumnsRenamed({"quality": "rows_", "mix": "blocks_"})
+    docs.repartition(3).write.parquet(f"{tmp_root}/docs")
+    got = reshard(spark.read.parquet(f"{tmp_root}/docs"), f"{tmp_root}/out", shards=4)
+    assert got.columns == [*docs.columns, "place"] and got.count() == 90
+
+
 def test_empty_table(spark, documents, tmp_root):
     documents([]).write.parquet(f"{tmp_root}/docs")
     assert reshard(spark.read.parquet(f"{tmp_root}/docs"), f"{tmp_root}/out").count() == 0

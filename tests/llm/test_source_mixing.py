@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from martforge.llm.source_mixing import mix, share_out, with_copies
 
@@ -26,5 +27,14 @@ def test_words_taken_come_near_the_targets(documents):
     assert mixed.count() == sum(r.copies for r in got)
 
 
+def test_rows_without_ids_are_drawn_one_by_one(documents):
+    rows = [(f"t{i} " * (5 + i % 40), "en", s) for s in ("a", "b", "c") for i in range(150)]
+    docs = documents(rows).withColumn("doc_id", F.lit(None).cast("long"))
+    got = with_copies(docs).select("mix.*", "source").collect()
+    for source in ("a", "b", "c"):
+        own = [r for r in got if r.source == source]
+        assert sum(r.size * r.copies for r in own) == pytest.approx(own[0].target, rel=0.05)
+
+
 def test_empty_table(documents):
     assert mix(documents([])).count() == 0
