@@ -46,7 +46,7 @@ BLOCK_TOKENS = 1 << 20
 ROUNDS, SYMBOLS_A_ROUND, LEAST_USE = 4, 2048, 16
 HASH_BITS = 18
 #: Pieces of text whose ids a worker remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_300_000
 #: Words with one space or line feed between them, and no other white space.
 PLAIN = re.compile(r"\S++(?:[ \n]\S++)*+")
 #: A word, maybe after a space, of letters that every version of Unicode has:
