@@ -178,6 +178,34 @@ def product_price_history(per_file_products: DataFrame) -> DataFrame:
             .withColumn("price_change", F.col("price") - F.col("previous_price")))
 
 
+def stock_transfer_plan(inventory: DataFrame) -> DataFrame:
+    """Units to move between warehouses so that each product's surplus covers as
+    much of its shortage as it can.
+
+    Surpluses and shortages are laid end to end along the same line of units,
+    each in the order of the warehouses.  Between two neighbouring ends, one
+    warehouse gives and one takes: that is one transfer.  Beyond the shorter of
+    the two rows one of them is missing, and nothing moves.  Only sorted rows of
+    one product's warehouses are needed, no pairs.
+    """
+    level = F.col("stock_quantity").cast("long") - F.col("reorder_level")
+    balance = (inventory.groupBy("product_id", "warehouse_id").agg(F.sum(level).alias("balance"))
+               .where("balance != 0"))
+    gives = F.col("balance") > 0
+    along = Window.partitionBy("product_id").orderBy("warehouse_id")
+    surplus, shortage = (F.sum(F.greatest(x, F.lit(0))).over(along) for x in (F.col("balance"), -F.col("balance")))
+    ends = balance.select("product_id", "warehouse_id", gives.alias("gives"),
+                          F.when(gives, surplus).otherwise(shortage).alias("end"))
+    back = Window.partitionBy("product_id").orderBy(F.desc("end"), "gives")
+    held = back.rowsBetween(Window.unboundedPreceding, 0)
+    return ends.select(
+        "product_id",
+        F.last(F.when(F.col("gives"), F.col("warehouse_id")), ignorenulls=True).over(held).alias("from_warehouse"),
+        F.last(F.when(~F.col("gives"), F.col("warehouse_id")), ignorenulls=True).over(held).alias("to_warehouse"),
+        (F.col("end") - F.lead("end", 1, 0).over(back)).alias("units"),
+    ).where("units > 0 AND from_warehouse IS NOT NULL AND to_warehouse IS NOT NULL")
+
+
 # -- feeds ------------------------------------------------------------------------
 
 # Columns with a reading rule, and the rule that reads them.

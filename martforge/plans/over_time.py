@@ -144,3 +144,75 @@ def stock_reconciliation(orders: DataFrame, raw_inventory: DataFrame) -> DataFra
     return stock.join(sold, ["number", "product_id"], "left").select(
         "source_file", "product_id", "opening_stock", "closing_stock", units.alias("units_sold"),
         (F.col("closing_stock") - F.col("opening_stock") + units).alias("unexplained_change"))
+
+
+#: Prices, and units of a product, that multiply without loss.
+PRICE, UNITS = DecimalType(24, 12), DecimalType(13, 0)
+
+
+def valid_prices(raw_products: DataFrame) -> DataFrame:
+    """``(product_id, price, since, until)``: each finite price from its export's
+    day to the next one's; the first also holds for all days before it.  Of two
+    exports on one day the later file counts."""
+    prices = (quality.clean_products_per_file(raw_products)
+              .where(~F.isnan("price") & (F.col("price") < float("inf")))
+              .groupBy("product_id", utc_date("file_time").alias("day"))
+              .agg(F.max_by("price", F.struct("file_time", "source_file")).alias("price")))
+    exports = Window.partitionBy("product_id").orderBy("day")
+    return prices.select("product_id", "price",
+                         F.when(F.lag("day").over(exports).isNotNull(), F.col("day")).alias("since"),
+                         F.lead("day").over(exports).alias("until"))
+
+
+def price_volume_effect(orders: DataFrame, raw_products: DataFrame, products: DataFrame) -> DataFrame:
+    """Each category's revenue change from one month to the next, split into what
+    new prices and what other quantities made of it.
+
+    Orders count at the price valid on their day.  The price effect of a product
+    is its revenue less what its units would have brought at the average price
+    of the month before; a product that did not sell in both months has only a
+    volume effect.  Months after a month without any order are left out.
+
+    Amounts are exact decimals.  Those of a product whose price is 1e12 or more
+    are doubles, since no decimal type holds their products.
+    """
+    priced = F.coalesce(F.col("order_date") >= F.col("since"), F.lit(True)) & F.coalesce(
+        F.col("order_date") < F.col("until"), F.lit(True))
+    sold = _units_by_day(orders)
+    prices = valid_prices(raw_products).withColumnRenamed("product_id", "_id")
+    sold = sold.join(prices, (F.col("product_id") == F.col("_id")) & priced)
+    month = F.year("order_date") * 12 + F.month("order_date") - 1
+    amount = F.col("price").try_cast(PRICE) * F.col("units").try_cast(UNITS)
+    months = sold.groupBy("product_id", month.alias("month")).agg(
+        F.sum("units").alias("q"), F.sum(F.col("units") * F.col("price")).alias("d"),
+        F.when(F.count(amount) == F.count(F.lit(1)), F.try_sum(amount)).alias("r")).checkpoint()
+
+    now = months.select("product_id", "month", *[F.col(c).alias(f"{c}1") for c in "qdr"])
+    before = months.select("product_id", (F.col("month") + 1).alias("month"),
+                           *[F.col(c).alias(f"{c}0") for c in "qdr"])
+    q1, q0, d1, d0 = (F.coalesce(c, F.lit(0)) for c in ("q1", "q0", "d1", "d0"))
+    # a month without sales is an exact zero
+    r1, r0 = (F.when(F.col(f"q{i}").isNull(), F.lit(0)).otherwise(F.col(f"r{i}")) for i in (1, 0))
+    both = (q1 > 0) & (q0 > 0)
+    at_old_price = r0.try_cast(PRICE) * q1.try_cast(UNITS) / F.nullif(q0, F.lit(0)).try_cast(UNITS)
+    changes = now.join(before, ["product_id", "month"], "full_outer").select(
+        "product_id", "month", (r1 - r0).alias("change"), (d1 - d0).alias("rough_change"),
+        F.when(both, r1 - at_old_price).otherwise(F.lit(0)).alias("price"),
+        F.when(both, d1 - d0 * q1 / F.nullif(q0, F.lit(0))).otherwise(F.lit(0.0)).alias("rough_price"))
+
+    def total(exact: Column, rough: Column) -> Column:
+        # the last digits of a quotient are noise that could move a half
+        added = F.round(F.round(F.sum(exact), 8), 2).cast("double")
+        return F.coalesce(added, F.lit(0.0)) + F.coalesce(F.sum(F.when(exact.isNull(), rough)), F.lit(0.0))
+
+    change, price = F.col("change"), F.when(F.col("change").isNotNull(), F.col("price"))
+    change = F.when(price.isNotNull(), change)
+    ordered = months.select("month").distinct()
+    follows = ordered.join(ordered.select((F.col("month") + 1).alias("month")), "month")
+    return (changes.join(follows, "month", "left_semi")
+            .join(products.select("product_id", "category"), "product_id", "left")
+            .groupBy(F.floor(F.col("month") / 12).cast("int").alias("year"),
+                     (F.col("month") % 12 + 1).cast("int").alias("month"), "category")
+            .agg(total(change, F.col("rough_change")).alias("revenue_change"),
+                 total(price, F.col("rough_price")).alias("price_effect"),
+                 total(change - price, F.col("rough_change") - F.col("rough_price")).alias("volume_effect")))

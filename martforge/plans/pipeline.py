@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.operators import controls, facts, quality, scd
+from martforge.operators import controls, erasure, facts, quality, scd
 from martforge.plans.warehouse import Warehouse
 from martforge.session import stage
 from martforge.sources import sinks
@@ -65,6 +65,17 @@ def events_path(path: str) -> str:
     return f"{path.rstrip('/')}_events"
 
 
+def erased_path(path: str) -> str:
+    """The log of erased customers, in the folder that holds the table at ``path``."""
+    return f"{path.rstrip('/').rpartition('/')[0]}/erased_customers"
+
+
+def read_erased(spark: SparkSession, path: str) -> DataFrame | None:
+    """The customers erased from the table at ``path``; None if there were none."""
+    log = erased_path(path)
+    return sinks.read_log(spark, log, erasure.ERASED) if sinks.table_exists(spark, log) else None
+
+
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Each customer's row of every file merged into the dimension at ``path``."""
     return spark.read.schema(f"{scd.event_schema()}, run string").parquet(events_path(path))
@@ -75,6 +86,7 @@ def _keep_events(spark: SparkSession, raw_customers: DataFrame, files: DataFrame
     Storing a file again replaces its own folder."""
     run = F.concat_ws("-", F.unix_micros("file_time"), F.sha2("source_file", 256))
     events = scd.run_events(raw_customers.join(files, FILE, "left_semi")).withColumn("run", run)
+    events = erasure.mask(events, read_erased(spark, path))
     sinks.write_partitioned(events, events_path(path), ["run"], dynamic=True)
     return read_events(spark, path).join(files.select(run.alias("run")), "run", "left_semi")
 
@@ -98,6 +110,9 @@ def merged_customer_dimension(spark: SparkSession, raw_customers: DataFrame,
     They are told again from the events kept of every merged file, so files
     merged before may be gone from ``raw_customers``.  If the events of such a
     file were never kept, this raises and nothing changes.
+
+    Erased customers keep the versions they have: files that name them change
+    nothing.
     """
     sinks.recover_table(spark, path)
     stored = sinks.read_table(spark, path, scd.dimension_schema())
@@ -106,13 +121,13 @@ def merged_customer_dimension(spark: SparkSession, raw_customers: DataFrame,
     new = new_customer_files(spark, raw_customers, path).checkpoint()
     if stored is not None and new.isEmpty():
         return stored
-    kept = merged.where(F.coalesce("events", F.lit(False)))
+    kept, erased = merged.where(F.coalesce("events", F.lit(False))), read_erased(spark, path)
     added = _keep_events(spark, raw_customers, files.join(kept, FILE, "left_anti").checkpoint(), path)
     first = new.agg(F.min("file_time")).first()[0]
     newest = max(filter(None, (stored is not None and scd.high_water_mark(stored),
                                merged.agg(F.max("file_time")).first()[0])), default=None)
     if stored is not None and newest is not None and first > newest:
-        return scd.merge_runs(stored, added.join(new, FILE, "left_semi"))
+        return scd.merge_runs(stored, erasure.without(added.join(new, FILE, "left_semi"), erased))
     events = read_events(spark, path)
     lost = merged.join(kept, FILE, "left_anti").join(files, FILE, "left_anti").select("file_time")
     if stored is not None:  # runs that opened a version but are in no log
@@ -120,7 +135,9 @@ def merged_customer_dimension(spark: SparkSession, raw_customers: DataFrame,
         lost = lost.unionByName(opened.join(events, "file_time", "left_anti"))
     if times := [str(r[0]) for r in lost.distinct().orderBy("file_time").limit(5).collect()]:
         raise MissingHistoryError(f"{path}: no events are kept of the customer files of {', '.join(times)}")
-    return scd.merge_runs(None, events) if stored is None else scd.insert_runs(stored, events, added)
+    if stored is None:
+        return scd.merge_runs(None, events)
+    return scd.insert_runs(stored, events, erasure.without(added, erased))
 
 
 def record_merged_files(spark: SparkSession, raw_customers: DataFrame, path: str) -> None:
@@ -153,9 +170,15 @@ def load_tables(spark: SparkSession, warehouse: Warehouse, curated_root: str,
     counts: dict[str, dict[str, int]] = {e: {} for e in FEEDS}
 
     # Quarantine: one pass per feed counts the source rows and appends rejects.
+    # Erased customers' rows may lack data for that reason, so they are no rejects.
+    erased = read_erased(spark, paths["dim_customer_scd2"])
     for feed, spec in FEEDS.items():
         raw, src_obs = _observed(warehouse.raw(feed), f"source_{feed}")
-        rejects, rej_obs = _observed(quality.reject_rows(raw, spec, run_ts), f"reject_{feed}")
+        rejects = quality.reject_rows(raw, spec, run_ts)
+        if feed == "customers":
+            sinks.recover_log(spark, f"{paths['rejects']}/{feed}")
+            rejects = erasure.mask_unnamed(erasure.without(rejects, erased), erased)
+        rejects, rej_obs = _observed(rejects, f"reject_{feed}")
         sinks.append_log(rejects, f"{paths['rejects']}/{feed}")
         counts[feed]["source"] = src_obs.get["n"]
         counts[feed]["reject"] = rej_obs.get["n"]
@@ -243,6 +266,7 @@ def upsert_fact_orders(spark: SparkSession, warehouse: Warehouse, fact_path: str
     rebuilt = build_fact_orders(
         warehouse, orders_raw.join(touched, "order_id", "left_semi"),
         payments_raw.join(pay_ids, "payment_id", "left_semi"), run_ts)
+    rebuilt = erasure.mask(rebuilt, read_erased(spark, fact_path))
     before = stored.join(touched, "order_id", "left_semi").select("year", "month")
     parts = before.unionByName(rebuilt.select("year", "month")).distinct().checkpoint(eager=True)
     kept = (stored.join(parts, stored.year.eqNullSafe(parts.year)

@@ -650,6 +650,40 @@ SELECT f.source_file, s.product_id, opening_stock, closing_stock, coalesce(units
 FROM s JOIN f USING (n) LEFT JOIN u ON u.n = s.n AND u.product_id = s.product_id
 """
 
+PRICE_VOLUME_EFFECT_SQL = f"""
+WITH h AS (SELECT * FROM ({PRODUCT_PRICE_HISTORY_SQL}) WHERE isfinite(price)),
+o AS (SELECT row_number() OVER () AS n, * FROM ({CLEAN_ORDERS_SQL}) WHERE order_date IS NOT NULL),
+p AS (SELECT o.n, o.product_id, year(order_date) * 12 + month(order_date) - 1 AS m, quantity,
+             coalesce(arg_max(price, export_date) FILTER (WHERE export_date <= order_date),
+                      arg_min(price, export_date)) AS price
+      FROM o JOIN h USING (product_id) GROUP BY ALL),
+r AS (SELECT product_id, m, sum(quantity) AS q, sum(quantity * CAST(price AS DECIMAL(24,12))) AS r
+      FROM p GROUP BY ALL),
+b AS (SELECT product_id, m + 1 AS m, q AS q0, r AS r0 FROM r),
+e AS (SELECT product_id, m, coalesce(r, 0) - coalesce(r0, 0) AS change,
+             CASE WHEN q > 0 AND q0 > 0 THEN r - q * r0 / q0 ELSE 0 END AS price
+      FROM r FULL JOIN b USING (product_id, m)
+      WHERE m IN (SELECT m FROM r) AND m IN (SELECT m FROM b))
+SELECT m // 12 AS year, m % 12 + 1 AS month, category, round(round(sum(change), 8), 2)::DOUBLE AS revenue_change,
+       round(round(sum(price), 8), 2)::DOUBLE AS price_effect,
+       round(round(sum(change - price), 8), 2)::DOUBLE AS volume_effect
+FROM e LEFT JOIN ({PRODUCT_DIMENSION_LOAD_SQL}) USING (product_id) GROUP BY ALL
+"""
+
+CUSTOMER_ERASURE_SQL = f"""
+WITH i AS (SELECT DISTINCT customer_id FROM raw_customers WHERE customer_id IS NOT NULL AND customer_id NOT IN (
+             SELECT customer_id FROM raw_customers WHERE customer_id IS NOT NULL
+             AND file_time = (SELECT max(file_time) FROM raw_customers))),
+a AS (SELECT DISTINCT customer_id, email FROM raw_customers WHERE email IS NOT NULL),
+r AS (SELECT customer_id, email FROM ({REJECT_CUSTOMERS_SQL})),
+u AS (SELECT a.customer_id FROM a JOIN r ON r.customer_id IS NULL AND r.email = a.email
+      UNION ALL SELECT customer_id FROM r WHERE customer_id IS NOT NULL)
+SELECT customer_id, coalesce(d.n, 0) AS dimension_rows, coalesce(f.n, 0) AS fact_rows, coalesce(x.n, 0) AS reject_rows
+FROM i LEFT JOIN (SELECT customer_id, COUNT(*) AS n FROM ({CUSTOMER_DIMENSION_LOAD_SQL}) GROUP BY ALL) d USING (customer_id)
+LEFT JOIN (SELECT customer_id, COUNT(*) AS n FROM ({FACT_ORDERS_BUILD_SQL}) GROUP BY ALL) f USING (customer_id)
+LEFT JOIN (SELECT customer_id, COUNT(*) AS n FROM u GROUP BY ALL) x USING (customer_id)
+"""
+
 
 def monthly_fact_at(moment: str) -> str:
     """Order rows and revenue per month in the order fact of the files that

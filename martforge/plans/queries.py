@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators import quality, scd
-from martforge.plans import analytics, learning, over_time, pipeline, reports
+from martforge.plans import analytics, erasure, learning, over_time, pipeline, reports
 from martforge.plans import operations as ops
 from martforge.session import scratch_path
 from martforge.sources import sinks
@@ -594,3 +594,43 @@ def basket_size_by_segment(spark, source_dir, k: int = 4) -> DataFrame:
     """Average distinct products per customer-day basket of each customer segment."""
     return learning.basket_size_by_segment(_wh(spark, source_dir).clean("orders"),
                                            customer_segments(spark, source_dir, k))
+
+
+def price_volume_effect(spark, source_dir) -> DataFrame:
+    """Each category's monthly revenue change, split into price and volume effects."""
+    w = _wh(spark, source_dir)
+    return over_time.price_volume_effect(w.clean("orders"), w.raw("products"), w.clean("products"))
+
+
+def stock_transfer_plan(spark, source_dir) -> DataFrame:
+    """Transfers between warehouses that cover shortages from surpluses elsewhere."""
+    return ops.stock_transfer_plan(_wh(spark, source_dir).clean("inventory"))
+
+
+def product_recommendations(spark, source_dir, split: dt.date = dt.date(2026, 6, 1)) -> DataFrame:
+    """Ten products to offer each customer next, learned from the orders before
+    ``split`` and the product files that came before it."""
+    w = _wh(spark, source_dir)
+    early = F.col("file_time") < F.lit(dt.datetime(split.year, split.month, split.day, tzinfo=dt.timezone.utc))
+    return learning.product_recommendations(
+        w.clean("orders"), quality.clean_products(w.raw("products").where(early)), split)
+
+
+def customer_erasure(spark, source_dir, ids: list[str] | None = None, curated_root=None) -> DataFrame:
+    """Load the customer dimension, the order fact and the customer rejects, erase
+    the personal data of ``ids`` from them, and count the rows that held it.
+
+    Without ``ids``, the customers that the newest customer file no longer names
+    are taken to have asked for it.
+    """
+    root = curated_root or scratch_path(spark, "curated")
+    customer_dimension_load(spark, source_dir, root)
+    fact_orders_build(spark, source_dir, curated_root=root)
+    reject_customers(spark, source_dir, curated_root=root)
+    raw = _wh(spark, source_dir).raw("customers")
+    if ids is None:
+        newest = raw.where(F.col("file_time") == raw.agg(F.max("file_time")).scalar())
+        asked = raw.select("customer_id").join(newest, "customer_id", "left_anti")
+    else:
+        asked = spark.createDataFrame([(i,) for i in ids], "customer_id string")
+    return erasure.erase_customers(spark, asked, raw, root)

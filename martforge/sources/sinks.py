@@ -117,6 +117,18 @@ def replace_log(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+def rewrite_log(df: DataFrame, path: str) -> None:
+    """Replace a log by ``df``, which reads it, through a staged copy beside it."""
+    df.write.mode("overwrite").json(staged_path(path))
+    replace_log(df.sparkSession.read.schema(df.schema).json(staged_path(path)), path)
+
+
+def recover_log(spark: SparkSession, path: str) -> None:
+    """Finish an interrupted :func:`rewrite_log`."""
+    if not is_complete(spark, path) and is_complete(spark, staged_path(path)):
+        replace_log(spark.read.json(staged_path(path), primitivesAsString=True), path)
+
+
 def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Rows of a log; none before its first row is written."""
     if not table_exists(spark, path):

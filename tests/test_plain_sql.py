@@ -58,6 +58,8 @@ CHECKED = [
     "inventory_turnover",
     "warehouse_fill_rate",
     "stock_reconciliation",
+    "price_volume_effect",
+    "customer_erasure",
 ]
 
 
