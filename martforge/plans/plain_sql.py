@@ -661,12 +661,12 @@ r AS (SELECT product_id, m, sum(quantity) AS q, sum(quantity * CAST(price AS DEC
       FROM p GROUP BY ALL),
 b AS (SELECT product_id, m + 1 AS m, q AS q0, r AS r0 FROM r),
 e AS (SELECT product_id, m, coalesce(r, 0) - coalesce(r0, 0) AS change,
-             CASE WHEN q > 0 AND q0 > 0 THEN r - q * r0 / q0 ELSE 0 END AS price
+             CASE WHEN q > 0 AND q0 > 0 THEN r - q * r0 / q0 ELSE 0 END AS effect
       FROM r FULL JOIN b USING (product_id, m)
       WHERE m IN (SELECT m FROM r) AND m IN (SELECT m FROM b))
 SELECT m // 12 AS year, m % 12 + 1 AS month, category, round(round(sum(change), 8), 2)::DOUBLE AS revenue_change,
-       round(round(sum(price), 8), 2)::DOUBLE AS price_effect,
-       round(round(sum(change - price), 8), 2)::DOUBLE AS volume_effect
+       round(round(sum(effect), 8), 2)::DOUBLE AS price_effect,
+       round(round(sum(change - effect), 8), 2)::DOUBLE AS volume_effect
 FROM e LEFT JOIN ({PRODUCT_DIMENSION_LOAD_SQL}) USING (product_id) GROUP BY ALL
 """
 
