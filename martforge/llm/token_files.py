@@ -21,18 +21,22 @@ A file is a Parquet table with one row per block:
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from codecs import charmap_decode
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import Split
 
 from martforge.llm.corpus import read_table, text_slices
@@ -52,10 +56,11 @@ PLAIN = re.compile(r"\S++(?:[ \n]\S++)*+")
 #: A word, maybe after a space, of letters that every version of Unicode has:
 #: Latin, Greek, Cyrillic and the common Chinese characters.
 LETTERS = re.compile(" ?[A-Za-zªµºÀ-ÖØ-öø-ʯΑ-ΡΣ-ώЀ-ҁҊ-ԯ一-龥]+")
-#: How a byte-level vocabulary writes the bytes that are no printable Latin-1
-#: characters: in order, from U+0100 on.  A line feed stays, to part words.
-ENTRIES = {b: 256 + i for i, b in enumerate(
-    b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)) if b != 10}
+#: The characters that a byte-level vocabulary writes the 256 bytes with: those
+#: that are no printable Latin-1 characters are U+0100 and on, in order.  A line
+#: feed stays, to part words.
+_NEW = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE)]
+ENTRIES = "".join(chr(256 + _NEW.index(b) if b in _NEW and b != 10 else b) for b in range(256))
 
 BLOCK_SCHEMA = ("part int, block int, keys array<{key}>, stops array<long>, symbols binary, "
                 "width int, rules binary, lengths binary, first_symbol long, n_tokens long, before long")
@@ -92,12 +97,16 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = not special_tokens
         self.vocabulary = self.tokenizer.get_vocab_size()
-        self.merges = Tokenizer(self.tokenizer.model)
+        model = json.loads(tokenizer)["model"]
+        pairs = [tuple(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
+        options = {k: v for k, v in model.items() if v is not None and k not in ("type", "vocab", "merges")}
+        # only new words come here, so the model need not remember any
+        self.merges = Tokenizer(BPE(model["vocab"], pairs, cache_capacity=0, **options))
         self.merges.pre_tokenizer = Split("\n", "removed")
         self.lengths = np.zeros(self.vocabulary, np.int64)
         for entry, i in self.tokenizer.get_vocab().items():
             self.lengths[i] = len(entry)
-        self.marks = dict(zip(("", "\n", ",", "."), self._tokens(["", "\n", ",", "."]), strict=True))
+        self.marks = self._tokens(["", "\n", ",", "."])
         self._forget()
 
     def _forget(self) -> None:
@@ -107,14 +116,14 @@ class TextEncoder:
     def _tokens(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _merged(self, words: list[str]) -> Iterator[list[int]]:
-        """Ids of words of letters, each with a space before it or not."""
+    def _merged(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """``(ids, number of ids of each word)`` of words of letters, each with a
+        space before it or not, a thousand at a time."""
         for i in range(0, len(words), 1000):
-            text = "\n".join(words[i:i + 1000]).encode().decode("latin-1").translate(ENTRIES)
-            ids = self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            text, _ = charmap_decode("\n".join(words[i:i + 1000]).encode(), "strict", ENTRIES)
+            ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
             ends = np.cumsum([*map(len, text.split("\n"))])
-            cuts = np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right").tolist()
-            yield from map(ids.__getitem__, map(slice, [0, *cuts[:-1]], cuts))
+            yield ids, np.diff(np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right"), prepend=0)
 
     def _learn(self, pieces: list[str]) -> None:
         """A piece starts with a line feed, a carriage return (start of the
@@ -125,31 +134,38 @@ class TextEncoder:
             text = p[1:] if first == "\n" or first == "\r" else f" {p}"
             last = text[-1:]
             word = text[:-1] if last == "," or last == "." else text
+            # places of the marks and the word below; other pieces count from the end
             if LETTERS.fullmatch(word):
-                words[word] = None
-                parts.append((first if first == "\n" else "", word, last if word is not text else ""))
+                parts += (first == "\n", 4 + words.setdefault(word, len(words)),
+                          0 if word is text else 2 if last == "," else 3)
             else:
-                whole = p if first == "\n" else text
-                others[whole] = None
-                parts.append(("", whole, ""))
-        found = dict(zip(words, self._merged([*words]), strict=True))
-        found |= zip(others, self._tokens([*others]), strict=True)
-        marks = self.marks
-        new = [marks[a] + found[w] + marks[b] if a or b else found[w] for a, w, b in parts]
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.int32)])
-        self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum([*map(len, new)])])
+                parts += (0, -1 - others.setdefault(p if first == "\n" else text, len(others)), 0)
+        listed = self.marks + self._tokens([*others])[::-1]
+        merged = [*self._merged([*words])]
+        sizes = np.array([*map(len, listed)], np.int64)
+        sizes = np.concatenate([sizes[:4], *[n for _, n in merged], sizes[4:]])
+        ids = [np.fromiter(chain.from_iterable(x), np.int32) for x in (listed[:4], listed[4:])]
+        ids = np.concatenate([ids[0], *[x for x, _ in merged], ids[1]])
+        at = np.array(parts, np.int64)
+        self.ids = np.concatenate([self.ids, gathered(ids, (np.cumsum(sizes) - sizes)[at], sizes[at])])
+        new = sizes[at].reshape(-1, 3).sum(axis=1)
+        self.stops = np.concatenate([self.stops, self.stops[-1] + np.cumsum(new)])
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > REMEMBERED:
             self._forget()
         plain = [PLAIN.fullmatch(t) is not None for t in texts]
-        split = [f"\r{t}".replace("\n", " \n").split(" ") for t, p in zip(texts, plain, strict=True) if p]
-        at = np.fromiter(map(self.known.__getitem__, chain.from_iterable(split)), np.int64)
+        started = pa.array([f"\r{t}" for t, p in zip(texts, plain, strict=True) if p], pa.large_string())
+        split = pc.split_pattern(pc.replace_substring(started, "\n", " \n"), " ")
+        # a word's number is looked up once for all texts
+        words = split.flatten().dictionary_encode()
+        at = np.fromiter(map(self.known.__getitem__, words.dictionary.to_pylist()), np.int64)
+        at = at[words.indices.to_numpy()]
         if self.known.new:
             self._learn(self.known.new)
             self.known.new = []
         sizes = self.stops[at + 1] - self.stops[at]
-        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum([*map(len, split)], dtype=np.int64)]
+        ends = np.concatenate([[0], np.cumsum(sizes)])[np.cumsum(pc.list_value_length(split).to_numpy())]
         whole = iter(self._tokens([t for t, p in zip(texts, plain, strict=True) if not p]))
         parts = iter(np.split(gathered(self.ids, self.stops[at], sizes), ends))
         return [next(parts) if p else np.array(next(whole), np.int32) for p in plain]
@@ -179,12 +195,14 @@ def re_pair(ids: np.ndarray, stops: np.ndarray, first_symbol: int, rounds: int =
     symbol = first_symbol
     for _ in range(rounds):
         pairs = (ids[:-1] << kind(half)) | ids[1:]
-        hashed = ((pairs * kind(0x9E3779B1)) & kind(0xFFFFFFFF)) >> kind(32 - HASH_BITS)
-        hashed = hashed.astype(np.int64)
+        hashed = pairs * kind(0x9E3779B1)
+        if not narrow:
+            hashed &= kind(0xFFFFFFFF)
+        hashed = (hashed >> kind(32 - HASH_BITS)).astype(np.int64)
         # of pairs that share a hash, one stands for it in this round
         shown = np.zeros(1 << HASH_BITS, kind)
         shown[hashed] = pairs
-        usable = (shown[hashed] == pairs) & ~last[:-1]
+        usable = (np.take(shown, hashed) == pairs) & ~last[:-1]
         uses = np.bincount(hashed[usable], minlength=len(shown))
         chosen = np.argpartition(-uses, symbols)[:symbols]
         chosen = np.sort(chosen[uses[chosen] >= least])
@@ -192,7 +210,7 @@ def re_pair(ids: np.ndarray, stops: np.ndarray, first_symbol: int, rounds: int =
             break
         number = np.full(len(shown), -1, np.int64)
         number[chosen] = np.arange(len(chosen))
-        at = np.flatnonzero(usable & (number[hashed] >= 0))
+        at = np.flatnonzero(usable & np.take(number >= 0, hashed))
         # in a row of overlapping matches, every other one is taken
         row = np.flatnonzero(np.diff(at, prepend=-2) > 1)
         offset = np.arange(len(at)) - np.repeat(row, np.diff(row, append=len(at)))
@@ -201,7 +219,8 @@ def re_pair(ids: np.ndarray, stops: np.ndarray, first_symbol: int, rounds: int =
         last[taken] = last[taken + 1]
         keep = np.ones(len(ids), bool)
         keep[taken + 1] = False
-        ids, last = ids[keep], last[keep]
+        keep = np.flatnonzero(keep)
+        ids, last = np.take(ids, keep), np.take(last, keep)
         rules.append(np.stack([shown[chosen] >> kind(half), shown[chosen] & kind((1 << half) - 1)],
                               axis=1))
         symbol += len(chosen)
