@@ -266,34 +266,49 @@ def upsert_fact_orders(spark: SparkSession, warehouse: Warehouse, fact_path: str
     rebuilt = build_fact_orders(
         warehouse, orders_raw.join(touched, "order_id", "left_semi"),
         payments_raw.join(pay_ids, "payment_id", "left_semi"), run_ts)
-    rebuilt = erasure.mask(rebuilt, read_erased(spark, fact_path))
     before = stored.join(touched, "order_id", "left_semi").select("year", "month")
-    parts = before.unionByName(rebuilt.select("year", "month")).distinct().checkpoint(eager=True)
-    kept = (stored.join(parts, stored.year.eqNullSafe(parts.year)
-                        & stored.month.eqNullSafe(parts.month), "left_semi")
-            .join(touched, "order_id", "left_anti"))
-    new_parts = kept.unionByName(rebuilt.select(*facts.FACT_ORDER_COLUMNS)).checkpoint(eager=True)
-    sinks.write_partitioned(new_parts, fact_path, ["year", "month"], dynamic=True)
-    filled = new_parts.select(F.col("year").alias("_y"), F.col("month").alias("_m")).distinct()
-    emptied = parts.join(filled, F.col("year").eqNullSafe(F.col("_y"))
-                         & F.col("month").eqNullSafe(F.col("_m")), "left_anti")
-    _empty_partitions(spark, fact_path, emptied)
+    replace_fact_orders(spark, fact_path, touched, rebuilt, before)
     return n
 
 
+def _in_months(months: list) -> Column:
+    """Whether a fact row is in one of the months; read as partition folders."""
+    return reduce(Column.__or__, [F.col("year").eqNullSafe(F.lit(m["year"]))
+                                  & F.col("month").eqNullSafe(F.lit(m["month"])) for m in months], F.lit(False))
+
+
+def replace_fact_orders(spark: SparkSession, fact_path: str, touched: DataFrame,
+                        rebuilt: DataFrame, before: DataFrame) -> None:
+    """Replace the stored fact rows of the ``touched`` orders by ``rebuilt``.
+
+    ``before`` has the year and month of the rows replaced, where they differ
+    from the new ones.  Only these months and those of ``rebuilt`` are read and
+    written.
+    """
+    rebuilt = (erasure.mask(rebuilt, read_erased(spark, fact_path))
+               .select(*facts.FACT_ORDER_COLUMNS).checkpoint())
+    # one row for each month
+    months = before.unionByName(rebuilt.select("year", "month")).distinct().collect()
+    kept = read_fact_orders(spark, fact_path).where(_in_months(months)).join(touched, "order_id", "left_anti")
+    rows = kept.unionByName(rebuilt).checkpoint()
+    sinks.write_partitioned(rows, fact_path, ["year", "month"], dynamic=True)
+    filled = set(map(tuple, rows.select("year", "month").distinct().collect()))
+    _empty_partitions(spark, fact_path, [m for m in months if tuple(m) not in filled])
+
+
 def _partition_dir(fact_path: str, year, month) -> str:
     def v(x):
         return "__HIVE_DEFAULT_PARTITION__" if x is None else str(x)
     return f"{fact_path.rstrip('/')}/year={v(year)}/month={v(month)}"
 
 
-def _empty_partitions(spark: SparkSession, fact_path: str, parts: DataFrame) -> None:
+def _empty_partitions(spark: SparkSession, fact_path: str, months: list) -> None:
     """Replace partitions whose every order moved elsewhere with an empty
     file of the fact's data columns."""
     data_cols = [c for c in facts.FACT_ORDER_COLUMNS if c not in ("year", "month")]
     empty = (spark.read.schema(facts.fact_orders_schema()).parquet(fact_path)
              .select(*data_cols).limit(0))
-    for r in parts.collect():  # (year, month) values only: a handful per merge
+    for r in months:
         empty.write.mode("overwrite").parquet(_partition_dir(fact_path, r["year"], r["month"]))
 
 
@@ -363,9 +378,7 @@ def refresh_fact_dimensions(warehouse: Warehouse, curated_root: str, run_ts) ->
            for c, key in ((customers, "customer_id"), (priced, "product_id"))]
     months = hit[0].unionByName(hit[1]).distinct().collect()  # one row for each month
     if months:
-        held = reduce(Column.__or__, [F.col("year").eqNullSafe(F.lit(m["year"]))
-                                      & F.col("month").eqNullSafe(F.lit(m["month"])) for m in months])
-        rows = (stored.where(held)
+        rows = (stored.where(_in_months(months))
                 .join(customers.select("customer_id", F.struct("now").alias("customer")), "customer_id", "left")
                 .join(priced.select("product_id", F.struct("now").alias("product")), "product_id", "left"))
         now = {f: F.when(F.col(entry).isNotNull(), F.col(entry)["now"][f]).otherwise(F.col(f))

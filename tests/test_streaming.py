@@ -183,3 +183,33 @@ def test_stateful_streams_follow_corrections(spark, tmp_root):
     assert by_order["O2"].payment_id == "Y1" and by_order["O2"].payments_seen == 1
     # I2 falls below its level in the second snapshot: one alert, raised once.
     assert alerts.where("inventory_id = 'I2'").count() == 1
+
+
+def test_order_fact_follows_orders_and_payments(spark, tmp_root):
+    from martforge.operators import facts, quality
+    raw, root = os.path.join(tmp_root, "raw"), os.path.join(tmp_root, "f")
+    _first_wave(raw)
+    products = quality.clean_products(landing.read_feed_files(spark, raw, "products"))
+    customers = quality.clean_customers(landing.read_feed_files(spark, raw, "customers"))
+
+    class Dimensions:
+        def current_customers(self):
+            return customers
+
+        def product_dimension(self):
+            return products
+
+    streams.orders_fact_upsert_stream(spark, raw, Dimensions(), root)
+    # O2's only row becomes unreadable and leaves June; O99 was paid before it came
+    _put(raw, "orders/orders_2.csv", ORDERS_2 + "O99,C1,P1,2,2026-07-01\n", T2)
+    _put(raw, "payments/payments_2.csv", PAYMENTS_2, T2)
+    fact = streams.orders_fact_upsert_stream(spark, raw, Dimensions(), root)
+    again = streams.orders_fact_upsert_stream(spark, raw, Dimensions(), root)
+    orders, payments = (landing.read_feed_files(spark, raw, f) for f in ("orders", "payments"))
+    want = facts.fact_orders(quality.clean_orders(orders), customers, products,
+                             quality.clean_payments(payments), T2)
+    assert _same(fact.drop("processed_timestamp"), want.drop("processed_timestamp"))
+    assert again.count() == want.count()
+    rows = {(r.order_id, r.payment_id, r.quantity) for r in fact.collect()}
+    assert ("O99", "Y5", 2) in rows and ("O1", "Y2", 5) in rows
+    assert "O2" not in {r[0] for r in rows}
