@@ -194,3 +194,16 @@ def test_percentiles_across_many_range_partitions(spark):
         n = len(vals)
         want[c] = (n,) + tuple(vals[math.ceil(q * n / 100) - 1] for q in (50, 90, 99))
     assert got == want
+
+
+def test_products_bought_alone_are_not_paired(spark, monkeypatch):
+    # Made-up baskets: S is bought most often, but only once together with another product.
+    rows = ([("C1", dt.date(2026, 1, d), p) for d in (1, 2, 3) for p in "AB"]
+            + [("C2", dt.date(2026, 1, d), "S") for d in range(1, 11)]
+            + [("C3", dt.date(2026, 1, 1), p) for p in "AS"])
+    orders = spark.createDataFrame(rows, "customer_id string, order_date date, product_id string")
+    paired, count = [], analytics._pair_counts
+    monkeypatch.setattr(analytics, "_pair_counts",
+                        lambda items, chunk: paired.append(items) or count(items, chunk))
+    assert list(map(tuple, analytics.co_purchased_products(orders, n=1).collect())) == [("A", "B", 3)]
+    assert {r.product_id for r in paired[-1].collect()} == {"A", "B"}
