@@ -1,16 +1,17 @@
 """Training examples from conversations: one for every assistant turn.
 
 An example is a reply with all turns before it as context, and only the reply
-is trained on.  The examples of a conversation begin alike, so their text is
-kept once: a table with one row per turn, in which every assistant row is an
-example and the rows before it are its context.  It grows with the
-conversations, not with the square of their turns.
+is trained on.  Each has its whole text in a row of its own, so a conversation's
+examples together grow with the square of its turns; a task holds one at a time.
 
-    position         place of the turn in its conversation, from 1
-    formatted        the turn as the template writes it
-    context_chars    length of all turns before it
-    loss_start, loss_chars    the stretch of ``formatted`` to train on; null
-                              for turns of others than the assistant
+    position         place of the example's last turn in its conversation, from 1
+    formatted        all turns up to it as the template writes them
+    context_chars    length of the turns before it
+    loss_start, loss_chars    the stretch of ``formatted`` to train on
+    whole            whether these are all turns of the conversation
+
+Turns after the last reply are kept in one more row, in which nothing is trained
+on: ``loss_start`` and ``loss_chars`` are null there.
 
 The template is ``<|im_start|>role``, a line feed, the text, ``<|im_end|>`` and
 a line feed.  A text can't end its turn or begin another one: wherever it has
@@ -19,19 +20,16 @@ a line feed.  A text can't end its turn or begin another one: wherever it has
 
 from __future__ import annotations
 
-import hashlib
 import re
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martforge.llm.corpus import text_slices
 from martforge.session import stage
 
 START, END, LINE = "<|im_start|>", "<|im_end|>\n", "<|line|>"
 REPLIES = "assistant"
+ESCAPED = r"<\\(\\*)\|"
 
 
 def escaped(text: Column) -> Column:
@@ -39,12 +37,12 @@ def escaped(text: Column) -> Column:
 
 
 def unescaped(text: str) -> str:
-    return re.sub(r"<\\(\\*)\|", r"<\1|", text)
+    return re.sub(ESCAPED, r"<\1|", text)
 
 
 def expand_replies(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
                    role: str = "role", text: str = "text") -> DataFrame:
-    """The conversation and the columns above, one row for each of ``turns``.
+    """The conversation and the columns above, one row for each example.
 
     A null role or text is an empty one.  Turns are in the order of ``turn``,
     nulls last; rows that share a turn follow each other by role and text, and
@@ -57,91 +55,62 @@ def expand_replies(turns: DataFrame, conversation: str = "conv_id", turn: str =
     # a line feed ends the role, so one inside it is written as a control string
     head = F.concat(F.lit(START), F.replace(escaped(F.col("r")), F.lit("\n"), F.lit(LINE)), F.lit("\n"))
     body, reply = escaped(F.col("t")), F.col("r") == REPLIES
-    rows = rows.select("c", "n", "r", "t", F.concat(head, body, F.lit(END)).alias("formatted"),
-                       F.when(reply, F.length(head)).alias("loss_start"),
+    rows = rows.select("c", "n", "r", "t", F.concat(head, body, F.lit(END)).alias("own"),
+                       F.when(reply, F.length(head)).alias("head_chars"),
                        F.when(reply, F.length(body)).alias("loss_chars"))
     order = Window.partitionBy("c").orderBy(F.asc_nulls_last("n"), "r", "t")
-    before = F.sum(F.length("formatted")).over(order.rowsBetween(Window.unboundedPreceding, -1))
-    return rows.select(F.col("c").alias(conversation), F.row_number().over(order).alias("position"),
-                       "formatted", F.coalesce(before, F.lit(0)).alias("context_chars"),
-                       "loss_start", "loss_chars")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    examples = (rows.select("c", F.row_number().over(order).alias("position"),
+                            F.collect_list("own").over(so_far).alias("turns"),
+                            F.lead("r").over(order).isNull().alias("whole"),
+                            F.length("own").alias("own_chars"), "head_chars", "loss_chars")
+                .where(F.col("loss_chars").isNotNull() | F.col("whole"))
+                .withColumn("formatted", F.array_join("turns", ""))
+                .withColumn("context_chars", F.length("formatted") - F.col("own_chars")))
+    return examples.select(F.col("c").alias(conversation), "position", "formatted", "context_chars",
+                           (F.col("context_chars") + F.col("head_chars")).alias("loss_start"),
+                           "loss_chars", "whole")
 
 
 def example_texts(expanded: DataFrame, conversation: str = "conv_id") -> DataFrame:
-    """Every example with its whole context: the conversation, ``position``,
-    ``context`` and ``reply``, for trainers that need one string for each.
-
-    This repeats the context for every reply of a conversation, which must fit
-    in memory.
-    """
-    turns = F.array_sort(F.collect_list(F.struct("position", "formatted", "loss_start", "loss_chars")))
-    each, texts = F.col("turn"), F.transform("turns", lambda t: t["formatted"])
-    start, size = each["loss_start"], each["loss_chars"]
-    context = F.concat(F.array_join(F.slice(texts, 1, each["position"] - 1), ""),
-                       F.substring(each["formatted"], F.lit(1), start))
-    return (expanded.groupBy(conversation).agg(turns.alias("turns"))
-            .select(conversation, "turns", F.explode("turns").alias("turn"))
-            .where(start.isNotNull())
-            .select(conversation, each["position"].alias("position"), context.alias("context"),
-                    F.substring(each["formatted"], start + 1, size).alias("reply")))
-
-
-class _Digest:
-    """What is read back of one conversation."""
-
-    def __init__(self, conversation):
-        self.conversation, self.turns, self.loss_chars, self.chars = conversation, 0, 0, 0
-        self.texts, self.loss = hashlib.sha256(), hashlib.sha256()
-
-    def add(self, formatted: str, start: int | None, size: int | None) -> None:
-        role, text = formatted.removeprefix(START).removesuffix(END).split("\n", 1)
-        self.texts.update(f"{unescaped(role.replace(LINE, '\n'))}\n{unescaped(text)}\n".encode())
-        self.turns, self.chars = self.turns + 1, self.chars + len(formatted)
-        if start is not None:
-            reply = unescaped(formatted[start:start + size])
-            self.loss.update(reply.encode())
-            self.loss_chars += len(reply)
-
-    def row(self) -> tuple:
-        return (self.conversation, self.turns, self.texts.hexdigest(), self.loss_chars,
-                self.loss.hexdigest(), self.chars)
+    """Every example as a pair: the conversation, ``position``, ``context`` and
+    ``reply``, for trainers that take the two apart."""
+    start = F.col("loss_start")
+    return expanded.where(start.isNotNull()).select(
+        conversation, "position", F.substring("formatted", F.lit(1), start).alias("context"),
+        F.substring("formatted", start + 1, F.col("loss_chars")).alias("reply"))
 
 
 def read_back(expanded: DataFrame, conversation: str = "conv_id") -> DataFrame:
-    """Turns and trained text of every conversation as its rows give them:
+    """Turns and trained text of every conversation as its examples give them:
     numbers of turns and characters, and checksums of ``role, line feed, text,
     line feed`` for all turns and of all text to train on.
 
-    A conversation's rows pass through one task, which keeps only the checksums.
+    The turns are read from the row that holds them all, the trained text from
+    each example's own stretch.
     """
-    kind = expanded.schema[conversation].dataType.simpleString()
-    names = [conversation, "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"]
-
-    def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now = None
-        for b in text_slices(rows, 1):
-            done = []
-            for c, *turn in zip(*(x.to_pylist() for x in b.columns), strict=True):
-                if now is None or c != now.conversation:
-                    done += [now.row()] if now else []
-                    now = _Digest(c)
-                now.add(*turn)
-            yield _rows(done, b.schema.field(0).type)
-        if now:
-            yield _rows([now.row()], b.schema.field(0).type)
-
-    def _rows(done: list[tuple], first: pa.DataType) -> pa.RecordBatch:
-        kinds = [first, pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64()]
-        columns = zip(*done, strict=True) if done else [[]] * len(kinds)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(x, t) for x, t in zip(columns, kinds, strict=True)], names)
-
-    return (expanded.select(conversation, "formatted", "loss_start", "loss_chars", "position")
-            .repartition(conversation).sortWithinPartitions(conversation, "position").drop("position")
-            .mapInArrow(batches, f"`{conversation}` {kind}, n_turns long, turns_sha256 string, "
-                                 "loss_chars long, loss_sha256 string, formatted_chars long"))
+    def plain(text: Column) -> Column:
+        return F.regexp_replace(text, ESCAPED, "<$1|")
+
+    formatted = F.col("formatted")
+    unmarked = F.replace(formatted, F.lit(START), F.lit(""))
+    # no escaped text has a control string, so all of them are the template's
+    turns = plain(F.replace(F.replace(unmarked, F.lit(END), F.lit("\n")), F.lit(LINE), F.lit("\n")))
+    reply = plain(F.substring(formatted, F.col("loss_start") + 1, F.col("loss_chars")))
+    chars = F.length(formatted).cast("long")
+    rows = expanded.select(
+        conversation, F.when(F.col("loss_start").isNotNull(), F.struct("position", reply.alias("text"))).alias("reply"),
+        F.when(F.col("whole"), F.struct(
+            ((chars - F.length(unmarked)) / len(START)).cast("long").alias("n_turns"),
+            F.sha2(turns, 256).alias("turns_sha256"), chars.alias("formatted_chars"))).alias("all"))
+    trained = F.array_join(F.array_sort("replies")["text"], "")
+    return (rows.groupBy(conversation).agg(F.max("all").alias("all"), F.collect_list("reply").alias("replies"))
+            .select(conversation, "all.n_turns", "all.turns_sha256",
+                    F.length(trained).cast("long").alias("loss_chars"),
+                    F.sha2(trained, 256).alias("loss_sha256"), "all.formatted_chars"))
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Write the examples of all conversations and read them back."""
-    return read_back(stage(expand_replies(turns), "chat-examples"))
+    # contexts that repeat lie further apart than the default compression looks
+    return read_back(stage(expand_replies(turns), "chat-examples", compression="zstd"))

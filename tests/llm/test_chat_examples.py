@@ -58,5 +58,17 @@ def test_every_reply_is_an_example_after_all_turns_before_it(spark):
         assert len(context) == sizes[at] + len("<|im_start|>assistant\n")
 
 
+def test_an_example_is_one_row_with_its_whole_context(spark):
+    # made-up chat turns
+    rows = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (1, 2, "user", "c"), (1, 3, "assistant", "d"),
+            (1, 4, "user", "e")]
+    texts = [f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, _, role, text in rows]
+    got = expand_replies(conversations(spark, rows)).orderBy("position").collect()
+    assert [(r["position"], r["formatted"], r["whole"]) for r in got] == [
+        (2, "".join(texts[:2]), False), (4, "".join(texts[:4]), False), (5, "".join(texts), True)]
+    assert [r["formatted"][r["loss_start"]:][:r["loss_chars"]] for r in got[:2]] == ["b", "d"]
+    assert got[2]["loss_start"] is None
+
+
 def test_empty_table(spark):
     assert conversation_digests(conversations(spark, [])).count() == 0
