@@ -81,14 +81,21 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(f"{scd.event_schema()}, run string").parquet(events_path(path))
 
 
+def _of_files(rows: DataFrame, files: DataFrame, by: str | list[str] = FILE) -> DataFrame:
+    """The rows that came in the given files.  The list of files, one row for
+    each, goes to all tasks: dealt out by file, a whole file's rows would meet in
+    one task."""
+    return rows.join(F.broadcast(files), by, "left_semi")
+
+
 def _keep_events(spark: SparkSession, raw_customers: DataFrame, files: DataFrame, path: str) -> DataFrame:
     """Store the events of ``files``, one folder for each, and return them.
     Storing a file again replaces its own folder."""
     run = F.concat_ws("-", F.unix_micros("file_time"), F.sha2("source_file", 256))
-    events = scd.run_events(raw_customers.join(files, FILE, "left_semi")).withColumn("run", run)
+    events = scd.run_events(_of_files(raw_customers, files)).withColumn("run", run)
     events = erasure.mask(events, read_erased(spark, path))
-    sinks.write_partitioned(events, events_path(path), ["run"], dynamic=True)
-    return read_events(spark, path).join(files.select(run.alias("run")), "run", "left_semi")
+    sinks.write_partitioned(events, events_path(path), ["run"], dynamic=True, rebalance=False)
+    return _of_files(read_events(spark, path), files.select(run.alias("run")), "run")
 
 
 def new_customer_files(spark: SparkSession, raw_customers: DataFrame, path: str) -> DataFrame:
@@ -127,7 +134,7 @@ def merged_customer_dimension(spark: SparkSession, raw_customers: DataFrame,
     newest = max(filter(None, (stored is not None and scd.high_water_mark(stored),
                                merged.agg(F.max("file_time")).first()[0])), default=None)
     if stored is not None and newest is not None and first > newest:
-        return scd.merge_runs(stored, erasure.without(added.join(new, FILE, "left_semi"), erased))
+        return scd.merge_runs(stored, erasure.without(_of_files(added, new), erased))
     events = read_events(spark, path)
     lost = merged.join(kept, FILE, "left_anti").join(files, FILE, "left_anti").select("file_time")
     if stored is not None:  # runs that opened a version but are in no log
@@ -335,8 +342,7 @@ def incremental_fact_orders(warehouse: Warehouse, fact_path: str, cut: dt.dateti
     new = files.join(sinks.read_log(spark, log, MERGED_FILES), file, "left_anti").checkpoint()
     if not new.isEmpty():
         upsert_fact_orders(spark, warehouse, fact_path, orders_raw, payments_raw,
-                           orders_raw.join(new, file, "left_semi"),
-                           payments_raw.join(new, file, "left_semi"), stamp)
+                           _of_files(orders_raw, new), _of_files(payments_raw, new), stamp)
         sinks.append_log(new, log)
     return read_fact_orders(spark, fact_path)
 

@@ -54,14 +54,16 @@ def write_snapshot(df: DataFrame, path: str) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
-                      dynamic: bool = False) -> None:
+                      dynamic: bool = False, rebalance: bool = True) -> None:
     """Replace a table laid out in folders by ``cols``.
 
     The rebalance hint lets AQE size output files per partition value and
     split a very large month across tasks instead of one.  ``dynamic``
-    replaces only the partition folders present in ``df``.
+    replaces only the partition folders present in ``df``.  Without ``rebalance``
+    every task writes a file to each folder it has rows of, which saves a shuffle
+    of the table where folders are few.
     """
-    writer = df.hint("rebalance", *cols).write.mode("overwrite").partitionBy(*cols)
+    writer = (df.hint("rebalance", *cols) if rebalance else df).write.mode("overwrite").partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)

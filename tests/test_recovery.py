@@ -35,6 +35,16 @@ def full(raw):
     return sorted(tuple(r) for r in scd.build_dimension(raw).drop("processed_timestamp").collect())
 
 
+def test_a_file_is_not_gathered_in_one_task(spark, tmp_root, monkeypatch):
+    path, seen = f"{tmp_root}/dim", []
+    write = sinks.write_partitioned
+    monkeypatch.setattr(sinks, "write_partitioned", lambda df, *a, **b: (seen.append(df), write(df, *a, **b)))
+    load(spark, snapshot(spark, 1, "X"), path)
+    dealt = [line for line in seen[0]._jdf.queryExecution().executedPlan().toString().splitlines()
+             if "hashpartitioning(" in line]
+    assert dealt and all("hashpartitioning(customer_id" in line for line in dealt)
+
+
 def test_interrupted_publish_is_finished_or_raises(spark, tmp_root):
     path = f"{tmp_root}/dim"
     first = snapshot(spark, 1, "X")
