@@ -57,6 +57,17 @@ def test_landing_is_exactly_once(spark, tmp_root):
     assert row.file_time == dt.datetime(2026, 5, 1, 6, 0)
 
 
+def test_lines_are_not_shuffled_to_find_their_header(spark, tmp_root):
+    _first_wave(tmp_root)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = landing.read_feed_files(spark, tmp_root, "orders")
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 8
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_header_mismatch_raises(spark, tmp_root):
     raw = os.path.join(tmp_root, "raw")
     _put(raw, "orders/orders_bad.csv",
