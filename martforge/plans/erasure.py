@@ -21,7 +21,8 @@ def _erase_in_folders(table: DataFrame, path: str, folders: list[str], erased: D
     """Write those partition folders of a table again that hold an erased customer."""
     hit = table.join(erased, "customer_id", "left_semi").select(*[F.col(c).alias(f"_{c}") for c in folders])
     same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in folders])
-    rows = erasure.mask(table.join(hit.distinct(), same, "left_semi"), erased)
+    # one row for each folder, so the table needs no shuffle to find them
+    rows = erasure.mask(table.join(F.broadcast(hit.distinct()), same, "left_semi"), erased)
     sinks.write_partitioned(stage(rows, "erased"), path, folders, dynamic=True)
 
 
