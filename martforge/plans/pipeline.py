@@ -210,7 +210,7 @@ def load_tables(spark: SparkSession, warehouse: Warehouse, curated_root: str,
     payments, n_payments = _staged(warehouse.clean("payments"), "payments")
     fact, fact_obs = _observed(facts.fact_orders(orders, current, products, payments, run_ts),
                                "fact_orders")
-    sinks.write_partitioned(fact, paths["fact_orders"], ["year", "month"])
+    write_fact_orders(fact, paths["fact_orders"])
     n_fact = fact_obs.get["n"]
     counts["orders"].update(valid=n_orders, target=n_fact)
     counts["payments"].update(valid=n_payments, target=n_fact)
@@ -298,7 +298,7 @@ def replace_fact_orders(spark: SparkSession, fact_path: str, touched: DataFrame,
     months = before.unionByName(rebuilt.select("year", "month")).distinct().collect()
     kept = read_fact_orders(spark, fact_path).where(_in_months(months)).join(touched, "order_id", "left_anti")
     rows = kept.unionByName(rebuilt).checkpoint()
-    sinks.write_partitioned(rows, fact_path, ["year", "month"], dynamic=True)
+    write_fact_orders(rows, fact_path, dynamic=True)
     filled = set(map(tuple, rows.select("year", "month").distinct().collect()))
     _empty_partitions(spark, fact_path, [m for m in months if tuple(m) not in filled])
 
@@ -338,7 +338,7 @@ def incremental_fact_orders(warehouse: Warehouse, fact_path: str, cut: dt.dateti
         early = F.col("file_time") <= F.lit(cut).cast("timestamp")
         sinks.replace_log(files.where(early), log)
         first = build_fact_orders(warehouse, orders_raw.where(early), payments_raw.where(early), stamp)
-        sinks.write_partitioned(first, fact_path, ["year", "month"])
+        write_fact_orders(first, fact_path)
     new = files.join(sinks.read_log(spark, log, MERGED_FILES), file, "left_anti").checkpoint()
     if not new.isEmpty():
         upsert_fact_orders(spark, warehouse, fact_path, orders_raw, payments_raw,
@@ -395,7 +395,7 @@ def refresh_fact_dimensions(warehouse: Warehouse, curated_root: str, run_ts) ->
         now["processed_timestamp"] = F.when(same, F.col("processed_timestamp")).otherwise(
             F.lit(run_ts).cast("timestamp"))
         rows = rows.withColumns(now).select(*facts.FACT_ORDER_COLUMNS).checkpoint()
-        sinks.write_partitioned(rows, fact_path, ["year", "month"], dynamic=True)
+        write_fact_orders(rows, fact_path, dynamic=True)
 
     if not new_customer_files(spark, raw, paths["dim_customer_scd2"]).isEmpty():
         sinks.write_staged(dim, paths["dim_customer_scd2"])
@@ -405,6 +405,13 @@ def refresh_fact_dimensions(warehouse: Warehouse, curated_root: str, run_ts) ->
     return len(months)
 
 
+def write_fact_orders(fact: DataFrame, path: str, dynamic: bool = False) -> None:
+    """Replace the stored order fact, or with ``dynamic`` only the months in
+    ``fact``.  Months are few, so every task writes its own file to each: the
+    widest table of the warehouse is not shuffled once more to be written."""
+    sinks.write_partitioned(fact, path, ["year", "month"], dynamic=dynamic, rebalance=False)
+
+
 def read_fact_orders(spark: SparkSession, fact_path: str) -> DataFrame:
     """The stored order fact in its column order (partition columns are
     otherwise read last)."""
