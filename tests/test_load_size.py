@@ -21,3 +21,8 @@ def test_every_task_writes_the_fact_without_another_shuffle(spark, tmp_root):
     pipeline.write_fact_orders(rows, f"{tmp_root}/fact")
     assert len(glob.glob(f"{tmp_root}/fact/year=2026/month=5/*.parquet")) == 3
     assert spark.read.parquet(f"{tmp_root}/fact").count() == 300
+
+
+def test_products_join_the_fact_last(spark):
+    plan = _plan(Warehouse(spark, raw=raw_feeds(spark)).fact_orders())
+    assert "product_id" in next(line for line in plan.splitlines() if "Join" in line)
