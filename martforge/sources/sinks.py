@@ -5,6 +5,9 @@ Replacing a table uses Spark's own overwrite.  A table computed from its own
 previous contents (the Type 2 dimension) is first written to a staged copy
 beside it, so the overwrite never reads the files it replaces and an
 interrupted one can be finished.
+
+Tables are compressed with Zstandard: their ids and hashes, long texts of few
+different characters, take about half the space that Spark's default gives them.
 """
 
 from __future__ import annotations
@@ -15,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+COMPRESSION = "zstd"
+
+
 class IncompleteTableError(RuntimeError):
     """A stored table is half written or lacks declared columns."""
 
@@ -50,7 +56,7 @@ def newest_file(spark: SparkSession, path: str) -> str | None:
 
 def write_snapshot(df: DataFrame, path: str) -> None:
     """Replace a whole table."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").parquet(path, compression=COMPRESSION)
 
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
@@ -66,7 +72,7 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str],
     writer = (df.hint("rebalance", *cols) if rebalance else df).write.mode("overwrite").partitionBy(*cols)
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.parquet(path, compression=COMPRESSION)
 
 
 def write_staged(df: DataFrame, path: str, cols: Sequence[str] = ()) -> DataFrame:
@@ -77,7 +83,7 @@ def write_staged(df: DataFrame, path: str, cols: Sequence[str] = ()) -> DataFram
     publish that was interrupted.  Returns the staged DataFrame, which later
     steps can reuse without reading the table back.
     """
-    df.write.mode("overwrite").parquet(staged_path(path))
+    write_snapshot(df, staged_path(path))
     staged = df.sparkSession.read.schema(df.schema).parquet(staged_path(path))
     if cols:
         write_partitioned(staged, path, cols)

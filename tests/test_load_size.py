@@ -26,3 +26,15 @@ def test_every_task_writes_the_fact_without_another_shuffle(spark, tmp_root):
 def test_products_join_the_fact_last(spark):
     plan = _plan(Warehouse(spark, raw=raw_feeds(spark)).fact_orders())
     assert "product_id" in next(line for line in plan.splitlines() if "Join" in line)
+
+
+def _codecs(path):
+    return {pq.ParquetFile(f).metadata.row_group(0).column(0).compression
+            for f in glob.glob(f"{path}/**/*.parquet", recursive=True)}
+
+
+def test_stored_tables_are_compressed_with_zstandard(spark, tmp_root):
+    rows = spark.range(10).selectExpr("id", "id % 2 AS part")
+    sinks.write_staged(rows, f"{tmp_root}/a")
+    sinks.write_partitioned(rows, f"{tmp_root}/b", ["part"])
+    assert _codecs(tmp_root) == {"ZSTD"}
