@@ -38,3 +38,16 @@ def test_stored_tables_are_compressed_with_zstandard(spark, tmp_root):
     sinks.write_staged(rows, f"{tmp_root}/a")
     sinks.write_partitioned(rows, f"{tmp_root}/b", ["part"])
     assert _codecs(tmp_root) == {"ZSTD"}
+
+
+def _writes(monkeypatch):
+    seen, write = [], sinks.write_partitioned
+    monkeypatch.setattr(sinks, "write_partitioned", lambda df, path, cols, **how: (
+        seen.append((df, list(cols), how)), write(df, path, cols, **how)))
+    return seen
+
+
+def test_fact_orders_build_does_not_shuffle_the_fact_to_write_it(spark, sf001, tmp_root, monkeypatch):
+    seen = _writes(monkeypatch)
+    queries.fact_orders_build(spark, sf001, curated_root=tmp_root)
+    assert [how["rebalance"] for _, cols, how in seen if "month" in cols] == [False]
