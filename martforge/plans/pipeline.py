@@ -394,7 +394,7 @@ def refresh_fact_dimensions(warehouse: Warehouse, curated_root: str, run_ts) ->
             F.col("quantity").cast("double") * now["price"])
         now["processed_timestamp"] = F.when(same, F.col("processed_timestamp")).otherwise(
             F.lit(run_ts).cast("timestamp"))
-        rows = rows.withColumns(now).select(*facts.FACT_ORDER_COLUMNS).checkpoint()
+        rows = stage(rows.withColumns(now).select(*facts.FACT_ORDER_COLUMNS), "fact-orders")
         write_fact_orders(rows, fact_path, dynamic=True)
 
     if not new_customer_files(spark, raw, paths["dim_customer_scd2"]).isEmpty():

@@ -51,3 +51,10 @@ def test_fact_orders_build_does_not_shuffle_the_fact_to_write_it(spark, sf001, t
     seen = _writes(monkeypatch)
     queries.fact_orders_build(spark, sf001, curated_root=tmp_root)
     assert [how["rebalance"] for _, cols, how in seen if "month" in cols] == [False]
+
+
+def test_refreshed_fact_comes_from_a_compressed_copy(spark, sf001, tmp_root, monkeypatch):
+    seen = _writes(monkeypatch)
+    queries.fact_dimension_refresh(spark, sf001, curated_root=tmp_root)
+    last = [df for df, cols, how in seen if "month" in cols and how["dynamic"]]
+    assert last and all(df.inputFiles() for df in last)
