@@ -292,12 +292,12 @@ def replace_fact_orders(spark: SparkSession, fact_path: str, touched: DataFrame,
     from the new ones.  Only these months and those of ``rebuilt`` are read and
     written.
     """
-    rebuilt = (erasure.mask(rebuilt, read_erased(spark, fact_path))
-               .select(*facts.FACT_ORDER_COLUMNS).checkpoint())
+    rebuilt = stage(erasure.mask(rebuilt, read_erased(spark, fact_path))
+                    .select(*facts.FACT_ORDER_COLUMNS), "rebuilt-orders")
     # one row for each month
     months = before.unionByName(rebuilt.select("year", "month")).distinct().collect()
     kept = read_fact_orders(spark, fact_path).where(_in_months(months)).join(touched, "order_id", "left_anti")
-    rows = kept.unionByName(rebuilt).checkpoint()
+    rows = stage(kept.unionByName(rebuilt), "fact-orders")
     write_fact_orders(rows, fact_path, dynamic=True)
     filled = set(map(tuple, rows.select("year", "month").distinct().collect()))
     _empty_partitions(spark, fact_path, [m for m in months if tuple(m) not in filled])

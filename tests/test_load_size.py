@@ -58,3 +58,10 @@ def test_refreshed_fact_comes_from_a_compressed_copy(spark, sf001, tmp_root, mon
     queries.fact_dimension_refresh(spark, sf001, curated_root=tmp_root)
     last = [df for df, cols, how in seen if "month" in cols and how["dynamic"]]
     assert last and all(df.inputFiles() for df in last)
+
+
+def test_upserted_fact_comes_from_a_compressed_copy(spark, sf001, tmp_root, monkeypatch):
+    seen = _writes(monkeypatch)
+    queries.incremental_fact_orders(spark, sf001, fact_path=f"{tmp_root}/fact_orders")
+    last = [df for df, cols, how in seen if "month" in cols and how["dynamic"]]
+    assert last and all(df.inputFiles() for df in last)
