@@ -65,3 +65,7 @@ def test_upserted_fact_comes_from_a_compressed_copy(spark, sf001, tmp_root, monk
     queries.incremental_fact_orders(spark, sf001, fact_path=f"{tmp_root}/fact_orders")
     last = [df for df, cols, how in seen if "month" in cols and how["dynamic"]]
     assert last and all(df.inputFiles() for df in last)
+
+
+def test_customer_rows_are_dealt_out_before_they_are_sorted(spark):
+    assert "RebalancePartitions" in _plan(scd.run_events(raw_feeds(spark)["customers"]))
