@@ -69,3 +69,9 @@ def test_upserted_fact_comes_from_a_compressed_copy(spark, sf001, tmp_root, monk
 
 def test_customer_rows_are_dealt_out_before_they_are_sorted(spark):
     assert "RebalancePartitions" in _plan(scd.run_events(raw_feeds(spark)["customers"]))
+
+
+def test_versions_are_not_sorted_to_look_up_named_customers(spark):
+    events = scd.run_events(raw_feeds(spark)["customers"])
+    plan = _plan(scd.insert_runs(scd.merge_runs(None, events), events, events), "sparkPlan")
+    assert plan.count("ShuffledHashJoin") == 2
