@@ -221,7 +221,10 @@ READING_RULES = {
 
 def feed_profile(raw: DataFrame, feed: str) -> DataFrame:
     """Nulls, distinct values and unreadable values of every business column
-    of one feed, from a single aggregation, unpivoted to one row per column."""
+    of one feed, from a single aggregation, unpivoted to one row per column.
+
+    A task holds every different value of its rows, so the rows are first dealt
+    out in parts of Spark's advisory size, however large the files are."""
     cols = FEEDS[feed].columns
     aggs = [F.count(F.lit(1)).alias("_total")]
     for i, c in enumerate(cols):
@@ -231,7 +234,7 @@ def feed_profile(raw: DataFrame, feed: str) -> DataFrame:
         inv = (F.count(F.when(F.col(c).isNotNull() & rule(c).isNull(), 1)) if rule
                else F.lit(None).cast("bigint"))
         aggs.append(inv.alias(f"_i{i}"))
-    wide = raw.agg(*aggs)
+    wide = raw.select(*cols).hint("rebalance", FEEDS[feed].key).agg(*aggs)
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"_n{i}").alias("null_count"),
                      F.col(f"_d{i}").alias("distinct_count"),
                      F.col(f"_i{i}").cast("bigint").alias("invalid_count"))

@@ -75,3 +75,7 @@ def test_versions_are_not_sorted_to_look_up_named_customers(spark):
     events = scd.run_events(raw_feeds(spark)["customers"])
     plan = _plan(scd.insert_runs(scd.merge_runs(None, events), events, events), "sparkPlan")
     assert plan.count("ShuffledHashJoin") == 2
+
+
+def test_profiled_rows_are_dealt_out_before_values_are_counted(spark):
+    assert "RebalancePartitions" in _plan(operations.feed_profile(raw_feeds(spark)["orders"], "orders"))
