@@ -68,6 +68,13 @@ def test_lines_are_not_shuffled_to_find_their_header(spark, tmp_root):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_lines_are_parsed_with_the_columns_of_their_header(spark, tmp_root):
+    # a whole line with fewer fields than its parser expects counts as malformed, which is slow
+    _first_wave(tmp_root)
+    plan = landing.read_feed_files(spark, tmp_root, "orders")._jdf.queryExecution().optimizedPlan().toString()
+    assert "c4" in plan and "c5" not in plan
+
+
 def test_header_mismatch_raises(spark, tmp_root):
     raw = os.path.join(tmp_root, "raw")
     _put(raw, "orders/orders_bad.csv",
